@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def double_literal(value: float) -> str:
+    """A number as SQL text that gives back exactly the same double."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
 def column(value: Column | str) -> Column:
     """The column itself, or the column with exactly that name."""
     return F.col(quoted(value)) if isinstance(value, str) else value

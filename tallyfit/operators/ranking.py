@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyfit.functions.numbers import rank_key
 from tallyfit.storage import checkpoint
 
+MAX_ROWS_IN_ONE_RANGE = 1_000_000
+
 
 def _best_first(score: str, tie_break: str) -> list[Column]:
     return [rank_key(score).desc_nulls_last(), F.asc(tie_break)]
@@ -32,11 +34,17 @@ def top_k(frame: DataFrame, score: str, tie_break: str, k: int, rank: str = "ran
     return listed.select((F.col("pos") + 1).alias(rank), "col.row.*")
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Sequence[str], name: str, start: int = 0, at_most: int | None = None
+) -> DataFrame:
     """Number rows consecutively from ``start`` in the order of a unique key.
 
-    Rows are numbered within ranges of the key, and only the size of each range is collected.
+    Rows are numbered within ranges of the key, and only the size of each range is collected. A caller who knows
+    that there are ``at_most`` a few rows saves the passes that find the ranges.
     """
+    if at_most is not None and at_most <= MAX_ROWS_IN_ONE_RANGE:
+        ordered = frame.repartition(1).sortWithinPartitions(*order)
+        return ordered.withColumn(name, F.monotonically_increasing_id() + start)
     ranges = checkpoint(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("_range").count().collect())
     firsts = [start]

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.numbers import column, quoted
+from tallyfit.functions.numbers import double_literal, quoted
 from tallyfit.sources.tables import small_table
 
 SCALER_SCHEMA = "feature_no int, feature string, n_rows bigint, mean_value double, std_value double, scale_value double"
@@ -15,7 +15,7 @@ SCALER_SCHEMA = "feature_no int, feature string, n_rows bigint, mean_value doubl
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and deviation of each feature. Fitted to no rows, it leaves values as they are.
+    """The mean and deviation of each feature.
 
     MLlib's ``StandardScaler`` divides by ``n - 1``, which would change weights, inertia and radii.
     """
@@ -25,25 +25,58 @@ class Scaler:
     deviations: tuple[float, ...]
     n_rows: int
 
+    @classmethod
+    def empty(cls, features: Sequence[str]) -> "Scaler":
+        """The scaler of no rows, which leaves values as they are."""
+        zeros = (0.0,) * len(features)
+        return cls(tuple(features), zeros, zeros, 0)
+
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Scaler":
         """Take the moments of finite columns in one aggregation."""
-        names = [quoted(name) for name in features]
+        return cls.per_fold(frame, features, F.lit(0), 1)[0]
+
+    @classmethod
+    def per_fold(cls, frame: DataFrame, features: Sequence[str], fold: Column, n_folds: int) -> list["Scaler"]:
+        """The scaler of each fold in ``0 .. n_folds - 1``, in one aggregation."""
+        names = [f"double({quoted(name)})" for name in features]
         # The average of a constant can be off by a rounding error, which would not scale to exactly 0.
-        means = ", ".join(f"coalesce(if(min({x}) = max({x}), min({x}), avg({x})), 0D)" for x in names)
+        means = ", ".join(f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in names)
         deviations = ", ".join(f"if(min({x}) < max({x}), stddev_pop({x}), 0D)" for x in names)
-        row = frame.selectExpr(f"array({means})", f"array({deviations})", "count(*)").first()
-        return cls(tuple(features), tuple(row[0]), tuple(row[1]), row[2])
+        moments = frame.groupBy(fold.alias("fold")).agg(*map(F.expr, (f"array({means})", f"array({deviations})", "count(*)")))
+        scalers = [cls.empty(features)] * n_folds
+        for no, fold_means, fold_deviations, n_rows in moments.collect():
+            scalers[no] = cls(tuple(features), tuple(fold_means), tuple(fold_deviations), n_rows)
+        return scalers
 
     @property
     def scales(self) -> tuple[float, ...]:
         """The divisors: each deviation, or 1 for a constant feature."""
         return tuple(deviation or 1.0 for deviation in self.deviations)
 
-    def standardize(self, values: Sequence[Column | str] | None = None) -> list[Column]:
-        """Scaled expressions for the fitted columns, or for other ``values`` given in the same order."""
-        values = self.features if values is None else values
-        return [(column(x) - mean) / scale for x, mean, scale in zip(values, self.means, self.scales, strict=True)]
+    def __add__(self, other: "Scaler") -> "Scaler":
+        """The scaler of both sets of rows."""
+        if not self.n_rows or not other.n_rows:
+            return self if self.n_rows else other
+        n_rows = self.n_rows + other.n_rows
+        share, gaps = other.n_rows / n_rows, np.subtract(other.means, self.means)
+        within = (1 - share) * np.square(self.deviations) + share * np.square(other.deviations)
+        deviations = np.sqrt(within + share * (1 - share) * gaps**2)
+        return Scaler(self.features, tuple((self.means + share * gaps).tolist()), tuple(deviations.tolist()), n_rows)
+
+    def restricted(self, positions: Sequence[int]) -> "Scaler":
+        """The scaler of some of the features."""
+        parts = (tuple(part[at] for at in positions) for part in (self.features, self.means, self.deviations))
+        return Scaler(*parts, self.n_rows)
+
+    def standardized_sql(self) -> list[str]:
+        """Each feature in scaled units, as SQL text from which long expressions are cheap to build."""
+        moments = zip(self.features, self.means, self.scales)
+        return [f"(({quoted(x)} - {double_literal(mean)}) / {double_literal(scale)})" for x, mean, scale in moments]
+
+    def standardized(self) -> list[Column]:
+        """Each feature in scaled units."""
+        return [F.expr(sql) for sql in self.standardized_sql()]
 
     def to_scaled(self, points: Sequence[Sequence[float]]) -> np.ndarray:
         """A few points, such as centres, in scaled units."""
@@ -65,7 +98,5 @@ class Scaler:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
         """The inverse of :meth:`to_table`."""
-        moments = (F.coalesce(name, F.lit(0.0)) for name in ("mean_value", "std_value"))
-        rows = sorted(table.select("feature_no", "feature", *moments, "n_rows").collect())
-        _, features, means, deviations, n_rows = zip(*rows)
-        return cls(features, means, deviations, n_rows[0])
+        rows = sorted(table.collect(), key=lambda row: row.feature_no)
+        return cls(*zip(*((row.feature, row.mean_value or 0.0, row.std_value or 0.0) for row in rows)), rows[0].n_rows)

@@ -1,5 +1,6 @@
 """Spark sessions for the command line and for tests, and concurrent submission of independent jobs."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,9 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
-    """Enough tasks to keep every core busy and to give none of them more than ``work_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, -int(-work // work_per_task))
+def task_count(spark: SparkSession, work: float, most_per_task: float, least_per_task: float = 0) -> int:
+    """A task for every core, more if they would get over ``most_per_task``, fewer if under ``least_per_task``."""
+    n_cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(n_cores, math.ceil(work / least_per_task)) if least_per_task else n_cores
+    return max(1, worthwhile, math.ceil(work / most_per_task))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
