@@ -4,7 +4,9 @@ Like MLlib's own trainers, such loops use an RDD: a pass then costs no query pla
 and its model-sized partial results are added up in a tree.
 """
 
-from collections.abc import Callable, Iterator
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import TypeVar
 
@@ -35,20 +37,26 @@ def arrow_blocks(frame: DataFrame) -> "RDD[pa.Table]":
     return frame.mapInArrow(pack, "block binary").rdd.map(lambda row: pa.ipc.open_stream(row[0]).read_all())
 
 
-def total_over(
-    blocks: "RDD[Block]", measure: Callable[[Block], Total], add: Callable[[Total, Total], Total]
-) -> Total | None:
-    """Measure every block and add the results: within each task first, then in a tree. None without blocks."""
+def total_over(blocks: "RDD[Block]", measure: Callable[[Block], Total], add: Callable[[Total, Total], Total]) -> Total:
+    """Measure every block, of which there must be one, and add the results."""
+    return total_over_tasks(blocks, lambda part: reduce(add, map(measure, part)), add)
 
-    def add_all(totals: Iterator[Total]) -> list[Total]:
-        first = next(totals, None)
-        return [] if first is None else [reduce(add, totals, first)]
 
-    partials = blocks.mapPartitions(lambda part: add_all(map(measure, part)))
-    while (n_merges := -(-partials.getNumPartitions() // PARTIALS_PER_MERGE)) > 1:
+def total_over_tasks(
+    blocks: "RDD[Block]", measure: Callable[[Iterator[Block]], Total], add: Callable[[Total, Total], Total]
+) -> Total:
+    """Measure the blocks of each task together, and add the results in a tree of bounded fan-in."""
+
+    def measure_unless_empty(part: Iterable[Block]) -> Iterator[Total]:
+        part = iter(part)
+        for first in part:
+            yield measure(itertools.chain([first], part))
+
+    partials = blocks.mapPartitions(measure_unless_empty)
+    while (n_merges := math.ceil(partials.getNumPartitions() / PARTIALS_PER_MERGE)) > 1:
         keyed = partials.mapPartitionsWithIndex(lambda at, part: ((at // PARTIALS_PER_MERGE, total) for total in part))
         partials = keyed.reduceByKey(add, n_merges, partitionFunc=int).values()
-    return next(iter(add_all(iter(partials.collect()))), None)
+    return reduce(add, partials.collect())
 
 
 def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

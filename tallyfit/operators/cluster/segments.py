@@ -62,6 +62,11 @@ class SegmentModel:
         output.publish(**self.tables(output.spark))
         return self
 
+    @staticmethod
+    def is_saved(output: OutputFolder) -> bool:
+        """Whether a folder holds a whole model."""
+        return output.table("scaler").exists() and output.table("centres").exists()
+
     @classmethod
     def load(cls, output: OutputFolder) -> "SegmentModel":
         """The model saved in a folder."""

@@ -109,7 +109,7 @@ def merge_shopper_segments(spark: SparkSession, data_dir: str, output_dir: str |
     segments = output.table("segments", key=["shopper_id"])
 
     def start() -> tuple[SegmentModel, DataFrame]:
-        saved = SegmentModel.load(output) if segments.exists() else known_segments(points).save(output)
+        saved = SegmentModel.load(output) if SegmentModel.is_saved(output) else known_segments(points).save(output)
         labelled = points.select("shopper_id", saved.segment(), F.expr("bigint(NULL) AS line_id"))
         return saved, segments.replace(labelled, STARTING_VERSION)
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +32,12 @@ def task_count(spark: SparkSession, work: float, most_per_task: float, least_per
     return max(1, worthwhile, math.ceil(work / most_per_task))
 
 
+def across_cores(frame: DataFrame) -> DataFrame:
+    """Spread a frame from small files over all cores before costly work on each row. Large inputs stay as they are."""
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(n_cores) if frame.rdd.getNumPartitions() < n_cores else frame
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1 +1,6 @@
-"""Streaming jobs."""
+"""Structured Streaming jobs that keep tables current and answer requests as they arrive.
+
+Each ``keep_*`` and ``answer_*`` function takes a stream and an output folder, works off what has arrived and
+returns. Called again with the same folder, it goes on where it stopped, and neither loses nor repeats a row. None
+sets a watermark: a row counts however late it comes.
+"""
