@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.session import together
 from tallyfit.storage.filesystem import matching_paths
-from tallyfit.storage.workspace import shared_folder
+from tallyfit.storage.workspace import checkpoint, shared_folder
 
 UPSERTS_BETWEEN_SNAPSHOTS = 16
 
@@ -66,7 +66,7 @@ class Table:
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key to be upserted into")
         if len(self._live()) > UPSERTS_BETWEEN_SNAPSHOTS:
-            self.replace(self._overlay(self.read(), rows), version)
+            self.replace(self._overlay(self.read(), checkpoint(rows)), version)
         else:
             self.append(rows, version)
 

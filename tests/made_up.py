@@ -72,7 +72,7 @@ def profile_requests() -> pa.Table:
         [("Film 1", 5), ("Film 2", 1), ("Film 3", None)],
         [("Film 4", 2), ("Film 4", 5), ("Film 4", 9), ("film 4", 1), ("FILM 4", 3), (None, 4), None],
         [("Film 47", 4)],
-        [("Island", 2), ("Café", 5), ("Café", 5), ("", 1)],
+        [("Island", 2), ("Café", 5), ("Cafe\N{COMBINING ACUTE ACCENT}", 5), ("", 1)],
         [(f"Film {movie}", 1 + movie % 5) for movie in range(1, 45)],
         [("Unknown", 3), ("Film 2", 0)],
         [],
