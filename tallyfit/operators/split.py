@@ -13,8 +13,10 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
 
 DIGEST_DIGITS = 32
-DIGITS_PER_PASS = 3
-MAX_SORTED_DIGESTS = 100_000
+AFTER_ANY_DIGIT = "g"
+BAND_DEVIATIONS = 4
+DIGITS_PER_PASS = 4
+MAX_LISTED_DIGESTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,37 +62,45 @@ def holdout_rule(
 ) -> tuple[Column, int, int]:
     """The condition that held-out rows meet, with the number of training and of test rows.
 
-    Nothing is sorted or shuffled but counts. Each pass counts rows by the next digits of their digest and
-    follows the prefix in which the cut lies; two passes narrow a trillion rows to a list that can be sorted.
+    Digests are spread evenly, so the cut lies in a narrow band around the test share. One pass counts the rows below
+    that band and lists the digests inside it. Only where these are too many, or the cut is not among them, do
+    further passes count rows by the digests' leading digits. Nothing but counts is ever shuffled.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
+    n_rows = frame.count()
+    n_test = math.ceil(n_rows * Fraction(str(test_share)))
+    if n_test in (0, n_rows):
+        return F.lit(n_test > 0), n_rows - n_test, n_test
+
     digest = row_digest(id_column, seed)
-    near_cut = frame.select(digest.alias("digest"), column(id_column).alias("id"))
-    counts = _prefix_counts(near_cut, DIGITS_PER_PASS)
-    n_rows = sum(count for _, count in counts)
-    n_test = place = math.ceil(n_rows * Fraction(str(test_share)))
-    if n_test == 0:
-        return F.lit(False), n_rows, 0
+    digests, margin = frame.select(digest.alias("digest")), BAND_DEVIATIONS * 0.5 / math.sqrt(n_rows)
+    low, high = (_digest_at(test_share + side * margin) for side in (-1, 1))
+    n_inside, known_digits = 2 * margin * n_rows, max(0, int(-math.log(2 * margin, 16)))
     while True:
-        prefix, count, place = _prefix_holding(counts, place)
-        near_cut = near_cut.where(F.col("digest").startswith(prefix))
-        if count <= MAX_SORTED_DIGESTS or len(prefix) == DIGEST_DIGITS:
-            break
-        counts = _prefix_counts(near_cut, len(prefix) + DIGITS_PER_PASS)
-    last = near_cut.orderBy("digest", "id").limit(place).agg(F.max(F.struct("digest", "id"))).first()[0]
-    cut = F.struct(F.lit(last["digest"]).alias("digest"), F.lit(last["id"]).alias("id"))
-    return F.struct(digest.alias("digest"), column(id_column).alias("id")) <= cut, n_rows - n_test, n_test
-
-
-def _prefix_counts(digests: DataFrame, length: int) -> list[tuple[str, int]]:
-    return sorted(map(tuple, digests.groupBy(F.substring("digest", 1, length)).count().collect()))
-
-
-def _prefix_holding(counts: list[tuple[str, int]], place: int) -> tuple[str, int, int]:
-    """The prefix of the row at ``place``, the number of rows that share it, and that row's place among them."""
-    for prefix, count in counts:
-        if place <= count:
-            return prefix, count, place
-        place -= count
-    raise RuntimeError("The input changed while it was being split")
+        n_digits = DIGEST_DIGITS if n_inside <= MAX_LISTED_DIGESTS else known_digits + DIGITS_PER_PASS
+        prefix, n_inside, n_through = _prefix_of_place(digests, low, high, n_digits, n_test)
+        if prefix and (n_through == n_test or len(prefix) == DIGEST_DIGITS):
+            return digest < prefix + AFTER_ANY_DIGIT, n_rows - n_through, n_through
+        if not prefix and (low, high) == ("", AFTER_ANY_DIGIT):
+            raise RuntimeError(f"The input changed while it was being split, or {id_column} has nulls")
+        low, high, n_inside, known_digits = prefix, prefix + AFTER_ANY_DIGIT, n_inside if prefix else n_rows, len(prefix)
+
+
+def _digest_at(share: float) -> str:
+    """The digest below which this share of all possible digests lies."""
+    return AFTER_ANY_DIGIT if share >= 1 else f"{int(max(share, 0) * 16**12):012x}"
+
+
+def _prefix_of_place(digests: DataFrame, low: str, high: str, n_digits: int, place: int) -> tuple[str, int, int]:
+    """The leading digits of the digest at ``place``, how many rows share them, and how many come up to their end.
+
+    The digits are empty if that digest lies outside ``low .. high``.
+    """
+    group = F.expr(f"if(digest < '{low}', '', if(digest < '{high}', left(digest, {n_digits}), NULL))")
+    n_through = 0
+    for prefix, count in sorted(tuple(row) for row in digests.groupBy(group).count().collect() if row[0] is not None):
+        n_through += count
+        if n_through >= place:
+            return prefix, count, n_through
+    return "", 0, 0

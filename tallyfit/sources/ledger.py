@@ -5,29 +5,28 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.joins import Lookup
+from tallyfit.operators.joins import Lookup, lookup_join
 from tallyfit.storage import Table
 
 STARTING_VERSION = 0
+FILE_KEY = ["folder", "file_name"]
 
 
 def unapplied_batches(lines: DataFrame, ledger: Table, targets: Sequence[Table]) -> Iterator[tuple[int, DataFrame]]:
     """Numbered batches of lines, each of which the caller must write to all ``targets`` under that number.
 
-    The ledger records a batch, as a range of line ids per folder, before it is handed out. After a stop the same
+    The ledger records a batch, as a range of line numbers per file, before it is handed out. After a stop the same
     batch comes again under the same number, and the targets that already have it ignore it.
     """
-    planned = ledger.versions()
-    for version in planned[-1:]:
-        if not all(version in target.versions() for target in targets):
-            yield version, _lines_of(Lookup.of(ledger.written_in(version)), lines)
-
+    planned, new_lines = ledger.versions(), lines
     if planned:
-        applied = Lookup.of(ledger.read().groupBy("folder").agg(F.max("last_line_id").alias("applied_up_to")))
-        lines_left = applied.attach(lines, "folder", "left").where("applied_up_to IS NULL OR line_id > applied_up_to")
-    else:
-        lines_left = lines
-    batch = Lookup.of(lines_left.groupBy("folder").agg(F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id")))
+        if not all(planned[-1] in target.versions() for target in targets):
+            yield planned[-1], _lines_of(Lookup.of(ledger.written_in(planned[-1])), lines)
+        applied = ledger.read().groupBy(*FILE_KEY).agg(F.max("last_line").alias("applied_up_to"))
+        new_lines = lookup_join(lines, applied, FILE_KEY, "left").where("line_no > coalesce(applied_up_to, 0)")
+
+    ranges = new_lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+    batch = Lookup.of(ranges)
     if batch.n_rows or not planned:
         version = max(planned, default=STARTING_VERSION) + 1
         ledger.append(batch.rows, version)
@@ -35,4 +34,4 @@ def unapplied_batches(lines: DataFrame, ledger: Table, targets: Sequence[Table])
 
 
 def _lines_of(batch: Lookup, lines: DataFrame) -> DataFrame:
-    return batch.attach(lines, "folder").where("line_id BETWEEN first_line_id AND last_line_id").select(*lines.columns)
+    return batch.attach(lines, FILE_KEY).where("line_no BETWEEN first_line AND last_line").select(*lines.columns)
