@@ -48,5 +48,6 @@ def one_hot(index: Column, width: int) -> Column:
 
 def feature_array(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles, with null for every value that is not finite."""
-    doubles = (f"double({quoted(name)})" for name in names)
-    return F.expr("array(" + ", ".join(f"if(abs({x}) < double('inf'), {x}, NULL)" for x in doubles) + ")")
+    doubles = ", ".join(f"double({quoted(name)})" for name in names)
+    # One test inside a lambda: a test per column would generate a method too long for the JVM to compile.
+    return F.expr(f"transform(array({doubles}), value -> if(abs(value) < double('inf'), value, NULL))")

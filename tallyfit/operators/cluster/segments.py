@@ -1,10 +1,9 @@
 """A scaler with centres: everything needed to place a row in a segment."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import double_literal
@@ -15,26 +14,6 @@ from tallyfit.sources.tables import small_table
 from tallyfit.storage import OutputFolder
 
 
-def squared_distances_sql(coordinates: Sequence[str], centres: np.ndarray) -> list[str]:
-    """SQL text for a point's squared distance to each centre."""
-    return [
-        " + ".join(f"pow({value} - {double_literal(position)}, 2)" for value, position in zip(coordinates, centre))
-        for centre in centres
-    ]
-
-
-def nearest_centre_sql(coordinates: Sequence[str], centres: np.ndarray) -> str:
-    """SQL text for the number of a point's nearest centre, the lowest among those that tie."""
-    squares = squared_distances_sql(coordinates, centres)
-    reach = f"sqrt({_least(squares)}) + {TIE_DISTANCE}"
-    # All comparisons are evaluated, not nested in a CASE, so that Spark computes each distance only once.
-    return _least([f"if(sqrt({square}) <= {reach}, {no}, NULL)" for no, square in enumerate(squares)], "int")
-
-
-def _least(values: Sequence[str], sql_type: str = "double") -> str:
-    return f"least({', '.join(values)})" if len(values) > 1 else "".join(values) or f"{sql_type}(NULL)"
-
-
 @dataclass(frozen=True)
 class SegmentModel:
     """Centres in the scaled units of ``scaler``, numbered from 0."""
@@ -42,14 +21,20 @@ class SegmentModel:
     scaler: Scaler
     centres: np.ndarray
 
-    def segment(self) -> Column:
-        """The ``segment`` of a row in original units; null unless all its features are finite."""
-        return self._if_finite(nearest_centre_sql(self.scaler.standardized_sql(), self.centres)).alias("segment")
-
-    def squared_distance(self) -> Column:
-        """The row's ``squared_distance`` to its centre, in scaled units."""
-        squares = squared_distances_sql(self.scaler.standardized_sql(), self.centres)
-        return self._if_finite(_least(squares)).alias("squared_distance")
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add each row's ``segment``, the lowest of its nearest centres, and its scaled ``squared_distance`` to it.
+
+        Both are null unless all the row's features are finite. The frame may be a stream.
+        """
+        scaled, names = self.scaler.standardized_sql(), [f"_square{no}" for no in range(len(self.centres))]
+        squares = (
+            " + ".join(f"pow({value} - {double_literal(position)}, 2)" for value, position in zip(scaled, centre))
+            for centre in self.centres
+        )
+        ties = (f"if(sqrt({name}) <= sqrt(squared_distance) + {TIE_DISTANCE}, {no}, NULL)" for no, name in enumerate(names))
+        least = F.when(all_finite(self.scaler.features), F.expr(f"least({', '.join(names)}, NULL)"))
+        measured = frame.withColumns(dict(zip(names, map(F.expr, squares)))).withColumn("squared_distance", least)
+        return measured.withColumn("segment", F.expr(f"coalesce({', '.join(ties)})")).drop(*names)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The tables ``scaler`` and ``centres``."""
@@ -73,6 +58,3 @@ class SegmentModel:
         scaler = Scaler.from_table(output.table("scaler").read())
         centres = [row.scaled_centre for row in sorted(output.table("centres").read().collect())]
         return cls(scaler, np.reshape(centres, (-1, len(scaler.features))))
-
-    def _if_finite(self, sql: str) -> Column:
-        return F.when(all_finite(self.scaler.features), F.expr(sql))

@@ -5,6 +5,7 @@ wanted entries, so the users-by-movies table never becomes rows.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,15 @@ from tallyfit.functions.ragged import as_matrix, equal_runs, flat_values, list_l
 
 VALUES_PER_STEP = 200_000
 DENSE_FROM_SHARE = 1 / 16
+SHORTLIST_SHARE = 1 / 7
+MAX_SHORTLIST_VALUES = 8_000_000
 
 # Ranking keys hold the rounded score above the candidate's position, so one integer comparison settles ties too.
 POSITION_BITS = 21
 MAX_PANEL_CANDIDATES = 1 << POSITION_BITS
 _NO_SCORE = -(2.0**41)
 _SEEN = np.iinfo(np.int64).min
+_LIST_PLACE = np.dtype([("movie_id", "i8"), ("score", "f8"), ("is_filled", "?")])
 
 
 class Viewers(NamedTuple):
@@ -33,14 +37,18 @@ class Viewers(NamedTuple):
 
 
 class Scorer(NamedTuple):
-    """Candidate ids in ascending order, and a function that scores all of them; NaN means no score."""
+    """Candidate ids in ascending order, and a function that scores all of them; NaN means no score.
+
+    A ``shortlist`` scores only the most promising candidates, followed by a ceiling for the scores of all the others.
+    """
 
     candidates: np.ndarray
     score: Callable[[Viewers], np.ndarray]
+    shortlist: "Scorer | None" = None
 
 
 class LinkPanel:
-    """Columns of a movie-by-movie matrix. Well-filled rows are held densely, the others as they came."""
+    """Columns of a sparse movie-by-movie matrix. Well-filled rows are made dense once enough use has been seen."""
 
     def __init__(self, panel: pa.Table):
         ids = panel["movie_id"].to_numpy()
@@ -49,20 +57,12 @@ class LinkPanel:
         # One more, empty row stands for every movie that the matrix does not know.
         self.left_total = np.append(panel["left_total"].to_numpy(), 0.0)
         self.diagonal = np.append(panel["diagonal"].to_numpy(), 1.0)
-        lengths = np.append(list_lengths(panel["partners"]), 0)
-        self._starts, self._values = offsets_of(lengths), flat_values(panel["products"])
+        self._sparse_lengths = np.append(list_lengths(panel["partners"]), 0)
+        self._starts, self._values = offsets_of(self._sparse_lengths), flat_values(panel["products"])
         partners = pa.array(flat_values(panel["partners"])).dictionary_encode()
         self.candidates, position = np.unique(partners.dictionary.to_numpy(), return_inverse=True)
-        self._columns = position.astype(np.int32)[partners.indices.to_numpy()]
-
-        dense_rows = np.flatnonzero(lengths > DENSE_FROM_SHARE * len(self.candidates))
-        self._dense = np.zeros((len(dense_rows) + 1, len(self.candidates)))
-        self._dense_slot = np.zeros(len(lengths), dtype=np.int64)
-        for slot, row in enumerate(dense_rows, start=1):
-            entries = slice(self._starts[row], self._starts[row + 1])
-            self._dense[slot, self._columns[entries]] = self._values[entries]
-            self._dense_slot[row] = slot
-        self._sparse_lengths = np.where(self._dense_slot == 0, lengths, 0)
+        self._columns = position[partners.indices.to_numpy()]
+        self._dense, self._dense_slot, self._n_entries_used = None, np.zeros_like(self._sparse_lengths), 0
 
     def rows_of(self, movies: np.ndarray) -> np.ndarray:
         """The matrix row of each movie id."""
@@ -71,15 +71,44 @@ class LinkPanel:
 
     def mix(self, rows: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
         """For each set of weights, every viewer's weighted sum of their matrix rows."""
-        mixed = np.stack(weights, axis=1) @ self._dense[self._dense_slot[rows]]
+        if self._dense is None and self._n_entries_used > len(self._values):
+            self._make_dense()
+        if self._dense is None:
+            mixed = np.zeros((len(rows), len(weights), len(self.candidates)))
+        else:
+            mixed = np.stack(weights, axis=1) @ self._dense[self._dense_slot[rows]]
         lengths = self._sparse_lengths[rows]
         entries = spans(self._starts[rows].ravel(), lengths.ravel())
         slots = np.repeat(np.arange(len(rows)) * mixed[0].size, lengths.sum(axis=1)) + self._columns[entries]
         for at, weight in enumerate(weights):
             terms = np.repeat(weight.ravel(), lengths.ravel()) * self._values[entries]
             np.add.at(mixed.reshape(-1), slots + at * len(self.candidates), terms)
+        self._n_entries_used += len(entries)
         return list(mixed.swapaxes(0, 1))
 
+    def leading_columns(self) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates with the greatest entries, and their dense columns followed by one that tops all others."""
+        peaks = np.zeros(len(self.candidates))
+        np.maximum.at(peaks, self._columns, self._values)
+        n_rows = len(self._dense_slot)
+        leading = _shortlisted(peaks, n_rows)
+        places = np.full(len(peaks), len(leading))
+        places[leading] = np.arange(len(leading))
+        columns = np.zeros((n_rows, len(leading) + 1))
+        cells = np.repeat(np.arange(n_rows) * columns.shape[1], np.diff(self._starts)) + places[self._columns]
+        columns.reshape(-1)[cells] = self._values
+        columns[:, -1] = 0
+        np.maximum.at(columns.reshape(-1), cells, self._values)
+        return self.candidates[leading], columns
+
+    def _make_dense(self) -> None:
+        dense_rows = np.flatnonzero(self._sparse_lengths > DENSE_FROM_SHARE * len(self.candidates))
+        self._dense = np.zeros((len(dense_rows) + 1, len(self.candidates)))
+        for slot, row in enumerate(dense_rows, start=1):
+            entries = slice(self._starts[row], self._starts[row + 1])
+            self._dense[slot, self._columns[entries]] = self._values[entries]
+            self._dense_slot[row], self._sparse_lengths[row] = slot, 0
+
 
 def user_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
     """The viewer's mean, plus other users' centred ratings weighted by their cosine to the viewer.
@@ -88,16 +117,18 @@ def user_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
     movie. No two users are ever compared. A viewer who joins the log adds their own similarity of 1.
     """
     links = LinkPanel(panel)
+    shortlisted, columns = links.leading_columns()
 
-    def score(viewers: Viewers) -> np.ndarray:
+    def score(viewers: Viewers, only_shortlisted: bool = False) -> np.ndarray:
         rows = links.rows_of(viewers.movies)
         unit = viewers.ratings / np.linalg.norm(viewers.ratings, axis=1, keepdims=True)
         total_similarity = (unit * links.left_total[rows]).sum(axis=1, keepdims=True) + joins_log
-        (scores,) = links.mix(rows, unit / np.where(total_similarity > 0, total_similarity, 1.0))
+        weights = unit / np.where(total_similarity > 0, total_similarity, 1.0)
+        scores = (weights[:, None] @ columns[rows])[:, 0] if only_shortlisted else links.mix(rows, weights)[0]
         scores += viewers.ratings.mean(axis=1, keepdims=True)
         return scores
 
-    return Scorer(links.candidates, score)
+    return Scorer(links.candidates, score, Scorer(shortlisted, partial(score, only_shortlisted=True)))
 
 
 def item_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
@@ -120,37 +151,35 @@ def item_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
 def latent_scorer(panel: pa.Table, n_components: int) -> Scorer:
     """The dot product of the viewer's and the candidate's latent vectors."""
     panel = panel.sort_by("movie_id")
-    factors = np.ascontiguousarray(as_matrix(panel["factors"], n_components).T)
-    return Scorer(panel["movie_id"].to_numpy(), lambda viewers: viewers.latent @ factors)
+    candidates, factors = panel["movie_id"].to_numpy(), np.ascontiguousarray(as_matrix(panel["factors"], n_components).T)
+    leading = _shortlisted(np.linalg.norm(factors, axis=0), n_components)
+    longest, others = np.ascontiguousarray(factors[:, leading]), np.delete(factors, leading, axis=1)
+    low, high, radius = others.min(axis=1), others.max(axis=1), np.linalg.norm(others, axis=0).max()
+
+    def score_longest(viewers: Viewers) -> np.ndarray:
+        in_box = np.maximum(viewers.latent * low, viewers.latent * high).sum(axis=1)
+        return np.column_stack([viewers.latent @ longest, np.minimum(in_box, np.linalg.norm(viewers.latent, axis=1) * radius)])
+
+    return Scorer(candidates, lambda viewers: viewers.latent @ factors, Scorer(candidates[leading], score_longest))
 
 
 def best_unseen(scorer: Scorer, batch: pa.RecordBatch, k: int) -> dict[str, np.ndarray]:
-    """Each viewer's ``k`` best unrated candidates: by score at nine decimals, unscored ones last, then lower id."""
-    n_candidates = len(scorer.candidates)
-    if n_candidates > MAX_PANEL_CANDIDATES:
-        raise ValueError(f"A panel may hold at most {MAX_PANEL_CANDIDATES} candidates")
-    k = min(k, n_candidates)
-    preference = np.arange(n_candidates - 1, -1, -1)
-    best_keys, best_scores = np.empty((len(batch), k), dtype=np.int64), np.empty((len(batch), k))
-    for viewers in _viewer_steps(batch, n_candidates):
-        scores = scorer.score(viewers)
-        rounded = scores * RANK_SCALE
-        keys = np.fmax(np.rint(rounded, out=rounded), _NO_SCORE, out=rounded).astype(np.int64)
-        keys <<= POSITION_BITS
-        keys += preference
-        positions, is_candidate = locate(scorer.candidates, viewers.movies)
-        keys[np.nonzero(is_candidate)[0], positions[is_candidate]] = _SEEN
-        keys.partition(n_candidates - k, axis=1)
-        best_keys[viewers.rows] = best = np.sort(keys[:, n_candidates - k :], axis=1)[:, ::-1]
-        best_scores[viewers.rows] = np.take_along_axis(scores, preference[best % MAX_PANEL_CANDIDATES], axis=1)
-    listed = best_keys != _SEEN
-    row, place = np.nonzero(listed)
-    return {
-        "row": row,
-        "rec_rank": (place + 1).astype(np.int32),
-        "movie_id": scorer.candidates[preference[best_keys[listed] % MAX_PANEL_CANDIDATES]],
-        "score": best_scores[listed],
-    }
+    """Each viewer's ``k`` best unrated candidates: by score at nine decimals, unscored ones last, then lower id.
+
+    Only viewers whose k-th best of the shortlist fails to beat its ceiling are scored against all candidates.
+    """
+    k = min(k, len(scorer.candidates))
+    lists, unsettled = np.zeros((len(batch), k), dtype=_LIST_PLACE), np.ones(len(batch), dtype=bool)
+    if (shortlist := scorer.shortlist) and len(shortlist.candidates) >= k:
+        for viewers in _viewer_steps(batch, unsettled, len(shortlist.candidates)):
+            scores = shortlist.score(viewers)
+            lists[viewers.rows] = best = _best_places(scores[:, :-1], shortlist.candidates, viewers.movies, k)
+            unsettled[viewers.rows] = ~best["is_filled"][:, -1] | (best["score"][:, -1] <= scores[:, -1] + 2 / RANK_SCALE)
+    for viewers in _viewer_steps(batch, unsettled, len(scorer.candidates)):
+        lists[viewers.rows] = _best_places(scorer.score(viewers), scorer.candidates, viewers.movies, k)
+    row, place = np.nonzero(lists["is_filled"])
+    filled = {name: lists[name][row, place] for name in ("movie_id", "score")}
+    return {"row": row, "rec_rank": (place + 1).astype(np.int32), **filled}
 
 
 def wanted_scores(scorer: Scorer, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -158,7 +187,7 @@ def wanted_scores(scorer: Scorer, batch: pa.RecordBatch) -> dict[str, np.ndarray
     wanted, n_wanted = flat_values(batch["wanted"]), list_lengths(batch["wanted"])
     starts, values = offsets_of(n_wanted), np.empty(len(wanted))
     positions, is_candidate = locate(scorer.candidates, wanted)
-    for viewers in _viewer_steps(batch, len(scorer.candidates)):
+    for viewers in _viewer_steps(batch, n_wanted > 0, len(scorer.candidates)):
         entries = spans(starts[viewers.rows], n_wanted[viewers.rows])
         viewer = np.repeat(np.arange(len(viewers.rows)), n_wanted[viewers.rows])
         values[entries] = scorer.score(viewers)[viewer, positions[entries]]
@@ -166,11 +195,31 @@ def wanted_scores(scorer: Scorer, batch: pa.RecordBatch) -> dict[str, np.ndarray
     return {"row": row[is_candidate], "movie_id": wanted[is_candidate], "score": values[is_candidate]}
 
 
-def _viewer_steps(batch: pa.RecordBatch, n_candidates: int) -> Iterator[Viewers]:
-    """Group a batch's rows by vector length, in steps small enough to stay in the processor's cache."""
+def _shortlisted(promise: np.ndarray, values_per_candidate: int) -> np.ndarray:
+    length = min(int(SHORTLIST_SHARE * len(promise)), MAX_SHORTLIST_VALUES // values_per_candidate)
+    return np.sort(np.argsort(-promise)[:length])
+
+
+def _best_places(scores: np.ndarray, candidates: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
+    preference, rounded = np.arange(len(candidates) - 1, -1, -1), scores * RANK_SCALE
+    keys = np.fmax(np.rint(rounded, out=rounded), _NO_SCORE, out=rounded).astype(np.int64)
+    keys <<= POSITION_BITS
+    keys += preference
+    positions, is_candidate = locate(candidates, seen)
+    keys[np.nonzero(is_candidate)[0], positions[is_candidate]] = _SEEN
+    keys.partition(-k, axis=1)
+    keys = np.sort(keys[:, -k:], axis=1)[:, ::-1]
+    positions, places = preference[keys % MAX_PANEL_CANDIDATES], np.empty(keys.shape, dtype=_LIST_PLACE)
+    places["movie_id"], places["is_filled"] = candidates[positions], keys != _SEEN
+    places["score"] = scores[np.arange(len(scores))[:, None], positions]
+    return places
+
+
+def _viewer_steps(batch: pa.RecordBatch, chosen: np.ndarray, n_candidates: int) -> Iterator[Viewers]:
+    """Group the chosen rows by vector length, in steps small enough to stay in the processor's cache."""
     lengths, movies, ratings = list_lengths(batch["movies"]), flat_values(batch["movies"]), flat_values(batch["ratings"])
     latent = flat_values(batch["latent"]).reshape(len(batch), -1) if "latent" in batch.schema.names else None
-    starts, by_length = offsets_of(lengths), np.argsort(lengths, kind="stable")
+    starts, by_length = offsets_of(lengths), np.flatnonzero(chosen)[np.argsort(lengths[chosen], kind="stable")]
     for first, n_rows in zip(*equal_runs(lengths[by_length])):
         length = lengths[by_length[first]]
         step = max(1, VALUES_PER_STEP // (n_candidates * (length if latent is None else 2)))

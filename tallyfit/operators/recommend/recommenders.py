@@ -181,7 +181,7 @@ def _score_batches(
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     scorer = None
-    for batch in filter(len, batches):
+    for batch in filter(len, batches) if len(panel) else ():
         scorer = scorer or build_scorer(panel)
         if len(scorer.candidates):
             found = select(scorer, batch)

@@ -37,14 +37,20 @@ class PolynomialModel:
 
     def prediction(self) -> Column:
         """The unclipped prediction from the columns named like the features. Null if there was nothing to fit."""
-        return F.expr(self.prediction_sql(self.scaler.standardized_sql()))
-
-    def prediction_sql(self, scaled: Sequence[str]) -> str:
-        """The prediction as SQL text, given the text of each standardised feature."""
         if not self.scaler.n_rows:
-            return "double(NULL)"
+            return F.lit(None).cast("double")
+        scaled = self.scaler.standardized_sql()
         terms = zip(self.weights, polynomial_terms(len(scaled), self.degree), strict=True)
-        return " + ".join(" * ".join([double_literal(w), *(scaled[at] for at in term)]) for w, term in terms)
+        return F.expr(" + ".join(" * ".join([double_literal(w), *(scaled[at] for at in term)]) for w, term in terms))
+
+    def as_numbers(self, features: Sequence[str]) -> list[float]:
+        """The model as a quadratic one on more features: each one's mean and divisor, then the weights."""
+        places, terms = [features.index(name) for name in self.scaler.features], polynomial_terms(len(features), 2)
+        scaling, weights = np.tile([0.0, 1.0], (len(features), 1)), np.zeros(len(terms))
+        scaling[places] = np.column_stack([self.scaler.means, self.scaler.scales])
+        for term, weight in zip(polynomial_terms(len(places), self.degree), self.weights):
+            weights[terms.index(tuple(sorted(places[at] for at in term)))] += weight
+        return [*scaling.ravel(), *weights]
 
 
 @dataclass(frozen=True)
@@ -130,23 +136,27 @@ class NormalEquations:
 
 
 def held_out_errors(
-    rows: DataFrame, models: Sequence[PolynomialModel], target: str, conditions: Sequence[str] | None = None
+    rows: DataFrame, models: Sequence[PolynomialModel], target: str, folds: Sequence[int] | None = None
 ) -> list[tuple[float | None, ...]]:
-    """Each model's ``ERROR_COLUMNS`` from one pass, over all rows or over those that meet its SQL condition."""
-    if not models:
-        return []
-    # Models mostly share their scaled features; naming each once keeps the generated code short.
-    scaled = dict.fromkeys(sql for model in models for sql in model.scaler.standardized_sql())
-    names = {sql: f"_z{at}" for at, sql in enumerate(scaled)}
-    predictions = ", ".join(
-        f"if({condition}, {model.prediction_sql([names[sql] for sql in model.scaler.standardized_sql()])}, NULL)"
-        for model, condition in zip(models, conditions or ["true"] * len(models), strict=True)
-    )
-    named = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in names.items()))
-    scored = named.selectExpr(f"{quoted(target)} AS actual", f"posexplode(array({predictions})) AS (model_no, predicted)")
-    summary = scored.where("predicted IS NOT NULL").groupBy("model_no").agg(*regression_errors("actual", "predicted"))
-    errors = {model_no: tuple(values) for model_no, *values in summary.collect()}
-    return [errors.get(model_no, (None, None, None)) for model_no in range(len(models))]
+    """Each model's ``ERROR_COLUMNS`` from one pass: over all rows, or over those whose ``fold`` is the model's.
+
+    The models become rows of numbers that one short expression reads, so the generated code does not grow with them.
+    """
+    features = list(dict.fromkeys(name for model in models for name in model.scaler.features))
+    terms, errors = polynomial_terms(len(features), 2), {}
+    cases = [
+        f"struct({no}, {folds[no] if folds else 0}, array({', '.join(map(double_literal, model.as_numbers(features)))}))"
+        for no, model in enumerate(models)
+        if model.scaler.n_rows
+    ]
+    if cases:
+        paired = rows.selectExpr("*", f"inline(array({', '.join(cases)})) AS (_no, _fold, _model)")
+        scaled = (f"({quoted(x)} - _model[{2 * at}]) / _model[{2 * at + 1}] AS _z{at}" for at, x in enumerate(features))
+        predicted = " + ".join(_product_sql(f"_model[{at}]", term) for at, term in enumerate(terms, 2 * len(features)))
+        scored = paired.where("fold = _fold" if folds else "true").selectExpr("*", *scaled)
+        summary = scored.withColumn("_predicted", F.expr(predicted)).groupBy("_no").agg(*regression_errors(target, "_predicted"))
+        errors = {no: tuple(values) for no, *values in summary.collect()}
+    return [errors.get(no, (None, None, None)) for no in range(len(models))]
 
 
 def lines_per_group(frame: DataFrame, group: str, feature: str, target: str, count: str = "n_rows") -> DataFrame:

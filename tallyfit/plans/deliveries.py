@@ -110,13 +110,13 @@ def merge_shopper_segments(spark: SparkSession, data_dir: str, output_dir: str |
 
     def start() -> tuple[SegmentModel, DataFrame]:
         saved = SegmentModel.load(output) if SegmentModel.is_saved(output) else known_segments(points).save(output)
-        labelled = points.select("shopper_id", saved.segment(), F.expr("bigint(NULL) AS line_id"))
+        labelled = saved.assign(points).selectExpr("shopper_id", "segment", "bigint(NULL) AS line_id")
         return saved, segments.replace(labelled, STARTING_VERSION)
 
     (model, before), feed = together(spark, start, partial(CsvFeed, lines, "shoppers", SHOPPER_FIELDS))
 
     def place(table: Table, customers: DataFrame, version: int) -> None:
-        _upsert_last_lines(table, customers.select("shopper_id", model.segment(), "line_id"), version)
+        _upsert_last_lines(table, model.assign(customers).select("shopper_id", "segment", "line_id"), version)
 
     _apply_deliveries(lines, "shoppers", feed.parse, output, segments, place)
     compared = segments.read().join(before.selectExpr("shopper_id", "segment AS old_segment"), "shopper_id", "left")

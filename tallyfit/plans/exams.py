@@ -206,7 +206,7 @@ def exam_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         if held_out.scaler.n_rows
         for name, model in both_models(sum(folds[:no] + folds[no + 1 :], NormalEquations.empty(features))).items()
     }
-    errors = held_out_errors(rows.withColumn("fold", fold), list(models.values()), SCORE, [f"fold = {no}" for no, *_ in models])
+    errors = held_out_errors(rows.withColumn("fold", fold), list(models.values()), SCORE, [no for no, *_ in models])
     results = ((*case, *error) for case, error in zip(models, errors))
     return small_table(spark, results, f"fold int, model_name string, n_train bigint, n_test bigint, {ERROR_COLUMNS}")
 

@@ -107,7 +107,7 @@ def segment_customers(
         raise ValueError(f"No number of segments has a silhouette on {scaler.n_rows} usable shoppers")
     model = SegmentModel(scaler, sweep.fits[sweep.best_k].centres)
     incomes, spendings = (F.lit(values)[F.col("segment")] for values in scaler.to_original(model.centres).T.tolist())
-    labelled = dense.select("*", F.lit(sweep.best_k).alias("k"), model.segment(), model.squared_distance())
+    labelled = model.assign(dense).withColumn("k", F.lit(sweep.best_k))
     stored = output.publish(
         shoppers=labelled.withColumns({"centre_income": incomes, "centre_spending": spendings}),
         quarantine=shoppers.where(~all_finite(FEATURES)),
@@ -160,16 +160,14 @@ def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every shopper with the nearest known segment, or with nulls if a value is missing."""
     shoppers = read_table(spark, data_dir, "shoppers")
-    model = known_segments(shopper_points(shoppers))
-    labelled = shoppers.select("shopper_id", model.segment(), model.squared_distance())
+    labelled = known_segments(shopper_points(shoppers)).assign(shoppers).select("shopper_id", "segment", "squared_distance")
     return OutputFolder(spark, output_dir).table("shoppers").replace(labelled)
 
 
 def segment_spending_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean income, mean spending and inertia of each known segment, ranked by spending."""
     points = read_points(spark, data_dir)
-    model = known_segments(points)
-    return _spending_profile(points.select("*", model.segment(), model.squared_distance()), len(KNOWN_CENTRES))
+    return _spending_profile(known_segments(points).assign(points), len(KNOWN_CENTRES))
 
 
 def income_spending_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +178,7 @@ def income_spending_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same grid, split by known segment."""
     points = read_points(spark, data_dir)
-    return grid_counts(points.select("*", known_segments(points).segment()), GRID_AXES, ["segment"], count="n_points")
+    return grid_counts(known_segments(points).assign(points), GRID_AXES, ["segment"], count="n_points")
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +223,8 @@ def segments_by_density_cluster(spark: SparkSession, data_dir: str) -> DataFrame
     """How each known segment divides among the density clusters, which shows hidden outliers and subgroups."""
     points = read_points(spark, data_dir)
     model = known_segments(points)
-    counts = _density_labels(points, model.scaler).groupBy(model.segment(), "density_cluster").agg(F.count("*").alias("n_points"))
+    labelled = model.assign(_density_labels(points, model.scaler))
+    counts = labelled.groupBy("segment", "density_cluster").agg(F.count("*").alias("n_points"))
     return counts.withColumn("segment_share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("segment")))
 
 

@@ -25,10 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession, work: float, most_per_task: float, least_per_task: float = 0) -> int:
-    """A task for every core, more if they would get over ``most_per_task``, fewer if under ``least_per_task``."""
-    n_cores = spark.sparkContext.defaultParallelism
-    worthwhile = min(n_cores, math.ceil(work / least_per_task)) if least_per_task else n_cores
-    return max(1, worthwhile, math.ceil(work / most_per_task))
+    """Whole waves of tasks that get at most ``most_per_task`` each; less than one wave only to reach the least."""
+    n_cores, needed = spark.sparkContext.defaultParallelism, max(1, math.ceil(work / most_per_task))
+    if needed > n_cores or not least_per_task:
+        return n_cores * math.ceil(needed / n_cores)
+    return max(needed, min(n_cores, math.ceil(work / least_per_task)))
 
 
 def across_cores(frame: DataFrame) -> DataFrame:

@@ -46,4 +46,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """Model-sized values as a frame. They go through Arrow, so reading the frame starts no Python task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -24,7 +24,7 @@ def keep_segment_profile(shoppers: DataFrame, model_dir: str, output: OutputFold
         means = (F.expr(f"sum(n_points * {name}) / sum(n_points) AS {name}") for name in ("mean_income", "mean_spending"))
         profile.replace(parts.groupBy("segment").agg(F.sum("n_points").alias("n_points"), *means), batch_no)
 
-    drain(shopper_points(shoppers).select("*", model.segment()), output, "profile", update)
+    drain(model.assign(shopper_points(shoppers)).drop("squared_distance"), output, "profile", update)
     return profile.read()
 
 

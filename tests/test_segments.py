@@ -102,7 +102,7 @@ def test_five_segments(spark, data_dir, tmp_path):
     labels, inertias = assert_is_good_fit(Points(data_dir), fit[CENTRE].to_numpy())
     assert list(fit.n_points) == list(np.bincount(labels)) and np.allclose(fit.inertia, inertias)
     saved = SegmentModel.load(OutputFolder(spark, str(tmp_path)))
-    labelled = segments.read_points(spark, data_dir).orderBy("shopper_id").select(saved.segment())
+    labelled = saved.assign(segments.read_points(spark, data_dir)).orderBy("shopper_id")
     assert list(labelled.toPandas().segment) == list(labels)
 
 
