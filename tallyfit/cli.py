@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfit import plans, streaming
 from tallyfit.operators.cluster.dbscan import DEFAULT_MIN_POINTS, DEFAULT_RADIUS
@@ -17,11 +18,12 @@ from tallyfit.plans import cover, exams, recommendations, recommender_quality, s
 from tallyfit.session import build_session
 from tallyfit.sources.deliveries import FEED_FILES, SHOPPER_FIELDS
 from tallyfit.sources.files import find_file, read_csv, read_file_lines, read_movie_file, read_rating_file
-from tallyfit.sources.tables import read_path
+from tallyfit.sources.tables import read_path, small_table
 from tallyfit.storage import OutputFolder
 from tallyfit.storage.filesystem import matching_paths
 
 ROWS_SHOWN = 20
+PROFILE_SCHEMA = "request_id bigint, rec_method string, picks array<struct<title: string, rating: int>>"
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -48,12 +50,16 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Recommend unseen movies to all users of a log, or to the new viewers in --requests."""
+    """Recommend unseen movies to all users of a log, to the new viewers in --requests, or to one with --pick."""
     log = _input(spark, options.log, FEED_FILES["ratings"], read_rating_file)
     catalogue = _input(spark, options.catalogue, FEED_FILES["movies"], read_movie_file)
-    if options.requests is None:
+    if options.requests:
+        requests = read_path(spark, options.requests)
+    elif options.pick:
+        picks = [(title, int(rating)) for title, rating in options.pick]
+        requests = small_table(spark, [(1, options.method, picks)], PROFILE_SCHEMA)
+    else:
         return recommendations.recommend_to_all(log, catalogue, options.method, options.output, options.k)
-    requests = read_path(spark, options.requests)
     return recommendations.recommend_to_profiles(log, catalogue, requests, options.method, options.output, options.k)
 
 
@@ -76,7 +82,7 @@ def _train_exam_from_files(spark: SparkSession, options: argparse.Namespace) ->
 
 def _score_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer typed forms with saved exam-score models."""
-    return exams.score_forms(options.model, read_path(spark, options.requests), options.output)
+    return exams.score_forms(options.model, _forms(spark, options, model_choice="linear"), options.output)
 
 
 def _segment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,8 +100,8 @@ def _train_cover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _classify_cover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer typed forms with a saved cover classifier."""
-    inputs = (read_path(spark, path) for path in (options.requests, options.soil_types, options.cover_types))
-    return cover.classify_forms(options.model, *inputs, options.output)
+    code_lists = read_path(spark, options.soil_types), read_path(spark, options.cover_types)
+    return cover.classify_forms(options.model, _forms(spark, options), *code_lists, options.output)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,7 +112,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return OutputFolder(spark, options.output).table("result").replace(job(spark, options.data))
 
 
-def _input(spark: SparkSession, path: str, pattern: str, read_text: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+def _forms(spark: SparkSession, options: argparse.Namespace, **defaults: str) -> DataFrame:
+    """The table of forms, or the one form that was typed on the command line."""
+    if options.requests:
+        return read_path(spark, options.requests)
+    fields = {name: F.lit(text) for name, text in (defaults | dict(options.field)).items()}
+    return spark.range(1, 2).toDF("request_id").withColumns(fields)
+
+
+def _input(
+    spark: SparkSession, path: str, pattern: str, read_text: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
     """A Parquet table, a text file, or the text file in a folder whose name matches the pattern."""
     contents = matching_paths(spark, f"{path}/*")
     if any(name.endswith(".parquet") for name in [path.rstrip("/"), *contents]) or not matching_paths(spark, path):
@@ -118,7 +134,9 @@ def _csv_input(spark: SparkSession, path: str, id_column: str, pattern: str = "*
     def read_renamed(session: SparkSession, file: str) -> DataFrame:
         rows, known = read_csv(session, file, "_position"), {field.header: field.name for field in SHOPPER_FIELDS}
         renamed = rows.toDF(*(known.get(name, name.lower()) for name in rows.columns))
-        return renamed.drop("_position") if id_column in renamed.columns else renamed.withColumnRenamed("_position", id_column)
+        if id_column in renamed.columns:
+            return renamed.drop("_position")
+        return renamed.withColumnRenamed("_position", id_column)
 
     return _input(spark, path, pattern, read_renamed)
 
@@ -140,13 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     for command in (recommend, evaluate):
         command.add_argument("--method", choices=METHODS, required=True)
         command.add_argument("--k", type=int, default=LIST_LENGTH, help="length of each list")
-    recommend.add_argument("--requests", metavar="PATH")
+    viewers = recommend.add_mutually_exclusive_group()
+    viewers.add_argument("--requests", metavar="PATH")
+    viewers.add_argument("--pick", nargs=2, action="append", metavar=("TITLE", "RATING"), help="may be repeated")
     evaluate.add_argument("--liked-from", type=float, default=LIKED_FROM, help="lowest rating that counts as liked")
     evaluate.add_argument("--users", type=int, help="for a quick look, only this many users with the lowest ids")
 
     add(_train_exam, "students").add_argument("--extras", nargs="*", default=[], help="features besides hours_studied")
     add(_train_exam_from_files, "folders")
-    add(_score_exam, "model", "requests")
 
     segment = add(_segment, "shoppers")
     segment.add_argument("--max-segments", type=int, default=max(segments.SEGMENT_COUNTS))
@@ -156,8 +175,13 @@ def _parser() -> argparse.ArgumentParser:
     train_cover = add(_train_cover, "plots")
     train_cover.add_argument("--trees", type=int, default=cover.FULL_MODEL.n_rounds, help="per class")
     train_cover.add_argument("--depth", type=int, default=cover.FULL_MODEL.max_depth)
-    train_cover.add_argument("--stride", type=int, default=cover.FULL_MODEL.stride, help="passes between two trees' starts")
-    add(_classify_cover, "model", "requests", "soil-types", "cover-types")
+    stride_help = "passes between the starts of two trees; the depth grows them strictly one after another"
+    train_cover.add_argument("--stride", type=int, default=cover.FULL_MODEL.stride, help=stride_help)
+
+    for command in (add(_score_exam, "model"), add(_classify_cover, "model", "soil-types", "cover-types")):
+        forms = command.add_mutually_exclusive_group(required=True)
+        forms.add_argument("--requests", metavar="PATH")
+        forms.add_argument("--field", nargs=2, action="append", metavar=("NAME", "TEXT"), help="one field of one form")
 
     add(_run, "data").add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="one of %(choices)s")
     return parser

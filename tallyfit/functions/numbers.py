@@ -26,6 +26,11 @@ def double_literal(value: float) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def array_literal(values: Iterable[float]) -> str:
+    """Numbers as SQL text for an array of doubles."""
+    return f"array({', '.join(map(double_literal, values))})"
+
+
 def column(value: Column | str) -> Column:
     """The column itself, or the column with exactly that name."""
     return F.col(quoted(value)) if isinstance(value, str) else value

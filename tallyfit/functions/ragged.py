@@ -1,6 +1,6 @@
 """Arrow list columns as flat NumPy arrays with offsets, so that tasks need no loop over rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,32 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], enough: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each ending with the batch that brings its size to ``enough``."""
+    pending, total = [], 0
+    for batch in filter(len, batches):
+        pending.append(batch)
+        total += size(batch)
+        if total >= enough:
+            yield pa.Table.from_batches(pending)
+            pending, total = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def flat_values(lists: ArrowColumn) -> np.ndarray:
     """All elements of a list column, row after row."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def flat_fields(lists: ArrowColumn, *names: str) -> list[np.ndarray]:
+    """The named fields of all elements of a column of lists of structs."""
+    elements = pc.list_flatten(lists)
+    return [pc.struct_field(elements, name).to_numpy(zero_copy_only=False) for name in names]
+
+
 def list_lengths(lists: ArrowColumn) -> np.ndarray:
     """The length of each list; 0 for a null one."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
@@ -65,6 +86,13 @@ def equal_runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and each id's position among them. Only the distinct ones are sorted."""
+    encoded = pa.array(ids).dictionary_encode()
+    distinct, position = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, position[encoded.indices.to_numpy()]
+
+
 def locate(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The position of each wanted value in a sorted array, and whether it is there at all."""
     if not len(ordered):

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
+from tallyfit.functions.ragged import gathered
+
 ROWS_PER_BLOCK = 65_536
 PARTIALS_PER_MERGE = 32
 
@@ -21,29 +23,26 @@ Block = TypeVar("Block")
 Total = TypeVar("Total")
 
 
-def arrow_blocks(frame: DataFrame) -> "RDD[pa.Table]":
+def arrow_blocks(frame: DataFrame) -> RDD[pa.Table]:
     """A frame's partitions as Arrow tables of bounded length."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in filter(len, batches):
-            pending.append(batch)
-            if sum(map(len, pending)) >= ROWS_PER_BLOCK:
-                yield _packed(pending)
-                pending = []
-        if pending:
-            yield _packed(pending)
+        for table in gathered(batches, ROWS_PER_BLOCK):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as writer:
+                writer.write_table(table.combine_chunks())
+            yield pa.record_batch({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     return frame.mapInArrow(pack, "block binary").rdd.map(lambda row: pa.ipc.open_stream(row[0]).read_all())
 
 
-def total_over(blocks: "RDD[Block]", measure: Callable[[Block], Total], add: Callable[[Total, Total], Total]) -> Total:
+def total_over(blocks: RDD[Block], measure: Callable[[Block], Total], add: Callable[[Total, Total], Total]) -> Total:
     """Measure every block, of which there must be one, and add the results."""
     return total_over_tasks(blocks, lambda part: reduce(add, map(measure, part)), add)
 
 
 def total_over_tasks(
-    blocks: "RDD[Block]", measure: Callable[[Iterator[Block]], Total], add: Callable[[Total, Total], Total]
+    blocks: RDD[Block], measure: Callable[[Iterator[Block]], Total], add: Callable[[Total, Total], Total]
 ) -> Total:
     """Measure the blocks of each task together, and add the results in a tree of bounded fan-in."""
 
@@ -57,10 +56,3 @@ def total_over_tasks(
         keyed = partials.mapPartitionsWithIndex(lambda at, part: ((at // PARTIALS_PER_MERGE, total) for total in part))
         partials = keyed.reduceByKey(add, n_merges, partitionFunc=int).values()
     return reduce(add, partials.collect())
-
-
-def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batches[0].schema) as writer:
-        writer.write_table(pa.Table.from_batches(batches).combine_chunks())
-    return pa.record_batch({"block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})

@@ -8,12 +8,12 @@ only scanned and aggregated; nothing of their size is shuffled. A grid suits few
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.numbers import double_literal
+from tallyfit.functions.numbers import array_literal, double_literal
 from tallyfit.operators.cluster.components import connected_components
 from tallyfit.operators.joins import Lookup
 from tallyfit.operators.ranking import number_rows
@@ -86,7 +86,7 @@ class DensityClusters:
         """
         grid = self._grid
         first_boxes = grid.boxes(self._cores, 1).withColumn("node", F.min("_id").over(Window.partitionBy(*grid.cell)))
-        boxes = first = Lookup.of(first_boxes)
+        boxes = Lookup.of(first_boxes)
         forward = [offset for offset in grid.offsets if offset > (0,) * len(offset)]
         targets = grid.moved(boxes.rows.select(*grid.cell, F.struct("*").alias("a")), forward)
         pairs = targets.join(boxes.rows.select(*grid.cell, F.struct("*").alias("b")), grid.cell)
@@ -100,12 +100,12 @@ class DensityClusters:
             if not undecided.n_rows:
                 break
             pairs = self._finer_pairs(undecided, level)
-        cells = roots.attach(first.rows.where("_id = node"), ["graph", "node"], "left")
-        return Lookup(cells.selectExpr(*grid.cell, "coalesce(root, node) AS root"), first.n_rows, first.n_bytes)
+        cells = roots.attach(boxes.rows.where("_id = node"), ["graph", "node"], "left")
+        return Lookup(cells.selectExpr(*grid.cell, "coalesce(root, node) AS root"), boxes.n_rows, boxes.n_bytes)
 
     def _across_clusters(self, pairs: DataFrame, roots: Lookup) -> Lookup:
         """Those pairs of boxes that lie in different clusters so far, as the node and the box of each side."""
-        sides = pairs.selectExpr("graph", *(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("node", "box")))
+        sides = pairs.selectExpr("graph", "a.node AS node_a", "a.box AS box_a", "b.node AS node_b", "b.box AS box_b")
         for side in "ab":
             named = roots.renamed({"node": f"node_{side}", "root": f"root_{side}"})
             sides = named.attach(sides, ["graph", f"node_{side}"], "left")
@@ -127,7 +127,7 @@ class DensityClusters:
         reached = cell_roots.attach(self._within_reach(self._fringe.rows, self._cores), cell)
         unreached = self._fringe.rows.selectExpr("graph", "_id", "bigint(NULL) AS root")
         candidates = reached.select("graph", "visitor._id", "root").union(unreached)
-        fringe = candidates.groupBy("graph", "_id").agg(F.min("root").alias("nearby_root"), F.lit(True).alias("is_fringe"))
+        fringe = candidates.groupBy("graph", "_id").agg(F.min("root").alias("nearby_root"), F.expr("true AS is_fringe"))
         joined = Lookup.of(fringe).attach(cell_roots.attach(self._points, cell, "left"), ["graph", "_id"], "left")
         role = "CASE WHEN is_fringe IS NULL THEN 'core' WHEN nearby_root IS NULL THEN 'noise' ELSE 'border' END"
         root = F.expr("if(is_fringe, nearby_root, root) AS root")
@@ -173,10 +173,10 @@ class _Grid:
             summaries += [f"min_by({x}, _id) AS {x}", f"min({x}) AS low{x}", f"max({x}) AS high{x}"]
         return points.groupBy(*self.cell, *keep, self.box(level).alias("box")).agg(*map(F.expr, summaries))
 
-    def is_within_radius(self, differences) -> str:
+    def is_within_radius(self, differences: Iterable[str]) -> str:
         """SQL text for whether the vector with these parts is no longer than the radius."""
         return f"{' + '.join(f'pow({difference}, 2)' for difference in differences)} <= {self._squared_radius}"
 
 
-def _by_graph(values) -> str:
-    return f"array({', '.join(map(double_literal, values))})[graph]"
+def _by_graph(values: Iterable[float]) -> str:
+    return f"{array_literal(values)}[graph]"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.blocks import arrow_blocks, total_over
 from tallyfit.operators.cluster.lloyd import Fit, Tally, add_tallies, converge, settle, spread_start, tally_block
 from tallyfit.operators.split import DEFAULT_SEED
-from tallyfit.session import task_count
+from tallyfit.session import in_tasks, task_count
 from tallyfit.storage import checkpoint_measured
 
 DEFAULT_STARTS = 10
@@ -76,8 +76,7 @@ def refine_centres(points: WeightedPoints, centres: np.ndarray, max_iterations:
 @contextmanager
 def _point_blocks(points: WeightedPoints) -> Iterator[RDD]:
     n_tasks = task_count(points.rows.sparkSession, points.n_distinct, POINTS_PER_TASK, FEWEST_POINTS_PER_TASK)
-    spread = points.rows.repartition(n_tasks, *points.axes).sortWithinPartitions(*points.axes)
-    blocks = arrow_blocks(spread).map(_as_arrays).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = arrow_blocks(in_tasks(points.rows, n_tasks)).map(_as_arrays).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
     finally:

@@ -31,7 +31,8 @@ class SegmentModel:
             " + ".join(f"pow({value} - {double_literal(position)}, 2)" for value, position in zip(scaled, centre))
             for centre in self.centres
         )
-        ties = (f"if(sqrt({name}) <= sqrt(squared_distance) + {TIE_DISTANCE}, {no}, NULL)" for no, name in enumerate(names))
+        reach = f"sqrt(squared_distance) + {TIE_DISTANCE}"
+        ties = (f"if(sqrt({name}) <= {reach}, {no}, NULL)" for no, name in enumerate(names))
         least = F.when(all_finite(self.scaler.features), F.expr(f"least({', '.join(names)}, NULL)"))
         measured = frame.withColumns(dict(zip(names, map(F.expr, squares)))).withColumn("squared_distance", least)
         return measured.withColumn("segment", F.expr(f"coalesce({', '.join(ties)})")).drop(*names)

@@ -18,8 +18,7 @@ from tallyfit.functions.ragged import matrix_rows
 from tallyfit.operators.cluster.kmeans import WeightedPoints
 from tallyfit.operators.cluster.lloyd import nearest_centres
 from tallyfit.operators.tiles import every_bucket, hash_bucket, map_tiles
-from tallyfit.session import task_count
-from tallyfit.storage import checkpoint
+from tallyfit.storage import checkpoint_measured
 
 POINTS_PER_BLOCK = 50_000
 STEP_SHAPE = (64, 2048)
@@ -27,36 +26,41 @@ STEP_SHAPE = (64, 2048)
 CELLS_PER_OCTAVE = 3
 SMALLEST_OCTAVE = -60
 
+# For each numbered clustering, an array with one row per cluster.
+PerCluster = Mapping[int, np.ndarray]
 
-def silhouettes(points: WeightedPoints, clusterings: Mapping[int, np.ndarray], exact: bool) -> DataFrame:
+
+def silhouettes(points: WeightedPoints, clusterings: PerCluster, exact: bool) -> DataFrame:
     """Judge the clusterings that assign the points to the nearest of each numbered set of centres.
 
     One row per ``clustering`` and non-empty ``cluster`` with ``n_points``, ``mean_silhouette`` and the clustering's
     ``overall_silhouette``. A point alone in its cluster scores 0. Both means are null with fewer than two clusters
     or only such points.
     """
-    axes, width = points.axes, max(map(len, clusterings.values()), default=1)
     members = _members(points, clusterings)
-    means = (F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in axes)
-    sizes, centroids = {no: np.zeros(width) for no in clusterings}, {no: np.zeros((width, len(axes))) for no in clusterings}
-    for no, cluster, size, *centroid in members.groupBy("clustering", "cluster").agg(F.sum("weight"), *means).collect():
-        sizes[no][cluster], centroids[no][cluster] = size, centroid
+    sizes, centroids = _sizes_and_centroids(members, points.axes, clusterings)
     if exact:
         units, n_units = members.withColumn("spread", F.lit(0.0)), points.n_distinct
     else:
-        units = checkpoint(_merge_nearby(_members(points, clusterings, centroids), axes))
-        n_units = units.count()
-
-    totals = ", ".join(f"sum(distances[{cluster}])" for cluster in range(width))
-    per_unit = (
-        _block_distances(units, axes, n_units, sizes)
-        .groupBy("clustering", "cluster", "is_alone", *axes)
+        merged = _merge_nearby(_members(points, clusterings, centroids), points.axes)
+        units, size = checkpoint_measured(merged, n_units=F.count("*"))
+        n_units = size["n_units"]
+
+    most_clusters = max(map(len, clusterings.values()), default=1)
+    totals = ", ".join(f"sum(get(distances, {cluster}))" for cluster in range(most_clusters))
+    scored = (
+        _block_distances(units, points.axes, n_units, sizes)
+        .groupBy("clustering", "cluster", "is_alone", *points.axes)
         .agg(F.max("weight").alias("weight"), F.expr(f"array({totals}) AS distances"))
         .withColumn("own", F.expr("distances[cluster]"))
         .withColumn("other", F.expr("array_min(filter(distances, (mean, at) -> at <> cluster))"))
         .withColumn("score", F.expr("if(is_alone, 0D, coalesce(try_divide(other - own, greatest(own, other)), 0D))"))
     )
-    clusters = per_unit.groupBy("clustering", "cluster").agg(
+    return _cluster_means(scored)
+
+
+def _cluster_means(scored: DataFrame) -> DataFrame:
+    clusters = scored.groupBy("clustering", "cluster").agg(
         F.sum("weight").alias("n_points"), F.expr("sum(weight * score) AS total")
     )
     whole = Window.partitionBy("clustering")
@@ -70,9 +74,7 @@ def silhouettes(points: WeightedPoints, clusterings: Mapping[int, np.ndarray], e
     )
 
 
-def _members(
-    points: WeightedPoints, clusterings: Mapping[int, np.ndarray], centroids: Mapping[int, np.ndarray] | None = None
-) -> DataFrame:
+def _members(points: WeightedPoints, clusterings: PerCluster, centroids: PerCluster | None = None) -> DataFrame:
     """Every point once per clustering, with its ``cluster`` and, given the centroids, its ``cell`` in that cluster."""
     axes = points.axes
 
@@ -82,11 +84,19 @@ def _members(
             for no, centres in clusterings.items():
                 clusters, _ = nearest_centres(coordinates, centres)
                 cells = _cells(coordinates - centroids[no][clusters].T) if centroids else np.zeros_like(clusters)
-                added = {"clustering": np.full(len(batch), no, np.int32), "cluster": clusters.astype(np.int32), "cell": cells}
-                yield pa.record_batch({**{name: batch[name] for name in batch.schema.names}, **added})
+                labelled = batch.append_column("clustering", pa.array(np.full(len(batch), no), pa.int32()))
+                yield labelled.append_column("cluster", pa.array(clusters, pa.int32())).append_column("cell", cells)
 
-    schema = f"{points.rows.schema.toDDL()}, clustering int, cluster int, cell bigint"
-    return points.rows.mapInArrow(label, schema)
+    return points.rows.mapInArrow(label, f"{points.rows.schema.toDDL()}, clustering int, cluster int, cell bigint")
+
+
+def _sizes_and_centroids(members: DataFrame, axes: list[str], clusterings: PerCluster) -> tuple[PerCluster, PerCluster]:
+    sizes = {no: np.zeros(len(centres)) for no, centres in clusterings.items()}
+    centroids = {no: np.zeros(centres.shape) for no, centres in clusterings.items()}
+    means = (F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in axes)
+    for no, cluster, size, *centroid in members.groupBy("clustering", "cluster").agg(F.sum("weight"), *means).collect():
+        sizes[no][cluster], centroids[no][cluster] = size, centroid
+    return sizes, centroids
 
 
 def _cells(offsets: np.ndarray) -> np.ndarray:
@@ -113,29 +123,29 @@ def _merge_nearby(members: DataFrame, axes: list[str]) -> DataFrame:
     )
 
 
-def _block_distances(units: DataFrame, axes: list[str], n_units: int, sizes: Mapping[int, np.ndarray]) -> DataFrame:
+def _block_distances(units: DataFrame, axes: list[str], n_units: int, sizes: PerCluster) -> DataFrame:
     """Let every two blocks of points meet once, and give each point that block's share of its mean distances."""
-    n_cores = task_count(units.sparkSession, 0, 1)
-    n_blocks = max(math.ceil(n_units / POINTS_PER_BLOCK), min(math.isqrt(4 * n_cores), n_units // STEP_SHAPE[1]), 1)
+    enough_for_all_cores = math.isqrt(4 * units.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = max(1, math.ceil(n_units / POINTS_PER_BLOCK), min(enough_for_all_cores, n_units // STEP_SHAPE[1]))
     placed = units.withColumn("block", hash_bucket(n_blocks, *axes)).withColumn("other", every_bucket(n_blocks))
-    tile = "int(bigint(greatest(block, other)) * (greatest(block, other) + 1) DIV 2 + least(block, other)) AS tile"
-    copies = placed.selectExpr(tile, "block", "other", "clustering", "cluster", "weight", "spread", *axes)
+    higher, lower = F.greatest("block", "other").cast("bigint"), F.least("block", "other")
+    tile = (F.shiftright(higher * (higher + 1), 1) + lower).cast("int").alias("tile")
+    copies = placed.select(tile, "block", "other", "clustering", "cluster", "weight", "spread", *axes)
     coordinates = ", ".join(f"{axis} double" for axis in axes)
     schema = f"clustering int, cluster int, weight bigint, {coordinates}, is_alone boolean, distances array<double>"
-    n_tasks = min(n_blocks * (n_blocks + 1) // 2, 64 * n_cores)
-    return map_tiles(copies, n_tasks, partial(_tile_distances, axes=axes, sizes=sizes), schema)
+    return map_tiles(copies, n_blocks * (n_blocks + 1) // 2, partial(_tile_distances, axes=axes, sizes=sizes), schema)
 
 
-def _tile_distances(tile: pa.Table, axes: list[str], sizes: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _tile_distances(tile: pa.Table, axes: list[str], sizes: PerCluster) -> Iterator[pa.RecordBatch]:
     for no, cluster_sizes in sizes.items():
         units = tile.filter(tile["clustering"].to_numpy() == no)
-        block, other, clusters, weights, spread = (
-            units[name].to_numpy() for name in ("block", "other", "cluster", "weight", "spread")
-        )
+        block, other, clusters = (units[name].to_numpy() for name in ("block", "other", "cluster"))
         coordinates = np.array([units[axis].to_numpy() for axis in axes]).T
         membership = np.zeros((len(units), len(cluster_sizes)))
-        membership[np.arange(len(units)), clusters] = weights
-        totals = _distance_totals(coordinates, spread, membership, np.flatnonzero(block <= other), np.flatnonzero(block >= other))
+        membership[np.arange(len(units)), clusters] = units["weight"].to_numpy()
+        left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+        totals = _distance_totals(coordinates, units["spread"].to_numpy(), membership, left, right)
+
         n_others = cluster_sizes - (membership > 0)
         means = np.where(cluster_sizes > 0, totals / np.maximum(n_others, 1), np.inf)
         result = units.select(["clustering", "cluster", "weight", *axes])
@@ -149,15 +159,17 @@ def _distance_totals(
     """For the points on either side, the weighted distances to the other side's points, per cluster.
 
     The mean distance between two merged points lies between that of their centres and the root of its square plus
-    both spreads; half of the spreads is added.
+    both spreads; half of the spreads is added. The squares come from one matrix product, as ``a.a + b.b - 2 a.b``.
     """
     squares, ones = (coordinates**2).sum(axis=1) + spread / 2, np.ones(len(spread))
-    as_left, as_right = np.column_stack([coordinates, squares, ones]), np.column_stack([-2 * coordinates, ones, squares])
+    as_left = np.column_stack([coordinates, squares, ones])
+    as_right = np.column_stack([-2 * coordinates, ones, squares])
     totals, is_one_block = np.zeros_like(membership), np.array_equal(left, right)
-    for columns in np.array_split(right, range(STEP_SHAPE[1], len(right), STEP_SHAPE[1])):
+    height, width = STEP_SHAPE
+    for columns in np.array_split(right, range(width, len(right), width)):
         partners, partner_weights = np.ascontiguousarray(as_right[columns].T), membership[columns]
         partner_totals = np.zeros_like(partner_weights.T)
-        for rows in np.array_split(left, range(STEP_SHAPE[0], len(left), STEP_SHAPE[0])):
+        for rows in np.array_split(left, range(height, len(left), height)):
             distances = as_left[rows] @ partners
             np.sqrt(np.abs(distances, out=distances), out=distances)
             totals[rows] += distances @ partner_weights

@@ -1,6 +1,6 @@
 """Truncated SVD of the rating matrix, with unrated cells as 0 and nothing centred.
 
-The right singular vectors of ``A`` are the eigenvectors of the movie-by-movie product ``A^T A``. Forming that
+The right singular vectors of ``A`` are the eigenvectors of the movie-by-movie product ``G = A^T A``. Forming that
 takes one pass over the ratings; the iterations (Halko, Martinsson and Tropp, 2011) then never touch a user.
 ALS would not do: it fits observed cells only, which is another model.
 """
@@ -15,70 +15,96 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.ragged import as_matrix, budget_slices, flat_values, list_lengths, locate, matrix_rows, offsets_of
-from tallyfit.operators.joins import Lookup
+from tallyfit.functions.ragged import (
+    as_matrix,
+    budget_slices,
+    flat_values,
+    list_lengths,
+    locate,
+    matrix_rows,
+    offsets_of,
+)
+from tallyfit.operators.joins import salted_join
 from tallyfit.operators.recommend.products import MovieProducts
 from tallyfit.operators.split import DEFAULT_SEED
 from tallyfit.storage import checkpoint
 
 DEFAULT_COMPONENTS = 20
+EXTRA_DIRECTIONS = 24
 MAX_ITERATIONS = 60
 RESIDUAL_TOLERANCE = 1e-3
 RANK_TOLERANCE = 1e-11
 
 MAX_LOCAL_MOVIES = 5_000
 MAX_BROADCAST_FACTOR_BYTES = 256 << 20
-CELLS_PER_STEP = 100_000
+CELLS_PER_STEP = 5_000
 
 
 @dataclass(frozen=True)
-class Factorization:
-    """``movie_factors`` holds ``movie_id`` and ``factors``: one orthonormal column per singular value."""
+class MovieFactors:
+    """A dense matrix with one row per movie: ``movie_id``, and ``factors`` of length ``width``."""
 
-    movie_factors: DataFrame
-    singular_values: tuple[float, ...]
+    rows: DataFrame
     n_movies: int
-    sum_of_squares: float
-
-    @property
-    def n_components(self) -> int:
-        """As many as were asked for, or the rank of the matrix if that is lower."""
-        return len(self.singular_values)
+    width: int
 
     @property
     def n_bytes(self) -> int:
-        """The size of the movie factors."""
-        return 8 * self.n_movies * (self.n_components + 2)
+        """The size of the matrix with its ids."""
+        return 8 * self.n_movies * (self.width + 2)
 
     def project(self, vectors: DataFrame, owner: str) -> DataFrame:
-        """Add ``latent``, the product of each rating vector with the movie factors."""
-        if self.n_bytes <= MAX_BROADCAST_FACTOR_BYTES:
-            return vectors.withColumn("latent", _projection(self._shared, self.n_components)("movies", "ratings"))
-        cells = vectors.selectExpr(owner, "inline(arrays_zip(movies, ratings)) AS (movie_id, weight)")
-        factors = Lookup(self.movie_factors, self.n_movies, self.n_bytes)
-        latent = _weighted_sum(factors.attach(cells, "movie_id", "left"), owner, self.n_components, "latent")
-        return vectors.join(latent, owner)
+        """Add ``latent``, the product of each owner's sparse vector of ``movies`` and ``ratings`` with this matrix."""
+        if self.n_bytes > MAX_BROADCAST_FACTOR_BYTES:
+            cells = vectors.selectExpr(owner, "inline(arrays_zip(movies, ratings)) AS (movie_id, rating)")
+            sums = ", ".join(f"coalesce(sum(rating * factors[{axis}]), 0D)" for axis in range(self.width))
+            joined = salted_join(cells, self.rows, ["movie_id"], "left")
+            return vectors.join(joined.groupBy(owner).agg(F.expr(f"array({sums}) AS latent")), owner)
+
+        shared, width = self._shared, self.width
+
+        @F.arrow_udf("array<double>")
+        def latent_vectors(movies: pa.Array, ratings: pa.Array) -> pa.Array:
+            return matrix_rows(_sparse_times_dense(movies, ratings, shared.value, width))
+
+        return vectors.withColumn("latent", latent_vectors("movies", "ratings"))
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self.movie_factors.sparkSession.sparkContext.broadcast(self.movie_factors.toArrow().sort_by("movie_id"))
+        return self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow().sort_by("movie_id"))
 
 
-def factorize(products: MovieProducts, n_components: int = DEFAULT_COMPONENTS, seed: int = DEFAULT_SEED) -> Factorization:
-    """The leading singular values and movie factors, from the dot products between movies."""
+@dataclass(frozen=True)
+class Factorization:
+    """One orthonormal column of movie factors per singular value, and the sum of squares of the whole matrix."""
+
+    movie_factors: MovieFactors
+    singular_values: tuple[float, ...]
+    sum_of_squares: float
+
+
+def factorize(
+    products: MovieProducts, n_components: int = DEFAULT_COMPONENTS, seed: int = DEFAULT_SEED
+) -> Factorization:
+    """The leading components, from the dot products between movies; fewer if the matrix has a lower rank."""
     if n_components < 1:
         raise ValueError("A factorisation needs at least one component")
     if products.n_movies == 0:
-        return Factorization(products.rows.selectExpr("movie_id", "products AS factors"), (), 0, 0.0)
-    width = min(2 * n_components + 24, products.n_movies)
-    subspace = (_LocalSubspace if products.n_movies <= MAX_LOCAL_MOVIES else _DistributedSubspace)(products, width, seed)
+        return Factorization(MovieFactors(products.rows.selectExpr("movie_id", "products AS factors"), 0, 0), (), 0.0)
+
+    width = min(2 * n_components + EXTRA_DIRECTIONS, products.n_movies)
+    subspace_type = _LocalSubspace if products.n_movies <= MAX_LOCAL_MOVIES else _DistributedSubspace
+    subspace = subspace_type(products, width, seed)
     for iteration in range(1, MAX_ITERATIONS + 1):
         values, rotation, residuals = _ritz_pairs(subspace.multiply())
         if iteration == MAX_ITERATIONS or (iteration > 1 and residuals[:n_components].max() < RESIDUAL_TOLERANCE):
             break
-        subspace.advance(rotation / (values * np.hypot(1, residuals)))
+        image_lengths = values * np.hypot(1, residuals)
+        subspace.advance(rotation / image_lengths)
+
     singular_values = tuple(np.sqrt(values[:n_components]).tolist())
-    return Factorization(subspace.rotated(rotation[:, :n_components]), singular_values, products.n_movies, subspace.trace)
+    factors = MovieFactors(subspace.rotated(rotation[:, :n_components]), products.n_movies, len(singular_values))
+    return Factorization(factors, singular_values, subspace.trace)
 
 
 def _ritz_pairs(inner_products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,14 +112,14 @@ def _ritz_pairs(inner_products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
     ``inner_products`` is ``[Q GQ]^T [Q GQ]`` for a basis ``Q``. Directions that ``G`` maps to 0 are dropped.
     """
-    width = len(inner_products) // 2
-    overlap, projected, squared = inner_products[:width, :width], inner_products[:width, width:], inner_products[width:, width:]
+    (overlap, projected), (_, squared) = (np.hsplit(half, 2) for half in np.vsplit(inner_products, 2))
     lengths, axes = np.linalg.eigh(overlap)
     independent = lengths > RANK_TOLERANCE * lengths[-1]
     orthonormal = axes[:, independent] / np.sqrt(lengths[independent])
     values, vectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
     leading = np.flatnonzero(values > RANK_TOLERANCE * values[-1])[::-1]
     values, rotation = values[leading], orthonormal @ vectors[:, leading]
+    # An eigenvector's sign is arbitrary; fixing it keeps the factors the same from run to run.
     rotation *= np.sign(rotation[np.abs(rotation).argmax(axis=0), np.arange(len(values))])
     image_squares = np.einsum("ij,ij->j", rotation, squared @ rotation)
     return values, rotation, np.sqrt(np.maximum(image_squares / values**2 - 1, 0))
@@ -110,40 +136,46 @@ class _LocalSubspace:
         columns = np.searchsorted(self._ids, flat_values(rows["partners"]))
         self._matrix[np.repeat(position, list_lengths(rows["partners"])), columns] = flat_values(rows["products"])
         self._basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(self._ids), width))).Q
+        self._image = None
         self.trace = float(self._matrix.trace())
 
     def multiply(self) -> np.ndarray:
+        """Apply ``G`` to the basis, and return the inner products of both."""
         self._image = self._matrix @ self._basis
         both = np.hstack([self._basis, self._image])
         return both.T @ both
 
     def advance(self, rotation: np.ndarray) -> None:
+        """Make the rotated image the new basis."""
         self._basis = self._image @ rotation
 
     def rotated(self, rotation: np.ndarray) -> DataFrame:
+        """The rotated basis as ``movie_id`` and ``factors``."""
         factors = pa.table({"movie_id": self._ids, "factors": matrix_rows(self._basis @ rotation)})
-        return self._spark.createDataFrame(factors)
+        return self._spark.createDataFrame(factors).coalesce(1)
 
 
 class _DistributedSubspace:
-    """The same iteration as a join and an aggregation. Only matrices of the subspace's width are collected."""
+    """The same steps with the product left on the executors."""
 
     def __init__(self, products: MovieProducts, width: int, seed: int):
-        self._entries = products.entries().selectExpr("movie_a", "movie_b AS movie_id", "product AS weight")
-        draws = f"transform(sequence(1, {width}), axis -> xxhash64({seed}, movie_id, axis) / pow(2, 63))"
-        self._basis, self._width = products.rows.selectExpr("movie_id", f"{draws} AS factors"), width
+        self._rows = products.rows.selectExpr("movie_id AS row_id", "partners AS movies", "products AS ratings")
+        draws = f"transform(sequence(1, {width}), axis -> xxhash64({seed}, movie_id, axis) / pow(2, 63)) AS factors"
+        self._basis = MovieFactors(products.rows.selectExpr("movie_id", draws), products.n_movies, width)
+        self._both = None
         self.trace = products.rows.agg(F.sum("diagonal")).first()[0]
 
     def multiply(self) -> np.ndarray:
-        basis, size = Lookup.of(self._basis), 2 * self._width
-        image = _weighted_sum(basis.attach(self._entries, "movie_id"), "movie_a", self._width, "image")
-        self._both = checkpoint(basis.rows.join(image.withColumnRenamed("movie_a", "movie_id"), "movie_id"))
+        """Apply ``G`` to the basis, and return the inner products of both."""
+        image = self._basis.project(self._rows, "row_id").selectExpr("row_id AS movie_id", "latent AS image")
+        self._both = checkpoint(self._basis.rows.join(image, "movie_id"))
+        size = 2 * self._basis.width
 
         def inner_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((size, size))
             for batch in batches:
-                both = as_matrix(batch["both"], size)
-                total += both.T @ both
+                vectors = as_matrix(batch["both"], size)
+                total += vectors.T @ vectors
             yield pa.record_batch({"slot": np.arange(size * size), "value": total.ravel()})
 
         both = self._both.select(F.concat("factors", "image").alias("both"))
@@ -151,34 +183,27 @@ class _DistributedSubspace:
         return sums.toArrow().sort_by("slot")[1].to_numpy().reshape(size, size)
 
     def advance(self, rotation: np.ndarray) -> None:
-        self._basis, self._width = self._times("image", rotation), rotation.shape[1]
+        """Make the rotated image the new basis."""
+        self._basis = MovieFactors(self._times("image", rotation), self._basis.n_movies, rotation.shape[1])
 
     def rotated(self, rotation: np.ndarray) -> DataFrame:
-        return checkpoint(self._times("factors", rotation))
+        """The rotated basis as ``movie_id`` and ``factors``."""
+        return self._times("factors", rotation)
 
-    def _times(self, vector: str, rotation: np.ndarray) -> DataFrame:
+    def _times(self, name: str, rotation: np.ndarray) -> DataFrame:
         @F.arrow_udf("array<double>")
         def times(vectors: pa.Array) -> pa.Array:
             return matrix_rows(as_matrix(vectors, len(rotation)) @ rotation)
 
-        return self._both.select("movie_id", times(vector).alias("factors"))
-
-
-def _weighted_sum(rows: DataFrame, key: str, width: int, name: str) -> DataFrame:
-    sums = ", ".join(f"coalesce(sum(weight * factors[{axis}]), 0D)" for axis in range(width))
-    return rows.groupBy(key).agg(F.expr(f"array({sums})").alias(name))
-
+        return checkpoint(self._both.select("movie_id", times(name).alias("factors")))
 
-def _projection(shared: Broadcast, n_components: int):
-    @F.arrow_udf("array<double>")
-    def latent_vectors(movies: pa.Array, ratings: pa.Array) -> pa.Array:
-        factors, lengths = as_matrix(shared.value["factors"], n_components), list_lengths(movies)
-        positions, known = locate(shared.value["movie_id"].to_numpy(), flat_values(movies))
-        weights, starts = flat_values(ratings) * known, offsets_of(lengths)
-        latent = np.zeros((len(lengths), n_components))
-        for rows in budget_slices(lengths, CELLS_PER_STEP) if len(factors) else ():
-            cells = slice(starts[rows.start], starts[rows.stop])
-            latent[rows] = np.add.reduceat(factors[positions[cells]] * weights[cells, None], starts[rows] - cells.start)
-        return matrix_rows(latent)
 
-    return latent_vectors
+def _sparse_times_dense(movies: pa.Array, ratings: pa.Array, dense: pa.Table, width: int) -> np.ndarray:
+    factors, lengths = as_matrix(dense["factors"], width), list_lengths(movies)
+    positions, known = locate(dense["movie_id"].to_numpy(), flat_values(movies))
+    weights, starts = flat_values(ratings) * known, offsets_of(lengths)
+    product = np.zeros((len(lengths), width))
+    for rows in budget_slices(lengths, CELLS_PER_STEP) if len(factors) else ():
+        cells = slice(starts[rows.start], starts[rows.stop])
+        product[rows] = np.add.reduceat(factors[positions[cells]] * weights[cells, None], starts[rows] - cells.start)
+    return product

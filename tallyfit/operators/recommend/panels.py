@@ -12,7 +12,16 @@ import numpy as np
 import pyarrow as pa
 
 from tallyfit.functions.numbers import RANK_SCALE
-from tallyfit.functions.ragged import as_matrix, equal_runs, flat_values, list_lengths, locate, offsets_of, spans
+from tallyfit.functions.ragged import (
+    as_matrix,
+    equal_runs,
+    flat_values,
+    list_lengths,
+    locate,
+    numbered,
+    offsets_of,
+    spans,
+)
 
 VALUES_PER_STEP = 200_000
 DENSE_FROM_SHARE = 1 / 16
@@ -59,9 +68,7 @@ class LinkPanel:
         self.diagonal = np.append(panel["diagonal"].to_numpy(), 1.0)
         self._sparse_lengths = np.append(list_lengths(panel["partners"]), 0)
         self._starts, self._values = offsets_of(self._sparse_lengths), flat_values(panel["products"])
-        partners = pa.array(flat_values(panel["partners"])).dictionary_encode()
-        self.candidates, position = np.unique(partners.dictionary.to_numpy(), return_inverse=True)
-        self._columns = position[partners.indices.to_numpy()]
+        self.candidates, self._columns = numbered(flat_values(panel["partners"]))
         self._dense, self._dense_slot, self._n_entries_used = None, np.zeros_like(self._sparse_lengths), 0
 
     def rows_of(self, movies: np.ndarray) -> np.ndarray:
@@ -151,14 +158,16 @@ def item_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
 def latent_scorer(panel: pa.Table, n_components: int) -> Scorer:
     """The dot product of the viewer's and the candidate's latent vectors."""
     panel = panel.sort_by("movie_id")
-    candidates, factors = panel["movie_id"].to_numpy(), np.ascontiguousarray(as_matrix(panel["factors"], n_components).T)
+    candidates = panel["movie_id"].to_numpy()
+    factors = np.ascontiguousarray(as_matrix(panel["factors"], n_components).T)
     leading = _shortlisted(np.linalg.norm(factors, axis=0), n_components)
     longest, others = np.ascontiguousarray(factors[:, leading]), np.delete(factors, leading, axis=1)
     low, high, radius = others.min(axis=1), others.max(axis=1), np.linalg.norm(others, axis=0).max()
 
     def score_longest(viewers: Viewers) -> np.ndarray:
         in_box = np.maximum(viewers.latent * low, viewers.latent * high).sum(axis=1)
-        return np.column_stack([viewers.latent @ longest, np.minimum(in_box, np.linalg.norm(viewers.latent, axis=1) * radius)])
+        in_ball = np.linalg.norm(viewers.latent, axis=1) * radius
+        return np.column_stack([viewers.latent @ longest, np.minimum(in_box, in_ball)])
 
     return Scorer(candidates, lambda viewers: viewers.latent @ factors, Scorer(candidates[leading], score_longest))
 
@@ -174,7 +183,8 @@ def best_unseen(scorer: Scorer, batch: pa.RecordBatch, k: int) -> dict[str, np.n
         for viewers in _viewer_steps(batch, unsettled, len(shortlist.candidates)):
             scores = shortlist.score(viewers)
             lists[viewers.rows] = best = _best_places(scores[:, :-1], shortlist.candidates, viewers.movies, k)
-            unsettled[viewers.rows] = ~best["is_filled"][:, -1] | (best["score"][:, -1] <= scores[:, -1] + 2 / RANK_SCALE)
+            last, ceiling = best[:, -1], scores[:, -1]
+            unsettled[viewers.rows] = ~last["is_filled"] | (last["score"] <= ceiling + 2 / RANK_SCALE)
     for viewers in _viewer_steps(batch, unsettled, len(scorer.candidates)):
         lists[viewers.rows] = _best_places(scorer.score(viewers), scorer.candidates, viewers.movies, k)
     row, place = np.nonzero(lists["is_filled"])
@@ -217,7 +227,8 @@ def _best_places(scores: np.ndarray, candidates: np.ndarray, seen: np.ndarray, k
 
 def _viewer_steps(batch: pa.RecordBatch, chosen: np.ndarray, n_candidates: int) -> Iterator[Viewers]:
     """Group the chosen rows by vector length, in steps small enough to stay in the processor's cache."""
-    lengths, movies, ratings = list_lengths(batch["movies"]), flat_values(batch["movies"]), flat_values(batch["ratings"])
+    lengths = list_lengths(batch["movies"])
+    movies, ratings = flat_values(batch["movies"]), flat_values(batch["ratings"])
     latent = flat_values(batch["latent"]).reshape(len(batch), -1) if "latent" in batch.schema.names else None
     starts, by_length = offsets_of(lengths), np.flatnonzero(chosen)[np.argsort(lengths[chosen], kind="stable")]
     for first, n_rows in zip(*equal_runs(lengths[by_length])):

@@ -15,9 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.ragged import as_lists, budget_slices, equal_runs, flat_values, list_lengths, offsets_of, spans
+from tallyfit.functions.ragged import (
+    as_lists,
+    budget_slices,
+    equal_runs,
+    flat_values,
+    gathered,
+    list_lengths,
+    numbered,
+    offsets_of,
+    spans,
+)
 from tallyfit.operators.recommend.ratings import RatingMatrix
-from tallyfit.operators.tiles import hash_bucket, map_tiles
+from tallyfit.operators.tiles import hash_bucket, map_tiles, tasks_for_tiles
 from tallyfit.session import task_count
 from tallyfit.storage import checkpoint_measured
 
@@ -82,14 +92,23 @@ class MovieProducts:
 
 def product_rows(matrix: RatingMatrix, weighting: Weighting = plain_ratings) -> DataFrame:
     """The packed rows of the product, not yet computed."""
+    vectors, kernel = matrix.vectors, partial(_multiply_tile, weighting=weighting)
     n_shards = max(1, math.ceil(matrix.n_cells / CELLS_PER_SHARD))
-    n_tiles = task_count(matrix.vectors.sparkSession, matrix.n_products, PRODUCTS_PER_TILE)
+    n_tiles = task_count(vectors.sparkSession, matrix.n_products, PRODUCTS_PER_TILE)
     n_stripes = math.ceil(max(n_tiles / n_shards, matrix.longest_row**2 / PRODUCTS_PER_TILE))
+    if n_stripes == 1:
+        # There are shards enough for all cores, and any run of users will do as one, so nothing has to move.
+        def multiply_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in gathered(batches, CELLS_PER_SHARD, lambda batch: list_lengths(batch["movies"]).sum()):
+                yield from kernel(shard)
+
+        in_place = vectors.select("movies", "ratings").coalesce(tasks_for_tiles(vectors, n_shards))
+        return _add_shards(in_place.mapInArrow(multiply_in_place, PRODUCT_ROW_SCHEMA))
+
     first_tile = hash_bucket(n_shards, matrix.owner) * n_stripes
     tiles = F.transform("movies", lambda movie: first_tile + hash_bucket(n_stripes, movie))
-    placed = matrix.vectors.select("movies", "ratings", tiles.alias("tile_of_cell"))
+    placed = vectors.select("movies", "ratings", tiles.alias("tile_of_cell"))
     copies = placed.withColumn("tile", F.explode_outer(F.array_distinct("tile_of_cell")))
-    kernel = partial(_multiply_tile, weighting=weighting)
     rows = map_tiles(copies, n_shards * n_stripes, kernel, PRODUCT_ROW_SCHEMA)
     return rows if n_shards == 1 else _add_shards(rows)
 
@@ -124,10 +143,12 @@ def _multiply_tile(tile: pa.Table, weighting: Weighting) -> Iterator[pa.RecordBa
     """Multiply each cell of the tile's own movies with its user's whole row, a few movies at a time."""
     lengths = list_lengths(tile["movies"])
     row_starts, row_of_cell = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
-    movie_ids, movie_of_cell = np.unique(flat_values(tile["movies"]), return_inverse=True)
+    movie_ids, movie_of_cell = numbered(flat_values(tile["movies"]))
     left, right = weighting(flat_values(tile["ratings"]), row_of_cell)
 
-    own_cells = np.flatnonzero(flat_values(tile["tile_of_cell"]) == tile["tile"][0].as_py())
+    own_cells = np.arange(len(row_of_cell))
+    if "tile" in tile.column_names:
+        own_cells = np.flatnonzero(flat_values(tile["tile_of_cell"]) == tile["tile"][0].as_py())
     own_cells = own_cells[np.argsort(movie_of_cell[own_cells], kind="stable")]
     starts, n_raters = equal_runs(movie_of_cell[own_cells])
     for step in budget_slices(np.add.reduceat(lengths[row_of_cell[own_cells]], starts), PRODUCTS_PER_STEP):
@@ -158,5 +179,5 @@ def _sum_by_slot(slots: np.ndarray, values: np.ndarray, n_slots: int) -> tuple[n
         used, group, counts = np.unique(slots, return_inverse=True, return_counts=True)
         return used, np.bincount(group, values), counts
     counts = np.bincount(slots)
-    used = np.flatnonzero(counts)
+    used = np.flatnonzero(counts > 0)
     return used, np.bincount(slots, values)[used], counts[used]

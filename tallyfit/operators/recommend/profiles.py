@@ -65,7 +65,9 @@ def profile_cells(picks: DataFrame) -> DataFrame:
 
 def refused_profiles(picks: DataFrame) -> DataFrame:
     """The requests that are left without a pick, with a ``reason``."""
-    requests = picks.groupBy("request_id").agg(F.expr("any(status = 'ok') AS usable"), F.max("pick_no").alias("n_picks"))
+    requests = picks.groupBy("request_id").agg(
+        F.expr("any(status = 'ok') AS usable"), F.max("pick_no").alias("n_picks")
+    )
     reason = "if(n_picks = 0, 'empty_profile', 'no_usable_pick') AS reason"
     return requests.where("NOT usable").selectExpr("request_id", "n_picks", reason)
 

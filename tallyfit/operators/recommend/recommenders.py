@@ -1,24 +1,25 @@
 """User-based, item-based and SVD recommenders, which score any number of viewers against a movie-sized model.
 
 A model within ``MAX_BROADCAST_MODEL_BYTES`` is broadcast, and scoring is a map over the viewers. A larger one is
-cut into panels of candidates; each shard of viewers meets each panel, and the panels' short lists are merged.
+cut into panels of candidates; the viewers stream past each panel, and the panels' short lists are merged.
 """
 
+import itertools
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.operators.ranking import top_k_per_group
-from tallyfit.operators.recommend.factorization import DEFAULT_COMPONENTS, Factorization, factorize
+from tallyfit.operators.recommend.factorization import DEFAULT_COMPONENTS, MovieFactors, factorize
 from tallyfit.operators.recommend.panels import (
     MAX_PANEL_CANDIDATES,
     Scorer,
@@ -31,162 +32,169 @@ from tallyfit.operators.recommend.panels import (
 from tallyfit.operators.recommend.products import MovieProducts, unit_against_centered
 from tallyfit.operators.recommend.ratings import RatingMatrix
 from tallyfit.operators.tiles import every_bucket, hash_bucket
-from tallyfit.session import task_count
+from tallyfit.session import across_cores, task_count
+from tallyfit.storage import checkpoint
 
 METHODS = ("user_based", "item_based", "svd")
 LIST_LENGTH = 10
 
 MAX_BROADCAST_MODEL_BYTES = 320 << 20
 PANEL_BYTES = 128 << 20
-CELLS_PER_SCORING_TASK = 4_000_000
+# Viewers of several times a panel's size pass each copy of it, so the copies stay a small part of the shuffle.
+CELLS_PER_PANEL_COPY = 50_000_000
 
+BuildScorer = Callable[[pa.Table], Scorer]
 Selection = Callable[[Scorer, pa.RecordBatch], dict[str, np.ndarray]]
 
 
-def fit_recommender(method: str, matrix: RatingMatrix, newcomers: RatingMatrix | None = None) -> "Recommender":
-    """Fit one of ``METHODS``, to serve either the matrix's own users or the ``newcomers``.
-
-    The neighbourhood methods score each newcomer as if they alone had joined the log, which needs no refit.
-    For the factorisation they all join it together.
-    """
-    joins_log = newcomers is not None
-    if method == "user_based":
-        products = MovieProducts.of(matrix, unit_against_centered)
-        return NeighbourhoodRecommender(products, partial(user_based_scorer, joins_log=joins_log))
-    if method == "item_based":
-        return item_based_recommender(MovieProducts.of(matrix), joins_log)
-    if method == "svd":
-        products = MovieProducts.of(matrix.stacked_on(newcomers) if joins_log else matrix)
-        return LatentRecommender(factorize(products, DEFAULT_COMPONENTS))
-    raise ValueError(f"The method must be one of {', '.join(METHODS)}, not {method!r}")
-
-
-def item_based_recommender(links: MovieProducts, joins_log: bool = False) -> "Recommender":
-    """An item-based recommender from dot products between movies, or from stored cosines."""
-    return NeighbourhoodRecommender(links, partial(item_based_scorer, joins_log=joins_log))
-
-
 class Recommender(ABC):
     """Brings viewers and a model together. Subclasses say how their model is cut into panels."""
 
-    def __init__(self, model: DataFrame, n_movies: int, n_bytes: int, build_scorer: Callable[[pa.Table], Scorer]):
-        self._model, self._n_movies, self._n_bytes, self._build_scorer = model, n_movies, n_bytes, build_scorer
+    def __init__(self, model: DataFrame, n_movies: int, n_bytes: int, build_scorer: BuildScorer):
+        self._model = model
+        self._build_scorer = build_scorer
+        self._fits_broadcast = n_bytes <= MAX_BROADCAST_MODEL_BYTES and n_movies <= MAX_PANEL_CANDIDATES
+        self._n_panels = math.ceil(max(n_bytes / PANEL_BYTES, 2 * n_movies / MAX_PANEL_CANDIDATES))
 
     def recommend(self, viewers: RatingMatrix, k: int = LIST_LENGTH) -> DataFrame:
         """Each viewer's ``k`` best unrated movies, as their id, ``rec_rank``, ``movie_id`` and ``score``."""
-        return self._best(self._prepare(_spread(viewers), viewers.owner), [viewers.owner], viewers.n_cells, k)
+        vectors = self._prepare(across_cores(viewers.vectors), viewers.owner)
+        return self._best(vectors, [viewers.owner], viewers.n_cells, k)
 
     def predict(self, viewers: RatingMatrix, pairs: DataFrame) -> DataFrame:
         """The ``score`` of each distinct pair of a known viewer and a known movie that they have not rated."""
         wanted = pairs.groupBy(viewers.owner).agg(F.collect_set("movie_id").alias("wanted"))
-        asking = _spread(viewers).join(wanted, viewers.owner).withColumn("wanted", F.array_except("wanted", "movies"))
-        prepared = self._prepare(asking, viewers.owner)
-        return self._score(prepared, [viewers.owner], viewers.n_cells, wanted_scores, "movie_id bigint, score double")
+        asking = viewers.vectors.join(wanted, viewers.owner).withColumn("wanted", F.array_except("wanted", "movies"))
+        vectors = self._prepare(across_cores(checkpoint(asking)), viewers.owner)
+        return self._score(vectors, [viewers.owner], viewers.n_cells, wanted_scores, "movie_id bigint, score double")
 
     def _prepare(self, vectors: DataFrame, owner: str) -> DataFrame:
+        """The vectors with whatever else the scorer needs to know of each viewer."""
         return vectors
 
     @abstractmethod
-    def _panels(self, n_panels: int) -> DataFrame:
+    def _panels(self) -> DataFrame:
         """The model's rows with a ``panel`` column; every candidate lies in exactly one panel."""
 
-    @property
-    def _fits_broadcast(self) -> bool:
-        return self._n_bytes <= MAX_BROADCAST_MODEL_BYTES and self._n_movies <= MAX_PANEL_CANDIDATES
-
     @cached_property
     def _shared(self) -> Broadcast:
         return self._model.sparkSession.sparkContext.broadcast(self._model.toArrow().combine_chunks())
 
     def _best(self, vectors: DataFrame, keys: Sequence[str], n_cells: int, k: int) -> DataFrame:
+        if k < 1:
+            raise ValueError("A list needs at least one place")
         columns = "rec_rank int, movie_id bigint, score double"
         lists = self._score(vectors, keys, n_cells, partial(best_unseen, k=k), columns)
         return lists if self._fits_broadcast else top_k_per_group(lists, keys, "score", "movie_id", k, "rec_rank")
 
-    def _score(self, vectors: DataFrame, keys: Sequence[str], n_cells: int, select: Selection, columns: str) -> DataFrame:
+    def _score(
+        self, vectors: DataFrame, keys: Sequence[str], n_cells: int, select: Selection, columns: str
+    ) -> DataFrame:
         schema = StructType([*vectors.select(*keys).schema, *StructType.fromDDL(columns)])
-        run = partial(_score_batches, build_scorer=self._build_scorer, select=select, schema=to_arrow_schema(schema))
+        task = _ScoringTask(self._build_scorer, select, list(keys))
         if self._fits_broadcast:
             shared = self._shared
-            return vectors.mapInArrow(lambda batches: run(batches, shared.value), schema)
-
-        n_panels = math.ceil(max(self._n_bytes / PANEL_BYTES, 2 * self._n_movies / MAX_PANEL_CANDIDATES))
-        n_shards = max(1, math.ceil(n_cells / CELLS_PER_SCORING_TASK))
-
-        def by_tile(rows: DataFrame):
-            tiled = rows.withColumn("tile", F.col("shard") * n_panels + F.col("panel")).drop("shard", "panel")
-            return tiled.repartitionById(n_shards * n_panels, "tile").groupBy("tile")
-
-        def on_tile(shard: pa.Table, panel: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(list(run(shard.to_batches(), panel)), to_arrow_schema(schema))
+            return vectors.mapInArrow(lambda batches: task.score(batches, shared.value), schema)
 
+        n_panels = self._n_panels
+        n_shards = math.ceil(task_count(vectors.sparkSession, n_cells * n_panels, CELLS_PER_PANEL_COPY) / n_panels)
         shards = vectors.withColumn("shard", hash_bucket(n_shards, *keys)).withColumn("panel", every_bucket(n_panels))
-        panels = self._panels(n_panels).withColumn("shard", every_bucket(n_shards))
-        return by_tile(shards).cogroup(by_tile(panels)).applyInArrow(on_tile, schema)
+        panels = self._panels().withColumn("shard", every_bucket(n_shards))
+        return (
+            shards.unionByName(panels, allowMissingColumns=True)
+            .repartitionById(n_shards * n_panels, F.col("shard") * n_panels + F.col("panel"))
+            .sortWithinPartitions(F.isnull("movie_id"))
+            .mapInArrow(task.score_after_panel, schema)
+        )
 
 
 class NeighbourhoodRecommender(Recommender):
     """Scores from a sparse movie-by-movie matrix."""
 
-    def __init__(self, products: MovieProducts, build_scorer: Callable[[pa.Table], Scorer]):
+    def __init__(self, products: MovieProducts, build_scorer: BuildScorer):
         model = products.rows.select("movie_id", "left_total", "diagonal", "partners", "products")
         super().__init__(model, products.n_movies, products.n_bytes, build_scorer)
 
-    def _panels(self, n_panels: int) -> DataFrame:
+    def _panels(self) -> DataFrame:
         pieces = (
             self._model.selectExpr("movie_id", "inline(arrays_zip(partners, products))")
-            .groupBy("movie_id", hash_bucket(n_panels, "partners").alias("panel"))
+            .groupBy("movie_id", hash_bucket(self._n_panels, "partners").alias("panel"))
             .agg(F.collect_list(F.struct("partners", "products")).alias("entries"))
             .select("movie_id", "panel", "entries.partners", "entries.products")
         )
-        totals = self._model.select("movie_id", "left_total", "diagonal", every_bucket(n_panels).alias("panel"))
+        totals = self._model.select("movie_id", "left_total", "diagonal", every_bucket(self._n_panels).alias("panel"))
         return totals.join(pieces, ["movie_id", "panel"], "left")
 
 
 class LatentRecommender(Recommender):
     """Scores from the low-rank reconstruction of the rating matrix."""
 
-    def __init__(self, factorization: Factorization):
-        build_scorer = partial(latent_scorer, n_components=factorization.n_components)
-        super().__init__(factorization.movie_factors, factorization.n_movies, factorization.n_bytes, build_scorer)
-        self._factorization = factorization
+    def __init__(self, factors: MovieFactors):
+        build_scorer = partial(latent_scorer, n_components=factors.width)
+        super().__init__(factors.rows, factors.n_movies, factors.n_bytes, build_scorer)
+        self._factors = factors
 
     def recommend_by_rank(self, viewers: RatingMatrix, ranks: Sequence[int], k: int = LIST_LENGTH) -> DataFrame:
-        """Lists for each ``n_components`` in ``ranks``. A lower rank is a prefix of the factors, so nothing is refit."""
-        prepared = self._prepare(_spread(viewers), viewers.owner)
-        by_rank = prepared.withColumn("n_components", F.explode(F.lit(list(ranks))))
+        """Lists for each ``n_components`` in ``ranks``. A lower rank uses the leading factors; nothing is refit."""
+        vectors = self._prepare(across_cores(viewers.vectors), viewers.owner)
+        by_rank = vectors.withColumn("n_components", F.explode(F.lit(list(ranks))))
         cut = by_rank.withColumn("latent", F.expr("transform(latent, (x, axis) -> if(axis < n_components, x, 0D))"))
         return self._best(cut, [viewers.owner, "n_components"], viewers.n_cells * len(ranks), k)
 
     def _prepare(self, vectors: DataFrame, owner: str) -> DataFrame:
-        return self._factorization.project(vectors, owner)
-
-    def _panels(self, n_panels: int) -> DataFrame:
-        return self._model.withColumn("panel", hash_bucket(n_panels, "movie_id"))
-
-
-def _spread(viewers: RatingMatrix) -> DataFrame:
-    """The vectors in enough partitions for scoring, which costs far more than their size suggests."""
-    n_tasks = task_count(viewers.vectors.sparkSession, viewers.n_cells, CELLS_PER_SCORING_TASK)
-    if viewers.vectors.rdd.getNumPartitions() >= n_tasks:
-        return viewers.vectors
-    return viewers.vectors.repartition(n_tasks, viewers.owner)
-
-
-def _score_batches(
-    batches: Iterable[pa.RecordBatch],
-    panel: pa.Table,
-    build_scorer: Callable[[pa.Table], Scorer],
-    select: Selection,
-    schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    scorer = None
-    for batch in filter(len, batches) if len(panel) else ():
-        scorer = scorer or build_scorer(panel)
-        if len(scorer.candidates):
-            found = select(scorer, batch)
-            columns = [
-                pa.array(found[name], from_pandas=True) if name in found else batch[name].take(found["row"])
-                for name in schema.names
-            ]
-            yield pa.record_batch(columns, schema=schema)
+        return self._factors.project(vectors, owner)
+
+    def _panels(self) -> DataFrame:
+        return self._model.withColumn("panel", hash_bucket(self._n_panels, "movie_id"))
+
+
+def fit_recommender(method: str, matrix: RatingMatrix, newcomers: RatingMatrix | None = None) -> Recommender:
+    """Fit one of ``METHODS``, to serve either the matrix's own users or the ``newcomers``.
+
+    The neighbourhood methods score each newcomer as if they alone had joined the log, which needs no refit.
+    For the factorisation they all join it together.
+    """
+    joins_log = newcomers is not None
+    if method == "user_based":
+        products = MovieProducts.of(matrix, unit_against_centered)
+        return NeighbourhoodRecommender(products, partial(user_based_scorer, joins_log=joins_log))
+    if method == "item_based":
+        return item_based_recommender(MovieProducts.of(matrix), joins_log)
+    if method == "svd":
+        products = MovieProducts.of(matrix.stacked_on(newcomers) if joins_log else matrix)
+        return LatentRecommender(factorize(products, DEFAULT_COMPONENTS).movie_factors)
+    raise ValueError(f"The method must be one of {', '.join(METHODS)}, not {method!r}")
+
+
+def item_based_recommender(links: MovieProducts, joins_log: bool = False) -> Recommender:
+    """An item-based recommender from dot products between movies, or from stored cosines."""
+    return NeighbourhoodRecommender(links, partial(item_based_scorer, joins_log=joins_log))
+
+
+class _ScoringTask(NamedTuple):
+    """What a task needs, besides a panel, to turn batches of viewers into result rows."""
+
+    build_scorer: BuildScorer
+    select: Selection
+    keys: list[str]
+
+    def score(self, batches: Iterable[pa.RecordBatch], panel: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Score batches of viewers against a panel."""
+        scorer = None
+        for batch in filter(len, batches) if len(panel) else ():
+            scorer = scorer or self.build_scorer(panel)
+            if len(scorer.candidates):
+                found = self.select(scorer, batch)
+                result = batch.select(self.keys).take(found.pop("row"))
+                for name, values in found.items():
+                    result = result.append_column(name, pa.array(values, from_pandas=True))
+                yield result
+
+    def score_after_panel(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take the leading rows, which have a ``movie_id``, as the panel, and score the rest as they come."""
+        panel = []
+        for batch in batches:
+            n_panel_rows = len(batch) - batch["movie_id"].null_count
+            panel.append(batch[:n_panel_rows])
+            if n_panel_rows < len(batch):
+                yield from self.score(itertools.chain([batch[n_panel_rows:]], batches), pa.Table.from_batches(panel))

@@ -27,9 +27,10 @@ def cosine(product: str, square_a: str, square_b: str) -> Column:
 
 def similarity_links(pairs: DataFrame) -> MovieProducts:
     """Stored cosines, given once for ``movie_a <= movie_b``, in the packed form that item-based scoring takes."""
-    both_ways = "inline(array_distinct(array(struct(movie_a, movie_b), struct(movie_b AS movie_a, movie_a AS movie_b))))"
+    mirrored = pairs.where("movie_a < movie_b").select("movie_b", "movie_a", "similarity")
     rows = (
-        pairs.selectExpr(both_ways, "similarity")
+        pairs.select("movie_a", "movie_b", "similarity")
+        .union(mirrored)
         .groupBy(F.col("movie_a").alias("movie_id"))
         .agg(F.collect_list(F.struct("movie_b", "similarity")).alias("links"))
     )

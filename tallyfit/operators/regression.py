@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.features import polynomial_terms, term_name
-from tallyfit.functions.numbers import double_literal, quoted
+from tallyfit.functions.numbers import array_literal, double_literal, quoted
 from tallyfit.operators.metrics import regression_errors
 from tallyfit.operators.scaling import Scaler
 from tallyfit.sources.tables import small_table
@@ -145,7 +145,7 @@ def held_out_errors(
     features = list(dict.fromkeys(name for model in models for name in model.scaler.features))
     terms, errors = polynomial_terms(len(features), 2), {}
     cases = [
-        f"struct({no}, {folds[no] if folds else 0}, array({', '.join(map(double_literal, model.as_numbers(features)))}))"
+        f"struct({no}, {folds[no] if folds else 0}, {array_literal(model.as_numbers(features))})"
         for no, model in enumerate(models)
         if model.scaler.n_rows
     ]
@@ -153,8 +153,9 @@ def held_out_errors(
         paired = rows.selectExpr("*", f"inline(array({', '.join(cases)})) AS (_no, _fold, _model)")
         scaled = (f"({quoted(x)} - _model[{2 * at}]) / _model[{2 * at + 1}] AS _z{at}" for at, x in enumerate(features))
         predicted = " + ".join(_product_sql(f"_model[{at}]", term) for at, term in enumerate(terms, 2 * len(features)))
-        scored = paired.where("fold = _fold" if folds else "true").selectExpr("*", *scaled)
-        summary = scored.withColumn("_predicted", F.expr(predicted)).groupBy("_no").agg(*regression_errors(target, "_predicted"))
+        matching = paired.where("fold = _fold" if folds else "true")
+        scored = matching.selectExpr("*", *scaled).withColumn("_predicted", F.expr(predicted))
+        summary = scored.groupBy("_no").agg(*regression_errors(target, "_predicted"))
         errors = {no: tuple(values) for no, *values in summary.collect()}
     return [errors.get(no, (None, None, None)) for no in range(len(models))]
 

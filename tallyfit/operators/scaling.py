@@ -43,7 +43,9 @@ class Scaler:
         # The average of a constant can be off by a rounding error, which would not scale to exactly 0.
         means = ", ".join(f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in names)
         deviations = ", ".join(f"if(min({x}) < max({x}), stddev_pop({x}), 0D)" for x in names)
-        moments = frame.groupBy(fold.alias("fold")).agg(*map(F.expr, (f"array({means})", f"array({deviations})", "count(*)")))
+        moments = frame.groupBy(fold.alias("fold")).agg(
+            F.expr(f"array({means})"), F.expr(f"array({deviations})"), F.count("*")
+        )
         scalers = [cls.empty(features)] * n_folds
         for no, fold_means, fold_deviations, n_rows in moments.collect():
             scalers[no] = cls(tuple(features), tuple(fold_means), tuple(fold_deviations), n_rows)

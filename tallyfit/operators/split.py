@@ -84,7 +84,8 @@ def holdout_rule(
             return digest < prefix + AFTER_ANY_DIGIT, n_rows - n_through, n_through
         if not prefix and (low, high) == ("", AFTER_ANY_DIGIT):
             raise RuntimeError(f"The input changed while it was being split, or {id_column} has nulls")
-        low, high, n_inside, known_digits = prefix, prefix + AFTER_ANY_DIGIT, n_inside if prefix else n_rows, len(prefix)
+        low, high, known_digits = prefix, prefix + AFTER_ANY_DIGIT, len(prefix)
+        n_inside = n_inside if prefix else n_rows
 
 
 def _digest_at(share: float) -> str:

@@ -6,19 +6,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_TASKS_PER_CORE = 16
 
-def hash_bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
+
+def hash_bucket(n_buckets: int, *columns: Column | str) -> Column:
     """A repeatable, evenly spread number in ``0 .. n_buckets - 1``."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
-def every_bucket(n_buckets: Column | int) -> Column:
+def every_bucket(n_buckets: int) -> Column:
     """Copies the row once for each number in ``0 .. n_buckets - 1``."""
-    return F.explode(F.sequence(F.lit(0), F.lit(n_buckets).cast("int") - 1))
+    return F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
+
+
+def tasks_for_tiles(rows: DataFrame, n_tiles: int) -> int:
+    """A task per tile, or several tiles per task if there are very many, whose results then merge before a shuffle."""
+    return min(n_tiles, MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def map_tiles(
-    rows: DataFrame, n_tasks: int, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame, n_tiles: int, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Call ``kernel`` once for each value of the integer column ``tile``.
 
@@ -29,4 +36,4 @@ def map_tiles(
     def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(pa.Table.from_batches(list(batches)))
 
-    return rows.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(on_tile, schema)
+    return rows.repartitionById(tasks_for_tiles(rows, n_tiles), "tile").groupBy("tile").applyInArrow(on_tile, schema)

@@ -13,7 +13,9 @@ split AS (
 BASELINE_PREDICTIONS = f"""{SPLIT_PLOTS},
 banded AS (SELECT *, if(isfinite(elevation), floor(elevation / 100), 'inf') AS band FROM split),
 counts AS (SELECT band, class_id, count(*) AS n FROM banded WHERE NOT is_test GROUP BY ALL),
-bands AS (SELECT band, first(class_id ORDER BY n DESC, class_id) AS commonest, sum(n) AS n_band FROM counts GROUP BY ALL),
+bands AS (
+    SELECT band, first(class_id ORDER BY n DESC, class_id) AS commonest, sum(n) AS n_band FROM counts GROUP BY ALL
+),
 predictions AS (
     SELECT class_id AS actual_class, coalesce(commonest, 0) AS predicted_class,
            (coalesce(n, 0) + 1) / (coalesce(n_band, 0) + 7) AS probability

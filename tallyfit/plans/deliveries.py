@@ -1,6 +1,6 @@
 """Loading delivered text files, and merging them into stored tables. Bad lines are set aside, never lost."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tallyfit.sources.deliveries import (
     SHOPPER_FIELDS,
     STUDENT_FIELDS,
     CsvFeed,
+    Field,
     infer_column_types,
     is_feed_file,
     locate_files,
@@ -26,6 +27,8 @@ from tallyfit.sources.ledger import STARTING_VERSION, unapplied_batches
 from tallyfit.sources.tables import read_table
 from tallyfit.storage import OutputFolder, Table, checkpoint
 
+# Types lines and gives each a status.
+Parse = Callable[[DataFrame], DataFrame]
 # Writes the good rows of a numbered batch to a table.
 Apply = Callable[[Table, DataFrame, int], object]
 
@@ -58,8 +61,8 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the rating lines not loaded before to ``ratings`` or ``quarantine``; return every line's outcome."""
     output = OutputFolder(spark, output_dir)
-    ratings = output.table("ratings")
-    quarantine = _apply_deliveries(read_lines(spark, data_dir), "ratings", parse_rating_lines, output, ratings, Table.append)
+    lines, ratings = read_lines(spark, data_dir), output.table("ratings")
+    quarantine = _apply_deliveries(lines, "ratings", parse_rating_lines, output, ratings, Table.append)
     return _outcomes(ratings.read(), quarantine.read())
 
 
@@ -70,16 +73,12 @@ def load_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def load_shopper_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load customer files by header name into ``shoppers``, ``quarantine`` and ``unusable_folders``."""
-    lines = read_lines(spark, data_dir)
-    feed = CsvFeed(lines, "shoppers", SHOPPER_FIELDS)
-    return _load(feed.parse(lines), "shoppers", OutputFolder(spark, output_dir), unusable_folders=feed.unusable_folders())
+    return _load_csv_feed(read_lines(spark, data_dir), "shoppers", SHOPPER_FIELDS, OutputFolder(spark, output_dir))
 
 
 def load_student_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each student folder's first CSV file into ``students``, ``quarantine`` and ``unusable_folders``."""
-    lines = read_lines(spark, data_dir)
-    feed = CsvFeed(lines, "students", STUDENT_FIELDS)
-    return _load(feed.parse(lines), "students", OutputFolder(spark, output_dir), unusable_folders=feed.unusable_folders())
+    return _load_csv_feed(read_lines(spark, data_dir), "students", STUDENT_FIELDS, OutputFolder(spark, output_dir))
 
 
 def merge_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,9 +95,10 @@ def merge_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """Upsert delivered titles into the stored ``catalogue``; the last line for an id wins, even with a null title."""
     output = OutputFolder(spark, output_dir)
     catalogue = output.table("catalogue", key=["movie_id"])
-    before = catalogue.replace(read_catalogue(spark, data_dir).selectExpr("*", "bigint(NULL) AS line_id"), STARTING_VERSION)
+    starting = read_catalogue(spark, data_dir).selectExpr("*", "bigint(NULL) AS line_id")
+    before = catalogue.replace(starting, STARTING_VERSION).selectExpr("movie_id", "title AS old_title", "true AS known")
     _apply_deliveries(read_lines(spark, data_dir), "movies", parse_movie_lines, output, catalogue, _upsert_last_lines)
-    compared = catalogue.read().join(before.selectExpr("movie_id", "title AS old_title", "true AS known"), "movie_id", "left")
+    compared = catalogue.read().join(before, "movie_id", "left")
     kind = "CASE WHEN known IS NULL THEN 'inserted' WHEN title <=> old_title THEN 'kept' ELSE 'updated' END"
     return compared.selectExpr("movie_id", "title", f"{kind} AS change_kind")
 
@@ -129,16 +129,21 @@ def _load(parsed: DataFrame, name: str, output: OutputFolder, **reports: DataFra
     return _outcomes(stored[name], stored["quarantine"])
 
 
+def _load_csv_feed(lines: DataFrame, feed: str, fields: Sequence[Field], output: OutputFolder) -> DataFrame:
+    files = CsvFeed(lines, feed, fields)
+    return _load(files.parse(lines), feed, output, unusable_folders=files.unusable_folders())
+
+
 def _outcomes(good: DataFrame, bad: DataFrame) -> DataFrame:
     return good.withColumn("status", F.lit("ok")).unionByName(bad.select(*good.columns, "status"))
 
 
 def _apply_deliveries(
-    lines: DataFrame, feed: str, parse: Callable[[DataFrame], DataFrame], output: OutputFolder, table: Table, apply: Apply
+    lines: DataFrame, feed: str, parse: Parse, output: OutputFolder, table: Table, apply: Apply
 ) -> Table:
     """Give each line of a feed that is new to ``output`` to ``table`` or to the quarantine, which is returned."""
-    quarantine = output.table("quarantine")
-    for version, batch in unapplied_batches(lines.where(is_feed_file(feed)), output.table("ledger"), [table, quarantine]):
+    ledger, quarantine = output.table("ledger"), output.table("quarantine")
+    for version, batch in unapplied_batches(lines.where(is_feed_file(feed)), ledger, [table, quarantine]):
         parsed = checkpoint(parse(batch))
         together(
             output.spark,

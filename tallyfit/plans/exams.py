@@ -94,7 +94,8 @@ def answer_forms(models: Models, forms: DataFrame) -> DataFrame:
     require_columns(forms, ["request_id", "model_choice", *features])
     model_name = F.expr("if(model_choice <=> 'linear', 'linear', 'poly') AS model_name")
     typed = forms.select("request_id", model_name, *(parse_number(name).alias(name) for name in features))
-    score = F.when(F.col("model_name") == "linear", models["linear"].prediction()).otherwise(models["poly"].prediction())
+    is_linear = F.col("model_name") == "linear"
+    score = F.when(is_linear, models["linear"].prediction()).otherwise(models["poly"].prediction())
     error = F.when(any_of(column(name).isNull() for name in features), "bad_number")
     return typed.select("request_id", "model_name", score.alias("predicted_score"), error.alias("error_code"))
 
@@ -228,7 +229,7 @@ def _fit(students: DataFrame, extras: Sequence[str] = ()) -> tuple[Split, Models
 
 
 def _predictions(rows: DataFrame, id_column: str, models: Models) -> DataFrame:
-    cases = itertools.chain.from_iterable((F.lit(name), F.col(SCORE), model.prediction()) for name, model in models.items())
+    cases = [part for name, model in models.items() for part in (F.lit(name), F.col(SCORE), model.prediction())]
     return rows.select(id_column, F.stack(F.lit(len(models)), *cases).alias("model_name", "actual", "predicted"))
 
 
@@ -239,5 +240,6 @@ def _train_and_report(
     errors = held_out_errors(split.test, list(models.values()), SCORE)
     rows = ((name, split.n_train, split.n_test, *error) for name, error in zip(models, errors))
     metrics = small_table(spark, rows, f"model_name string, n_train bigint, n_test bigint, {ERROR_COLUMNS}")
-    tables = {MODEL_TABLE: models_to_table(spark, models), "test_predictions": _predictions(split.test, id_column, models)}
+    predictions = _predictions(split.test, id_column, models)
+    tables = {MODEL_TABLE: models_to_table(spark, models), "test_predictions": predictions}
     return output.publish(**tables, **reports, metrics=metrics)["metrics"]

@@ -26,7 +26,9 @@ scalers AS (
     SELECT fold, count(*) AS n_train, avg(hours_studied) AS mean_value, stddev_pop(hours_studied) AS scale_value
     FROM split WHERE NOT is_test GROUP BY ALL
 ),
-scaled AS (SELECT *, (hours_studied - mean_value) / scale_value AS z, exam_score AS y FROM split JOIN scalers USING (fold)),
+scaled AS (
+    SELECT *, (hours_studied - mean_value) / scale_value AS z, exam_score AS y FROM split JOIN scalers USING (fold)
+),
 sums AS (
     SELECT fold, avg(y) AS y0, avg(y * z) AS y1, avg(y * z * z) AS y2, avg(z ** 3) AS z3, avg(z ** 4) AS z4
     FROM scaled WHERE NOT is_test GROUP BY ALL
@@ -35,7 +37,9 @@ curvatures AS (
     SELECT *, unnest(['linear', 'poly']) AS model_name, unnest([0, (y2 - y0 - z3 * y1) / (z4 - 1 - z3 * z3)]) AS w2
     FROM sums
 ),
-models AS (SELECT model_name, y0 - w2 AS w0, y1 - z3 * w2 AS w1, w2, scalers.* FROM curvatures JOIN scalers USING (fold)),
+models AS (
+    SELECT model_name, y0 - w2 AS w0, y1 - z3 * w2 AS w1, w2, scalers.* FROM curvatures JOIN scalers USING (fold)
+),
 predictions AS (
     SELECT fold, model_name, models.n_train, student_id, y AS actual, w0 + w1 * z + w2 * z * z AS predicted
     FROM scaled JOIN models USING (fold) WHERE is_test

@@ -65,7 +65,8 @@ def top_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies that most users liked: what to show a viewer of whom nothing is known."""
     fans = liked_movies(read_log(spark, data_dir)).groupBy("movie_id").agg(F.count("*").alias("n_fans"))
     best = top_k(fans, "n_fans", "movie_id", LIST_LENGTH, rank="movie_rank")
-    return best.join(read_catalogue(spark, data_dir), "movie_id", "left").select("movie_rank", "movie_id", "title", "n_fans")
+    titled = best.join(read_catalogue(spark, data_dir), "movie_id", "left")
+    return titled.select("movie_rank", "movie_id", "title", "n_fans")
 
 
 def movie_similarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,9 +109,9 @@ def nearest_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def svd_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store twenty latent values for each user and each movie; their dot product is the reconstructed rating."""
     matrix = RatingMatrix.from_log(read_log(spark, data_dir))
-    factorization = factorize(MovieProducts.of(matrix))
-    users = factorization.project(matrix.vectors, "user_id").selectExpr("user_id", "latent AS factors")
-    stored = OutputFolder(spark, output_dir).publish(user_factors=users, movie_factors=factorization.movie_factors)
+    factors = factorize(MovieProducts.of(matrix)).movie_factors
+    users = factors.project(matrix.vectors, "user_id").selectExpr("user_id", "latent AS factors")
+    stored = OutputFolder(spark, output_dir).publish(user_factors=users, movie_factors=factors.rows)
     users, movies = (
         stored[f"{side}_factors"].selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "factors")
         for side in ("user", "movie")
@@ -124,7 +125,8 @@ def svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [min(value**2 / factorization.sum_of_squares, 1.0) for value in factorization.singular_values]
     running = (min(total, 1.0) for total in itertools.accumulate(shares))
     rows = zip(itertools.count(1), factorization.singular_values, shares, running)
-    return small_table(spark, rows, "component int, singular_value double, energy_share double, cumulative_share double")
+    schema = "component int, singular_value double, energy_share double, cumulative_share double"
+    return small_table(spark, rows, schema)
 
 
 def _movie_products(spark: SparkSession, data_dir: str) -> MovieProducts:

@@ -42,7 +42,7 @@ def recommend_to_profiles(
         return matched, RatingMatrix.from_cells(profile_cells(matched), owner="request_id")
 
     (picks, profiles), matrix, titles = together(
-        spark, read_profiles, partial(RatingMatrix.from_log, log), partial(Lookup.of, catalogue.select("movie_id", "title"))
+        spark, read_profiles, partial(RatingMatrix.from_log, log), partial(_titles_by_id, catalogue)
     )
     unusable = picks.where("status IN ('unknown_title', 'bad_rating')")
     recommender, _ = together(
@@ -58,9 +58,7 @@ def recommend_to_all(
     log: DataFrame, catalogue: DataFrame, method: str, output_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Replace the table ``recommendations`` with ``k`` unseen movies for every user of the log."""
-    matrix, titles = together(
-        log.sparkSession, partial(RatingMatrix.from_log, log), partial(Lookup.of, catalogue.select("movie_id", "title"))
-    )
+    matrix, titles = together(log.sparkSession, partial(RatingMatrix.from_log, log), partial(_titles_by_id, catalogue))
     lists = titles.attach(fit_recommender(method, matrix).recommend(matrix, k), "movie_id", "left")
     table = OutputFolder(log.sparkSession, output_dir).table("recommendations")
     return table.replace(lists.select("user_id", "rec_rank", "movie_id", "title", "score"))
@@ -98,7 +96,8 @@ def recommend_all_svd(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def resolve_profile_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie id of every pick of every request, or the reason why the pick is not used."""
-    return mark_replaced(_matched_picks(read_table(spark, data_dir, "profile_requests"), read_catalogue(spark, data_dir)))
+    requests = read_table(spark, data_dir, "profile_requests")
+    return mark_replaced(_matched_picks(requests, read_catalogue(spark, data_dir)))
 
 
 def append_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,5 +132,9 @@ def _profile_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_log(spark, data_dir), read_catalogue(spark, data_dir), read_table(spark, data_dir, "profile_requests")
 
 
+def _titles_by_id(catalogue: DataFrame) -> Lookup:
+    return Lookup.of(catalogue.select("movie_id", "title"))
+
+
 def _matched_picks(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     return checkpoint(match_picks(requests, title_lookup(catalogue)))

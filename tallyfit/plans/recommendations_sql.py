@@ -100,7 +100,9 @@ weights AS (
     SELECT user_id, movie_b, rating, similarity * sqrt(square / (square + rating * rating)) AS weight
     FROM profiles JOIN squares USING (movie_id) JOIN movie_pairs ON movie_id = movie_a
 ),
-item_based AS (SELECT user_id, movie_b AS movie_id, sum(weight * rating) / sum(weight) AS score FROM weights GROUP BY ALL),
+item_based AS (
+    SELECT user_id, movie_b AS movie_id, sum(weight * rating) / sum(weight) AS score FROM weights GROUP BY ALL
+),
 {top_ten("item_based", "profiles")}
 SELECT user_id AS request_id, rec_rank, movie_id, title, score FROM item_based_lists JOIN movies USING (movie_id)"""
 
@@ -113,7 +115,8 @@ APPEND_PROFILES = f"""
 WITH {RESOLVED_PICKS}
 SELECT rating_id, NULL::bigint AS request_id, user_id, movie_id, rating, rated_epoch FROM movie_ratings
 UNION ALL
-SELECT NULL, request_id, dense_rank() OVER (ORDER BY request_id) + (SELECT coalesce(max(user_id), 0) FROM movie_ratings),
+SELECT NULL, request_id,
+       dense_rank() OVER (ORDER BY request_id) + (SELECT coalesce(max(user_id), 0) FROM movie_ratings),
        movie_id, rating, 0
 FROM resolved WHERE status = 'ok'"""
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators.metrics import mean_absolute_error, mean_squared_error
@@ -82,10 +82,11 @@ def hits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training user: the length of their user-based list, the movies they like in the test rows, and both."""
     holdout = Holdout.of(read_log(spark, data_dir))
     lists = fit_recommender("user_based", holdout.matrix).recommend(holdout.matrix)
+    liked = liked_movies(holdout.split.test)
     facts = (
         holdout.matrix.vectors.selectExpr("user_id", "true AS trained")
         .unionByName(lists.selectExpr("user_id", "movie_id AS listed"), allowMissingColumns=True)
-        .unionByName(liked_movies(holdout.split.test).selectExpr("user_id", "movie_id AS liked"), allowMissingColumns=True)
+        .unionByName(liked.selectExpr("user_id", "movie_id AS liked"), allowMissingColumns=True)
     )
     users = facts.groupBy("user_id").agg(
         F.max("trained").alias("trained"),
@@ -131,13 +132,15 @@ def heldout_rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def svd_rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision at ten with 5, 10, 20 and 40 latent components, all from one factorisation."""
     holdout = Holdout.of(read_log(spark, data_dir))
-    recommender = LatentRecommender(factorize(MovieProducts.of(holdout.matrix), max(SWEPT_RANKS)))
+    recommender = LatentRecommender(factorize(MovieProducts.of(holdout.matrix), max(SWEPT_RANKS)).movie_factors)
     lists = recommender.recommend_by_rank(holdout.matrix, SWEPT_RANKS)
-    cases = ", ".join(f"struct({rank} AS n_components, count_if(n_components = {rank}) AS n_hits)" for rank in SWEPT_RANKS)
+    cases = ", ".join(
+        f"struct({rank} AS n_components, count_if(n_components = {rank}) AS n_hits)" for rank in SWEPT_RANKS
+    )
     counted = hits(lists, holdout.split.test).selectExpr(f"inline(array({cases}))")
     precision = precision_at_k("n_hits", holdout.matrix.n_rows, LIST_LENGTH).alias("precision_at_10")
     return counted.select("n_components", *_counts(n_users=holdout.matrix.n_rows), "n_hits", precision)
 
 
-def _counts(**counts: int) -> list:
+def _counts(**counts: int) -> list[Column]:
     return [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]

@@ -31,7 +31,8 @@ SWEPT_RADIUS_TENTHS = (1, 2, 3, 5)
 
 FIT_SCHEMA = "segment int, centre_income double, centre_spending double, n_points bigint, inertia double"
 SWEEP_SCHEMA = (
-    "k int, segment int, centre_income double, centre_spending double, inertia double, silhouette double, is_best boolean"
+    "k int, segment int, centre_income double, centre_spending double, "
+    "inertia double, silhouette double, is_best boolean"
 )
 
 
@@ -114,7 +115,8 @@ def segment_customers(
         sweep=sweep.to_table(spark, scaler),
         **model.tables(spark),
     )["shoppers"]
-    output.publish(spending_profile=_spending_profile(stored, sweep.best_k), density_cluster_sizes=_cluster_sizes(stored))
+    profile = _spending_profile(stored, sweep.best_k)
+    output.publish(spending_profile=profile, density_cluster_sizes=_cluster_sizes(stored))
     return stored.select("shopper_id", "k", "segment", "centre_income", "centre_spending", "density_cluster")
 
 
@@ -160,7 +162,8 @@ def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every shopper with the nearest known segment, or with nulls if a value is missing."""
     shoppers = read_table(spark, data_dir, "shoppers")
-    labelled = known_segments(shopper_points(shoppers)).assign(shoppers).select("shopper_id", "segment", "squared_distance")
+    model = known_segments(shopper_points(shoppers))
+    labelled = model.assign(shoppers).select("shopper_id", "segment", "squared_distance")
     return OutputFolder(spark, output_dir).table("shoppers").replace(labelled)
 
 
@@ -216,7 +219,8 @@ def density_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     found = labelled.groupBy("radius_no").agg(*(F.expr(f"count_if({condition})") for condition in counts)).collect()
     by_radius = {radius_no: values for radius_no, *values in found}
     rows = ((tenths, *by_radius.get(no, [0] * len(counts))) for no, tenths in enumerate(SWEPT_RADIUS_TENTHS))
-    return small_table(spark, rows, "radius_tenths int, n_clusters bigint, n_core bigint, n_border bigint, n_noise bigint")
+    schema = "radius_tenths int, n_clusters bigint, n_core bigint, n_border bigint, n_noise bigint"
+    return small_table(spark, rows, schema)
 
 
 def segments_by_density_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +255,8 @@ def _spending_profile(labelled: DataFrame, n_segments: int) -> DataFrame:
         F.avg(SPENDING).alias("mean_spending"),
         F.sum("squared_distance").alias("inertia"),
     )
-    return top_k(profile, "mean_spending", "segment", n_segments, "spending_rank").select(*profile.columns, "spending_rank")
+    ranked = top_k(profile, "mean_spending", "segment", n_segments, rank="spending_rank")
+    return ranked.select(*profile.columns, "spending_rank")
 
 
 def _cluster_sizes(labelled: DataFrame) -> DataFrame:

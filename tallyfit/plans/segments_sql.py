@@ -69,7 +69,8 @@ SELECT segment, count(*) AS n_points, avg(income) AS mean_income, avg(spending)
        (row_number() OVER (ORDER BY round(avg(spending), 9) DESC, segment))::int AS spending_rank
 FROM segmented GROUP BY segment"""
 
-INCOME_SPENDING_GRID = f"WITH {POINTS} SELECT *, count(*) AS n_points FROM (SELECT {GRID_CELL} FROM points) GROUP BY ALL"
+INCOME_SPENDING_GRID = f"""
+WITH {POINTS} SELECT *, count(*) AS n_points FROM (SELECT {GRID_CELL} FROM points) GROUP BY ALL"""
 
 SEGMENT_GRID = f"""
 WITH {SEGMENTED_POINTS} SELECT *, count(*) AS n_points FROM (SELECT {GRID_CELL}, segment FROM segmented) GROUP BY ALL"""
@@ -86,7 +87,8 @@ scores AS (
     FROM means GROUP BY shopper_id
 ),
 totals AS (
-    SELECT segment, count(*) AS n_points, sum(score) AS total, count(*) OVER () > 1 AND max(count(*)) OVER () > 1 AS has_one
+    SELECT segment, count(*) AS n_points, sum(score) AS total,
+           count(*) OVER () > 1 AND max(count(*)) OVER () > 1 AS has_one
     FROM segmented LEFT JOIN scores USING (shopper_id) GROUP BY segment
 )
 SELECT segment, n_points, if(has_one, total / n_points, NULL) AS mean_silhouette,
@@ -105,7 +107,8 @@ SELECT *, count(*) AS n_points FROM (SELECT {GRID_CELL}, density_cluster FROM la
 
 DENSITY_RADIUS_SWEEP = " UNION ALL ".join(
     f"""({density_labels(tenths / 10)}
-SELECT {tenths} AS radius_tenths, count(DISTINCT cluster) AS n_clusters, count(*) FILTER (point_role = 'core') AS n_core,
+SELECT {tenths} AS radius_tenths, count(DISTINCT cluster) AS n_clusters,
+       count(*) FILTER (point_role = 'core') AS n_core,
        count(*) FILTER (point_role = 'border') AS n_border, count(*) FILTER (point_role = 'noise') AS n_noise
 FROM labelled)"""
     for tenths in (1, 2, 3, 5)

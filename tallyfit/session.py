@@ -14,6 +14,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every cell or request, more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,6 +43,14 @@ def across_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(n_cores) if frame.rdd.getNumPartitions() < n_cores else frame
 
 
+def in_tasks(frame: DataFrame, n_tasks: int) -> DataFrame:
+    """A frame in about that many partitions. A large one that is already cut finely enough is not shuffled."""
+    is_large = n_tasks > frame.sparkSession.sparkContext.defaultParallelism
+    if is_large and frame.rdd.getNumPartitions() >= n_tasks / 2:
+        return frame.coalesce(n_tasks)
+    return frame.repartition(n_tasks)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

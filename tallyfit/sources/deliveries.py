@@ -112,8 +112,9 @@ class CsvFeed:
             F.when(is_input, F.col("file_name")).alias("file_name"),
             F.when(is_input & (F.col("line_no") == 1), F.col("line_bytes")).alias("line_bytes"),
         )
-        first_file = "min(struct(file_name, line_bytes IS NULL, line_bytes)) FILTER (WHERE file_name IS NOT NULL) AS file"
-        chosen = files.distinct().groupBy("folder").agg(F.expr(first_file))
+        first_with_header = "min(struct(file_name, isnull(line_bytes), line_bytes))"
+        first_file = F.expr(f"{first_with_header} FILTER (WHERE file_name IS NOT NULL) AS file")
+        chosen = files.distinct().groupBy("folder").agg(first_file)
         named = chosen.select("folder", "file.file_name", header_names(F.col("file.line_bytes")).alias("names"))
         positions = (
             (F.array_position("names", field.header) - 1).cast("int").alias(f"{field.name}_at") for field in fields
@@ -154,7 +155,7 @@ def header_names(line_bytes: Column) -> Column:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The type of every column of every CSV file, judged from all its well-formed lines.
 
-    A column is ``bigint`` if it holds only integers and no nulls, ``double`` if only numbers and nulls, else ``string``.
+    Integers without a null make a ``bigint`` column, numbers and nulls a ``double`` one, all else a ``string`` one.
     """
     file_key = ["folder", "file_name"]
     csv_lines = lines.where(F.col("file_name").endswith(".csv"))

@@ -18,3 +18,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in order of name."""
     filesystem, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()

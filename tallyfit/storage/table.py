@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.session import together
-from tallyfit.storage.filesystem import matching_paths
+from tallyfit.storage.filesystem import matching_paths, size_in_bytes
 from tallyfit.storage.workspace import checkpoint, shared_folder
 
-UPSERTS_BETWEEN_SNAPSHOTS = 16
+MAX_UNMERGED_UPSERTS = 16
 
 
 class _Write(NamedTuple):
+    """A finished write. It takes the place of all earlier ones from version ``since`` on."""
+
     version: int
-    is_snapshot: bool
+    since: int
     folder: str
 
 
@@ -29,7 +31,9 @@ class Table:
     """A table in a folder. With a ``key``, the row written last for each key is the current one."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
         self._schema = None
 
     def versions(self) -> list[int]:
@@ -45,65 +49,80 @@ class Table:
         live = self._live(as_of)
         if not live:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        if not self.key or len(live) == 1:
-            return self._scan(live)
-        return self._overlay(self._scan(live[:1]), self._latest(live[1:]))
+        return self._merged(live)
 
     def written_in(self, version: int) -> DataFrame:
         """Only the rows of one write."""
         return self._scan([write for write in self._writes() if write.version == version])
 
+    def superseded_folders(self) -> list[str]:
+        """The subfolders that the current rows do not need. Their owner may delete them while no job is unfinished."""
+        live = self._live()
+        return [write.folder for write in self._writes() if write not in live]
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, version, is_snapshot=True)
+        return self._write(rows, version, since=0)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._write(rows, version, is_snapshot=False)
+        return self._write(rows, version, since=None)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace by key. Only ``rows`` are written, but for a snapshot now and then to keep reads short."""
+        """Insert or replace by key, writing only ``rows``.
+
+        When small writes have piled up they are merged, but a write larger than all newer ones together is left alone.
+        """
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key to be upserted into")
-        if len(self._live()) > UPSERTS_BETWEEN_SNAPSHOTS:
-            self.replace(self._overlay(self.read(), checkpoint(rows)), version)
-        else:
+        live = self._live()
+        if len(live) <= MAX_UNMERGED_UPSERTS:
             self.append(rows, version)
+            return
+        sizes = [size_in_bytes(self.spark, write.folder) for write in live]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live) - 1)
+        self._write(self._overlay(self._merged(live[first:]), checkpoint(rows)), version, live[first].since)
 
-    def _write(self, rows: DataFrame, version: int | None, is_snapshot: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, version: int | None, since: int | None) -> DataFrame:
         finished = self.versions()
         if version in finished:
             return self.written_in(version)
-        if version is None:
-            version = max(finished, default=-1) + 1
-        folder = f"{self.path}/{version:010d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex[:12]}"
+        version = max(finished, default=-1) + 1 if version is None else version
+        since = version if since is None else since
+        folder = f"{self.path}/{version:010d}-since-{since}-{uuid.uuid4().hex[:12]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schema = rows.schema
-        return self._scan([_Write(version, is_snapshot, folder)])
+        return self._scan([_Write(version, since, folder)])
 
     def _writes(self) -> list[_Write]:
         writes = {}
-        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
+        for marker in matching_paths(self.spark, f"{self.path}/[0-9]*-since-*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            writes.setdefault(version, _Write(int(version), kind == "snapshot", folder))
+            version, _, since, _ = folder.rpartition("/")[2].split("-")
+            writes.setdefault(version, _Write(int(version), int(since), folder))
         return list(writes.values())
 
     def _live(self, as_of: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if as_of is None or write.version <= as_of]
-        last_snapshot = max((at for at, write in enumerate(writes) if write.is_snapshot), default=0)
-        return writes[last_snapshot:]
+        live = []
+        for write in reversed(self._writes()):
+            if as_of is None or write.version <= as_of:
+                live.append(write)
+                as_of = write.since - 1
+        return live[::-1]
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(write.folder for write in writes))
 
-    def _latest(self, writes: Sequence[_Write]) -> DataFrame:
-        rows = self._scan(writes)
-        if len(writes) == 1:
-            return rows
-        newest = F.max_by(F.struct(*rows.columns), F.col("_metadata.file_path"))
-        return rows.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+    def _merged(self, writes: Sequence[_Write]) -> DataFrame:
+        """The last row for each key. The oldest write, usually by far the largest, is filtered and not aggregated."""
+        if not self.key or len(writes) == 1:
+            return self._scan(writes)
+        changes = self._scan(writes[1:])
+        if len(writes) > 2:
+            newest = F.max_by(F.struct(*changes.columns), F.col("_metadata.file_path"))
+            changes = changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+        return self._overlay(self._scan(writes[:1]), changes)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return newer.unionByName(older.join(newer, self.key, "left_anti"))

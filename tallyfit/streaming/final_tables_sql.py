@@ -23,7 +23,9 @@ WITH {ALL_CELLS}, {profiles()}, {item_based_scores("profiles")}, {top_ten("item_
 SELECT user_id AS request_id, rec_rank, movie_id, score FROM item_based_lists"""
 
 STREAM_EXAM_MODEL_REFIT = f"""
-WITH split AS (SELECT 0 AS fold, *, false AS is_test FROM students WHERE isfinite(hours_studied) AND isfinite(exam_score)),
+WITH split AS (
+    SELECT 0 AS fold, *, false AS is_test FROM students WHERE isfinite(hours_studied) AND isfinite(exam_score)
+),
 {HOURS_MODELS},
 weights AS (SELECT *, if(model_name = 'linear', [w0, w1], [w0, w1, w2]) AS weights FROM models)
 SELECT model_name, (generate_subscripts(weights, 1) - 1)::int AS term_no, unnest(weights) AS weight,

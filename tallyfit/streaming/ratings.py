@@ -34,7 +34,7 @@ def keep_rating_cells(log: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def keep_daily_ratings(log: DataFrame, output: OutputFolder) -> DataFrame:
-    """Upsert each movie's ratings and likes per UTC day into ``daily_ratings``. Rows without a usable time are left out."""
+    """Upsert each movie's ratings and likes per UTC day into ``daily_ratings``, from the rows with a usable time."""
     dated = valid_ratings(log).where(f"rated_epoch > 0 AND rated_epoch < {START_OF_YEAR_10000}")
     day = F.expr(f"date_from_unix_date(int(rated_epoch DIV {SECONDS_PER_DAY})) AS rating_day")
     changes = dated.groupBy(day, "movie_id").agg(
@@ -65,10 +65,13 @@ def keep_movie_similarity(log: DataFrame, output: OutputFolder) -> DataFrame:
     return pairs.read()
 
 
-def answer_profiles(requests: DataFrame, similarity: DataFrame, catalogue: DataFrame, output: OutputFolder) -> DataFrame:
+def answer_profiles(
+    requests: DataFrame, similarity: DataFrame, catalogue: DataFrame, output: OutputFolder
+) -> DataFrame:
     """Append item-based lists to ``recommendations``, which is returned, and empty profiles to ``refused_profiles``."""
     links, titles = together(output.spark, partial(similarity_links, similarity), partial(title_lookup, catalogue))
-    recommender, lists, refused = item_based_recommender(links), output.table("recommendations"), output.table("refused_profiles")
+    recommender = item_based_recommender(links)
+    lists, refused = output.table("recommendations"), output.table("refused_profiles")
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         picks = checkpoint(match_picks(batch, titles))
@@ -103,17 +106,19 @@ def stream_profile_recommendations(spark: SparkSession, data_dir: str, output_di
     """Store the log's movie similarities, then answer each arriving profile from them, once."""
     output = OutputFolder(spark, output_dir)
     similarity = movie_similarity(spark, data_dir, output.path)
-    return answer_profiles(stream_table(spark, data_dir, "profile_requests"), similarity, read_catalogue(spark, data_dir), output)
+    requests = stream_table(spark, data_dir, "profile_requests")
+    return answer_profiles(requests, similarity, read_catalogue(spark, data_dir), output)
 
 
 def _products_after(changed: DataFrame, cells: Table, pairs: Table, previous: int) -> DataFrame:
     if not cells.exists(as_of=previous):
         return _products(changed)
-    old = checkpoint(Lookup.of(changed.select("user_id").distinct()).attach(cells.read(as_of=previous), "user_id", "left_semi"))
+    users = Lookup.of(changed.select("user_id").distinct())
+    old = checkpoint(users.attach(cells.read(as_of=previous), "user_id", "left_semi"))
     added = _products(changed.unionByName(old.join(changed, CELL_KEY, "left_anti")))
     removed = _products(old).selectExpr("movie_a", "movie_b", "-product AS product", "-n_common AS n_common")
     terms = added.union(removed).union(pairs.read(as_of=previous).select(*added.columns))
-    return terms.groupBy("movie_a", "movie_b").agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
+    return terms.groupBy("movie_a", "movie_b").agg(*(F.sum(name).alias(name) for name in ("product", "n_common")))
 
 
 def _products(cells: DataFrame) -> DataFrame:
@@ -124,5 +129,6 @@ def _with_cosines(products: DataFrame) -> DataFrame:
     pairs = checkpoint(products)
     squares = Lookup.of(pairs.where("movie_a = movie_b").selectExpr("movie_a AS movie_id", "product AS square"))
     for side in "ab":
-        pairs = squares.renamed({"movie_id": f"movie_{side}", "square": f"square_{side}"}).attach(pairs, f"movie_{side}")
+        named = squares.renamed({"movie_id": f"movie_{side}", "square": f"square_{side}"})
+        pairs = named.attach(pairs, f"movie_{side}")
     return pairs.select(*products.columns, cosine("product", "square_a", "square_b").alias("similarity"))

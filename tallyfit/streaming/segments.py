@@ -11,7 +11,7 @@ from tallyfit.streaming.sinks import drain
 
 
 def keep_segment_profile(shoppers: DataFrame, model_dir: str, output: OutputFolder) -> DataFrame:
-    """Append labelled points to ``shoppers``, and keep each segment's size and means in ``profile``, which is returned."""
+    """Append labelled points to ``shoppers``; keep each segment's size and means in ``profile``, and return that."""
     model = SegmentModel.load(OutputFolder(output.spark, model_dir))
     labelled, profile = output.table("shoppers"), output.table("profile")
 
@@ -21,7 +21,7 @@ def keep_segment_profile(shoppers: DataFrame, model_dir: str, output: OutputFold
         )
         if profile.exists(as_of=batch_no - 1):
             parts = parts.unionByName(profile.read(as_of=batch_no - 1))
-        means = (F.expr(f"sum(n_points * {name}) / sum(n_points) AS {name}") for name in ("mean_income", "mean_spending"))
+        means = (F.expr(f"sum(n_points * {x}) / sum(n_points) AS {x}") for x in ("mean_income", "mean_spending"))
         profile.replace(parts.groupBy("segment").agg(F.sum("n_points").alias("n_points"), *means), batch_no)
 
     drain(model.assign(shopper_points(shoppers)).drop("squared_distance"), output, "profile", update)

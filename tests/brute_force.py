@@ -42,7 +42,8 @@ def csv_files(lines) -> dict[tuple[str, str, str], tuple[list[str], list[tuple[i
     for file, ((_, first), *rest) in texts.items():
         header, _ = split_line(first.removeprefix("\N{BYTE ORDER MARK}"), ",")
         split = ((line_id, *split_line(text, ",")) for line_id, text in rest if text)
-        files[file] = header, [(no, None if is_open or len(parts) > len(header) else parts) for no, parts, is_open in split]
+        data = [(no, None if is_open or len(parts) > len(header) else parts) for no, parts, is_open in split]
+        files[file] = header, data
     return files
 
 

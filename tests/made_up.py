@@ -10,8 +10,9 @@ from tests.support import write
 
 NAN, INF = math.nan, math.inf
 NOON = datetime(2025, 6, 1, 12)
+REQUEST = {"request_id": "int64", "submitted_at": pa.timestamp("us")}
 GOOD_NUMBERS = ["12", " 7.5 ", "\t3", "+8", "-2.25", "5.", ".5", "1e1", "2.5E-1", "007", "1e-999", "4\n"]
-BAD_NUMBERS = [None, "", " ", "12,5", "7d", "0x1A", "nan", "inf", "-Infinity", "1e999", "1_0", "٣", ".", "1e", "+-1", "1 2"]
+BAD_NUMBERS = [None, "", " ", "1 2", *"12,5 7d 0x1A nan inf -Infinity 1e999 1_0 ٣ . 1e +-1".split()]
 
 
 def write_all(folder) -> str:
@@ -37,21 +38,23 @@ def shopper_table(points) -> pa.Table:
 def student_table(rows) -> pa.Table:
     """Students from ``(school, hours, attendance, sleep, previous score, tutoring, exam score)`` rows."""
     doubles = dict.fromkeys(["hours_studied", "attendance", "sleep_hours", "previous_score"], "double")
-    schema = {"student_id": "int64", "school_id": "int64", **doubles, "tutoring_sessions": "int32", "exam_score": "double"}
+    ids = {"student_id": "int64", "school_id": "int64"}
+    schema = {**ids, **doubles, "tutoring_sessions": "int32", "exam_score": "double"}
     return table(schema, [(no, *row) for no, row in enumerate(rows, start=1)])
 
 
 def line_table(files) -> pa.Table:
     """Lines from a mapping of ``(feed, folder, file name)`` to the file's bytes."""
     names = dict.fromkeys(["feed", "folder", "file_name"], "string")
-    lines = [(*file, no, line) for file, content in files.items() for no, line in enumerate(content.split(b"\n"), start=1)]
+    lines = [(*file, *line) for file, content in files.items() for line in enumerate(content.split(b"\n"), start=1)]
     schema = {"line_id": "int64", **names, "line_no": "int64", "line_bytes": "binary"}
     return table(schema, [(no, *line) for no, line in enumerate(lines, start=1)])
 
 
 def movie_ratings() -> pa.Table:
     random = np.random.default_rng(1)
-    rows = [(user, movie, random.integers(1, 6)) for user in range(-3, 60) for movie in random.integers(2, 45, user % 9)]
+    pairs = ((user, movie) for user in range(-3, 60) for movie in random.integers(2, 45, user % 9))
+    rows = [(*pair, random.integers(1, 6)) for pair in pairs]
     rows += [(user, 1, random.integers(3, 6)) for user in range(100)]
     rows += [(7, random.integers(1, 45), random.integers(2, 11) / 2) for _ in range(200)]
     rows += [(user, movie, 4) for user in range(200, 215) for movie in (1, 5, 6)]
@@ -81,7 +84,7 @@ def profile_requests() -> pa.Table:
     methods = ["user_based", "item_based", "svd", "Item_Based", None]
     rows = [(10 * a + b, NOON, method, picks) for a, picks in enumerate(lists) for b, method in enumerate(methods)]
     pick = pa.struct({"title": pa.string(), "rating": pa.int32()})
-    schema = {"request_id": "int64", "submitted_at": pa.timestamp("us"), "rec_method": "string", "picks": pa.list_(pick)}
+    schema = {**REQUEST, "rec_method": "string", "picks": pa.list_(pick)}
     return table(schema, rows + rows[::3] + rows[:1] * 30)
 
 
@@ -103,12 +106,13 @@ def score_requests() -> pa.Table:
     forms = [(text, "7", "80") for text in texts] + [("20", text, text) for text in texts]
     rows = [(no, NOON, choices[no % 5], *form) for no, form in enumerate(forms)]
     typed = dict.fromkeys(["model_choice", "hours_studied", "sleep_hours", "attendance"], "string")
-    return table({"request_id": "int64", "submitted_at": pa.timestamp("us"), **typed}, rows + rows[::4])
+    return table({**REQUEST, **typed}, rows + rows[::4])
 
 
 def shoppers() -> pa.Table:
     random = np.random.default_rng(3)
-    points = [random.normal(centre, 4).round() for centre in ((25, 20), (28, 80), (105, 15), (110, 85)) for _ in range(30)]
+    centres = [(25, 20), (28, 80), (105, 15), (110, 85)]
+    points = [random.normal(centre, 4).round() for centre in centres for _ in range(30)]
     points += [(60, 50)] * 70 + [(income, 50) for income in (5, 10, 130, 150)] + [(400, 3), (250, 99), (60, 63)]
     return shopper_table(points + [(None, 5), (5, None), (NAN, 5), (5, INF), (-INF, NAN)])
 
@@ -127,7 +131,8 @@ def forest_plots() -> pa.Table:
     labels[:8] = [None, 0, 8, -1, 99, 1, 7, None]
     measures["elevation"][10:16] = [NAN, INF, -INF, NAN, 1e300, NAN]
     columns = {name: pa.array(values, mask=random.random(n_plots) < 0.01) for name, values in measures.items()}
-    flags = {f"wilderness_area_{at}": areas == at for at in range(4)} | {f"soil_type_{at}": soils == at for at in range(40)}
+    flags = {f"wilderness_area_{at}": areas == at for at in range(4)}
+    flags |= {f"soil_type_{at}": soils == at for at in range(40)}
     flags["soil_type_39"] = areas > 0
     for name in sorted(flags):
         columns[name] = pa.array(flags[name].astype("int32"), mask=np.arange(n_plots) % 97 == 20)
@@ -141,7 +146,7 @@ def cover_requests() -> pa.Table:
             forms += [("800", "3", "900", "30", shade, area, soil) for shade in ("200", "bright")]
     names = [*forest_plots().column_names[1:6], "wilderness", "soil_label"]
     rows = [(no, NOON, *form) for no, form in enumerate(forms)]
-    return table({"request_id": "int64", "submitted_at": pa.timestamp("us"), **dict.fromkeys(names, "string")}, rows + rows[::5])
+    return table({**REQUEST, **dict.fromkeys(names, "string")}, rows + rows[::5])
 
 
 def soil_types() -> pa.Table:
@@ -160,7 +165,8 @@ def file_lines() -> pa.Table:
         b"1\t1\t3\t\xff\n \n1\t1\t3\t4\r\r\n1\t1\t NA\t4\n\t\t\t"
     )
     titles = (
-        b'1|Film 1|x|y\n2|Caf\xe9 "Noir" |x\r\n3|"A | ""B"""|x\n4|"Open|x\n5|NA|x\n60\n 61 ||\nx|No id\n|No id\n"62"|"Cut"off|"\n'
+        b'1|Film 1|x|y\n2|Caf\xe9 "Noir" |x\r\n3|"A | ""B"""|x\n4|"Open|x\n5|NA|x\n'
+        b'60\n 61 ||\nx|No id\n|No id\n"62"|"Cut"off|"\n'
         b'1|Film 1 again\n1|Film 1\n53|\n63|""\n64|"Ends in ""\n\n65|\x85\xa0|\n"66|x'
     )
     header = b"CustomerID,Gender,Age,Annual Income (k$),Spending Score (1-100)"

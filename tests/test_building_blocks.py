@@ -20,13 +20,16 @@ from tests.support import assert_same_rows, held_out_ids, physical_plan
 def test_typed_numbers(spark):
     random = np.random.default_rng(13)
     scrambled = ["".join(random.choice(list("0019.+-eE \td"), random.integers(1, 7))) for _ in range(3_000)]
-    texts = [*made_up.GOOD_NUMBERS, *made_up.BAD_NUMBERS, *scrambled, str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 50_000 + "x"]
-    parsed = spark.createDataFrame([(text,) for text in texts], "text string").select("text", parse_number("text"), parse_integer("text"))
-    assert_same_rows(parsed, [(text, brute_force.number(text), brute_force.integer(text)) for text in texts], tolerance=0)
+    extreme = [str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 50_000 + "x"]
+    texts = [*made_up.GOOD_NUMBERS, *made_up.BAD_NUMBERS, *scrambled, *extreme]
+    typed = spark.createDataFrame([(text,) for text in texts], "text string")
+    expected = [(text, brute_force.number(text), brute_force.integer(text)) for text in texts]
+    assert_same_rows(typed.select("text", parse_number("text"), parse_integer("text")), expected, tolerance=0)
 
 
 def test_feature_expressions(spark):
-    row = spark.range(1).select(F.array(*design_row([F.lit(2), F.lit(3)], 2)), one_hot(F.lit(2), 4), one_hot(F.lit(4), 4)).first()
+    terms = F.array(*design_row([F.lit(2), F.lit(3)], degree=2))
+    row = spark.range(1).select(terms, one_hot(F.lit(2), 4), one_hot(F.lit(4), 4)).first()
     assert tuple(row) == ([1, 2, 3, 4, 9, 6], [0, 0, 1, 0], None)
     flags = spark.range(1).selectExpr("0 soil_10", "0 soil_2", "0 other")
     assert columns_with_prefix(flags, "soil_") == ["soil_2", "soil_10"]
@@ -44,7 +47,8 @@ def test_split_narrows_in_several_passes_and_copes_with_uneven_digests(spark, mo
     monkeypatch.setattr(split, "MAX_LISTED_DIGESTS", 3)
     monkeypatch.setattr(split, "DIGITS_PER_PASS", 1)
     rows = spark.range(9_000).where(lopsided)
-    assert {row.id for row in train_test_split(rows, "id").test.collect()} == held_out_ids(row.id for row in rows.collect())
+    expected = held_out_ids(row.id for row in rows.collect())
+    assert {row.id for row in train_test_split(rows, "id").test.collect()} == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -60,7 +64,8 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
 
 
 def test_rankings_round_scores_and_put_nulls_last(spark):
-    rows = spark.createDataFrame([(0, 4, None), (0, 3, 1 + 1e-12), (0, 2, 1.0), (0, 1, 0.5), (0, 5, None)], "g int, id int, score double")
+    scores = [(0, 4, None), (0, 3, 1 + 1e-12), (0, 2, 1.0), (0, 1, 0.5), (0, 5, None)]
+    rows = spark.createDataFrame(scores, "g int, id int, score double")
     expected = [(1, 2), (2, 3), (3, 1), (4, 4)]
     assert_same_rows(top_k(rows, "score", "id", 4).select("rank", "id"), expected)
     assert_same_rows(top_k_per_group(rows, ["g"], "score", "id", 4).select("rank", "id"), expected)
@@ -69,7 +74,8 @@ def test_rankings_round_scores_and_put_nulls_last(spark):
 @pytest.mark.parametrize("at_most", [None, 5_000])
 def test_rows_are_numbered_across_ranges(spark, at_most):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    numbered = number_rows(spark.range(5_000).selectExpr("-3 * id AS key"), ["key"], "number", start=10, at_most=at_most)
+    keys = spark.range(5_000).selectExpr("-3 * id AS key")
+    numbered = number_rows(keys, ["key"], "number", start=10, at_most=at_most)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same_rows(numbered, [(3 * (at - 4_999), at + 10) for at in range(5_000)])
 
@@ -101,14 +107,15 @@ def test_a_table_shows_only_finished_writes_and_deletes_nothing(spark, tmp_path)
     assert stored.read(as_of=0).count() == 3 and files <= set(tmp_path.rglob("*"))
 
 
-def test_upserts_are_folded_into_a_snapshot_now_and_then(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "UPSERTS_BETWEEN_SNAPSHOTS", 3)
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MAX_UNMERGED_UPSERTS", 3)
     stored, expected = Table(spark, str(tmp_path), key=["id"]), {}
     for version in range(6):
-        stored.upsert(spark.range(version, 12, version + 1).withColumn("seen", F.lit(version)))
-        expected |= dict.fromkeys(range(version, 12, version + 1), version)
+        ids = range(version, 12, version + 1) if version else range(5_000)
+        stored.upsert(spark.range(ids.start, ids.stop, ids.step, 1).withColumn("seen", F.lit(version)))
+        expected |= dict.fromkeys(ids, version)
         assert_same_rows(stored.read(), expected.items())
-    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2
+    assert [folder.rpartition("/")[2][9] for folder in stored.superseded_folders()] == ["1", "2", "3"]
 
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):

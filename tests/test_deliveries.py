@@ -66,7 +66,8 @@ def test_inferred_schemas(spark, data_dir):
 def test_merged_catalogue_also_after_a_rerun(spark, data_dir, tmp_path):
     stored = {row["movie_id"]: row["title"] for row in records(data_dir, "movies")}
     final = stored | {movie_id: title for _, movie_id, title, status in movie_lines(data_dir) if status == "ok"}
-    kinds = {key: "inserted" if key not in stored else "kept" if stored[key] == final[key] else "updated" for key in final}
+    kinds = dict.fromkeys(final, "inserted")
+    kinds |= {key: "kept" if stored[key] == final[key] else "updated" for key in stored}
     for _ in range(2):
         merged = deliveries.merge_movie_files(spark, data_dir, str(tmp_path))
         assert_same_rows(merged, [(key, final[key], kinds[key]) for key in final])

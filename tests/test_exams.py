@@ -49,7 +49,7 @@ def test_weights_worked_out_by_hand(spark):
         equations.solve(3)
 
 
-@pytest.mark.parametrize("hours", [[0.1] * 7, [0.1, 0.7, 0.7], [5.0], [1e6 + step / 10 for step in range(9)], [1, 2, 3, 5, 9e4]])
+@pytest.mark.parametrize("hours", [[0.1] * 7, [0.1, 0.7, 0.7], [5.0], 1e6 + np.arange(9) / 10, [1, 2, 3, 5, 9e4]])
 def test_degenerate_and_badly_scaled_features(spark, hours):
     train = pd.DataFrame({"hours_studied": np.array(hours, float), "exam_score": 50.0 + np.arange(len(hours)) ** 2})
     fitted = NormalEquations.of(spark.createDataFrame(train), ["hours_studied"], "exam_score").solve(2)
@@ -69,8 +69,9 @@ def test_equations_of_parts_add_up_to_those_of_the_whole(spark, made_up_dir):
 def test_model_table(spark, data_dir, tmp_path):
     train, _ = split(read(data_dir, "students"), HABITS)
     names = ["bias", *HABITS, *(f"{name}^2" for name in HABITS), *map("*".join, itertools.combinations(HABITS, 2))]
+    moments = {name: (train[name].mean(), train[name].std(ddof=0)) for name in HABITS}
     expected = [
-        (model, no, term, degree, weight, *((train[term].mean(), train[term].std(ddof=0)) if term in HABITS else [None] * 2))
+        (model, no, term, degree, weight, *moments.get(term, (None, None)))
         for model, degree in DEGREES.items()
         for no, (term, weight) in enumerate(zip(names, weights(train, HABITS, degree)))
     ]
@@ -87,9 +88,11 @@ def test_a_repeated_feature_shares_its_weight(spark, data_dir):
 
 def test_feature_set_comparison(spark, data_dir):
     train, test = split(read(data_dir, "students"), ["hours_studied", *exams.ALL_EXTRAS])
-    subsets = [["hours_studied", *chosen] for size in range(5) for chosen in itertools.combinations(exams.ALL_EXTRAS, size)]
+    extras = (chosen for size in range(5) for chosen in itertools.combinations(exams.ALL_EXTRAS, size))
     expected = [
-        (",".join(subset), model, *errors(train, test, subset, degree)) for subset in subsets for model, degree in DEGREES.items()
+        (",".join(subset), model, *errors(train, test, subset, degree))
+        for subset in (["hours_studied", *chosen] for chosen in extras)
+        for model, degree in DEGREES.items()
     ]
     assert_same_rows(exams.exam_feature_set_comparison(spark, data_dir), expected, tolerance=1e-8)
 
@@ -99,7 +102,8 @@ def test_training_from_files(spark, data_dir, tmp_path):
     lines = brute_force.csv_feed(records(data_dir, "file_lines"), "students", fields)
     pooled = pd.DataFrame(lines, columns=["line_id", "hours_studied", "exam_score", "status"])
     train, test = split(pooled, ["hours_studied"], "line_id")
-    expected = [(model, len(train), len(test), *errors(train, test, ["hours_studied"], DEGREES[model])) for model in DEGREES]
+    sizes = len(train), len(test)
+    expected = [(model, *sizes, *errors(train, test, ["hours_studied"], degree)) for model, degree in DEGREES.items()]
     assert_same_rows(exams.train_exam_models_from_files(spark, data_dir, str(tmp_path)), expected)
     output = OutputFolder(spark, str(tmp_path))
     assert output.table("quarantine").read().count() == (pooled.status != "ok").sum()
@@ -110,7 +114,7 @@ def test_streamed_forms_are_scored_with_three_features(spark, data_dir):
     train, _ = split(read(data_dir, "students"), HABITS)
     forms = read(data_dir, "score_requests").drop_duplicates("request_id")
     typed = forms[HABITS].map(brute_force.number).astype(float)
-    scores = {model: design(typed, train, HABITS, degree) @ weights(train, HABITS, degree) for model, degree in DEGREES.items()}
+    scores = {name: design(typed, train, HABITS, n) @ weights(train, HABITS, n) for name, n in DEGREES.items()}
     expected = []
     for at, form in enumerate(forms.itertuples()):
         model = "linear" if form.model_choice == "linear" else "poly"
@@ -122,7 +126,8 @@ def test_streamed_forms_are_scored_with_three_features(spark, data_dir):
 def test_undefined_errors_are_null(spark, tmp_path):
     alone = write(tmp_path / "alone", students=made_up.student_table([(1, 5, 80, 7, 70, 1, 60)]))
     assert_same_rows(exams.train_exam_models(spark, alone), [(model, 0, 1, None, None, None) for model in DEGREES])
-    alike = write(tmp_path / "alike", students=made_up.student_table([(1, hours, 80, 7, 70, 1, 60.1) for hours in range(15)]))
+    same_score = made_up.student_table([(1, hours, 80, 7, 70, 1, 60.1) for hours in range(15)])
+    alike = write(tmp_path / "alike", students=same_score)
     assert_same_rows(exams.train_exam_models(spark, alike), [(model, 12, 3, 0.0, 0.0, None) for model in DEGREES])
 
 

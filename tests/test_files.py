@@ -37,14 +37,16 @@ def run(spark, tmp_path):
 
 
 def test_rating_and_movie_files(spark, movie_folder):
-    assert_same_rows(read_rating_file(spark, f"{movie_folder}/u.data").where("user_id = 2"), [(3, 2, 10, 4.0, 0), (4, 2, 30, 2.0, None)])
+    log = read_rating_file(spark, f"{movie_folder}/u.data")
+    assert_same_rows(log.where("user_id = 2"), [(3, 2, 10, 4.0, 0), (4, 2, 30, 2.0, None)])
     titles = [(10, "Ten"), (20, 'A | "B"'), (30, "Café (1995)"), (40, None)]
     assert_same_rows(read_movie_file(spark, f"{movie_folder}/u.item"), titles)
 
 
 def test_csv_types_are_inferred_and_rows_keep_their_position(spark, tmp_path, tiny_splits):
     (tmp_path / "b.csv").write_text("other\n1\n")
-    (tmp_path / "Z.csv").write_text("n,Income (k$),note\n" + "".join(f'{n},{n / 2 or "NA"},"a, ""b"""\n' for n in range(60)))
+    lines = "".join(f'{n},{n / 2 or "NA"},"a, ""b"""\n' for n in range(60))
+    (tmp_path / "Z.csv").write_text("n,Income (k$),note\n" + lines)
     rows = read_csv(spark, find_file(spark, str(tmp_path)), "id")
     assert rows.dtypes == [("n", "int"), ("Income (k$)", "double"), ("note", "string"), ("id", "bigint")]
     assert_same_rows(rows, [(n, n / 2 or None, 'a, "b"', n + 1) for n in range(60)])
@@ -59,27 +61,36 @@ def test_files_become_the_same_lines_byte_for_byte(spark, made_up_dir, tmp_path,
         line["folder"].mkdir(exist_ok=True)
         with open(line["folder"] / line["file_name"], "ab") as file:
             file.write(line["line_bytes"] + b"\n")
-    expected = sorted((f"file:{line['folder']}", line["file_name"], line["line_no"], line["line_bytes"]) for line in lines)
+    expected = sorted((f"file:{x['folder']}", x["file_name"], x["line_no"], x["line_bytes"]) for x in lines)
     found = read_file_lines(spark, f"{tmp_path}/in*", "mixed")
     assert_same_rows(found, [(no, "mixed", *line) for no, line in enumerate(expected, start=1)])
 
 
 def test_recommend_and_evaluate_from_text_files(run, movie_folder):
     output = run("recommend", "--log", movie_folder, "--catalogue", movie_folder / "u.item", "--method", "item_based")
-    assert_same_rows(output.table("recommendations").read().where("user_id = 1"), [(1, 1, 30, "Café (1995)", 3.720485)], 1e-6)
+    lists = output.table("recommendations").read()
+    assert_same_rows(lists.where("user_id = 1"), [(1, 1, 30, "Café (1995)", 3.720485)], tolerance=1e-6)
     result = run("evaluate", "--log", movie_folder, "--method", "svd", "--k", 2).table("precision").read()
     assert result.columns[-1] == "precision_at_2" and result.first()[:2] == (4, 2)
 
 
+def test_recommend_to_one_viewer(run, movie_folder):
+    inputs = ["--log", movie_folder, "--catalogue", movie_folder]
+    output = run("recommend", *inputs, "--method", "item_based", "--pick", "Ten", 2, "--pick", "Unknown", 5, "--k", 1)
+    assert_same_rows(output.table("recommendations").read(), [(1, 1, 20, 'A | "B"', 2.0)])
+
+
 def test_train_from_csv_files_and_score(spark, run, made_up_dir, tmp_path):
     (tmp_path / "delivery").mkdir()
     rows = "".join(f"{hours},{hours % 3},{50 + 2 * hours}\n" for hours in range(20))
     (tmp_path / "delivery" / "scores.csv").write_text("Hours_Studied,Sleep_Hours,Exam_Score\n" + rows)
-    direct = run("train-exam", "--students", tmp_path / "delivery", "--extras", "sleep_hours", "absent", output="direct")
+    direct = run("train-exam", "--students", tmp_path / "delivery", "--extras", "sleep_hours", "absent", output="one")
     assert exams.load_models(spark, direct.path)["poly"].scaler.features == ("hours_studied", "sleep_hours")
     pooled = run("train-exam-from-files", "--folders", tmp_path / "deliv*", output="pooled")
     output = run("score-exam", "--model", pooled.path, "--requests", f"{made_up_dir}/score_requests.parquet")
     assert_same_rows(output.table("answers").read().where("request_id = 0"), [(0, "linear", 74.0, None)])
+    output = run("score-exam", "--model", pooled.path, "--field", "hours_studied", "1.5")
+    assert_same_rows(output.table("answers").read(), [(1, "linear", 53.0, None)])
 
 
 def test_segment_a_csv_file(run, tmp_path):
@@ -91,10 +102,12 @@ def test_segment_a_csv_file(run, tmp_path):
 
 
 def test_train_a_classifier_from_a_csv_file_and_classify(run, made_up_dir, tmp_path):
-    made_up.forest_plots().to_pandas().drop(columns="plot_id").rename(columns=str.title)[20:].to_csv(tmp_path / "plots.csv")
+    plots = made_up.forest_plots().to_pandas().drop(columns="plot_id").rename(columns=str.title)
+    plots[20:].to_csv(tmp_path / "plots.csv")
     model = run("train-cover", "--plots", tmp_path / "plots.csv", "--trees", 4, "--depth", 3, output="model")
     inputs = {"--requests": "cover_requests", "--soil-types": "soil_types", "--cover-types": "cover_types"}
-    output = run("classify-cover", "--model", model.path, *(f"{flag}={made_up_dir}/{name}.parquet" for flag, name in inputs.items()))
+    paths = (f"{flag}={made_up_dir}/{name}.parquet" for flag, name in inputs.items())
+    output = run("classify-cover", "--model", model.path, *paths)
     assert_same_rows(output.table("answers").read().where("request_id = 0"), [(0, 0, "Tree 1", None)])
 
 

@@ -14,7 +14,7 @@ from tallyfit.plans import ratings, ratings_sql, recommendations, recommendation
 from tallyfit.plans.recommender_quality_sql import HELDOUT_RATING_ERRORS
 from tallyfit.storage import OutputFolder
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, held_out_ids, read, run_sql, write
+from tests.support import assert_matches_sql, assert_same_rows, held_out_ids, physical_plan, read, run_sql, write
 
 SMALL_LOG = [(1, 10, 5), (1, 20, 3), (2, 10, 4), (2, 30, 2), (3, 20, 1), (3, 20, 3), (3, 30, 4)]
 
@@ -39,7 +39,8 @@ def best_approximation(matrix: pd.DataFrame, rank: int) -> pd.DataFrame:
 def top_ten(scores: pd.DataFrame, matrix: pd.DataFrame) -> set[tuple[int, int]]:
     keys = np.where(matrix.to_numpy() > 0, np.inf, -scores.to_numpy().round(9))
     best = np.argsort(keys, axis=1, kind="stable")[:, :10]
-    return {(user, scores.columns[at]) for user, row, key in zip(scores.index, best, keys) for at in row if key[at] < np.inf}
+    lists = zip(scores.index, best, keys)
+    return {(user, scores.columns[at]) for user, row, key in lists for at in row if key[at] < np.inf}
 
 
 def assert_close_to_exact_lists(lists: pd.DataFrame, owner: str, scores: pd.DataFrame, exact: set):
@@ -57,7 +58,7 @@ def large_catalogue(monkeypatch):
     monkeypatch.setattr(products, "PRODUCTS_PER_STEP", 2)
     monkeypatch.setattr(recommenders, "MAX_BROADCAST_MODEL_BYTES", 0)
     monkeypatch.setattr(recommenders, "PANEL_BYTES", 6_000)
-    monkeypatch.setattr(recommenders, "CELLS_PER_SCORING_TASK", 250)
+    monkeypatch.setattr(recommenders, "CELLS_PER_PANEL_COPY", 250)
     monkeypatch.setattr(factorization, "MAX_BROADCAST_FACTOR_BYTES", 0)
 
 
@@ -109,6 +110,15 @@ def test_models_too_large_to_broadcast_give_the_same_rows(spark, made_up_dir, la
     assert_matches_sql(job(spark, made_up_dir), made_up_dir, sql)
 
 
+def test_a_long_log_is_multiplied_where_it_lies(spark, made_up_dir, monkeypatch):
+    monkeypatch.setattr(products, "CELLS_PER_SHARD", 50)
+    rows = products.product_rows(RatingMatrix.from_log(ratings.read_log(spark, made_up_dir)))
+    _, before_kernel = physical_plan(rows).split("MapInArrow")
+    assert "Exchange" not in before_kernel
+    lists = recommendations.recommend_all_user_based(spark, made_up_dir)
+    assert_matches_sql(lists, made_up_dir, recommendations_sql.RECOMMEND_ALL_USER_BASED)
+
+
 def test_factors_too_large_to_broadcast_give_the_same_lists(spark, made_up_dir, request):
     broadcast = recommendations.recommend_all_svd(spark, made_up_dir).toArrow()
     request.getfixturevalue("large_catalogue")
@@ -133,7 +143,7 @@ def test_spectrum(spark, data_dir):
 
 
 def test_a_matrix_of_low_rank_has_fewer_components(spark, tmp_path):
-    log = made_up.rating_log((user, 30 * (user % 3) + movie, 1 + movie % 5) for user in range(30) for movie in range(30))
+    log = made_up.rating_log((user, 30 * (user % 3) + at, 1 + at % 5) for user in range(30) for at in range(30))
     spectrum = ratings.svd_spectrum(spark, write(tmp_path, movie_ratings=log)).collect()
     assert [row.component for row in spectrum] == [1, 2, 3]
     assert 1 - 1e-9 < spectrum[-1].cumulative_share <= 1
@@ -143,7 +153,7 @@ def test_distributed_iteration_finds_the_same_subspace(spark, made_up_dir, monke
     monkeypatch.setattr(factorization, "MAX_LOCAL_MOVIES", 0)
     found = factorize(MovieProducts.of(RatingMatrix.from_log(ratings.read_log(spark, made_up_dir))), n_components=2)
     _, values, right = np.linalg.svd(dense(valid_rows(made_up_dir)).to_numpy())
-    basis = np.stack(found.movie_factors.toPandas().sort_values("movie_id").factors)
+    basis = np.stack(found.movie_factors.rows.toPandas().sort_values("movie_id").factors)
     np.testing.assert_allclose(found.singular_values, values[:2], rtol=1e-5)
     np.testing.assert_allclose(np.abs(right[:2] @ basis), np.eye(2), atol=1e-3)
 
@@ -158,10 +168,12 @@ def test_svd_lists_for_all_users(spark, data_dir):
 def test_svd_profiles_join_the_log_together(spark, data_dir):
     profiles, offset = profile_rows(data_dir, "coalesce(rec_method, '') NOT IN ('user_based', 'item_based')"), 2**55
     matrix = dense(pd.concat([valid_rows(data_dir), profiles.assign(user_id=profiles.user_id + offset)]))
-    scores, matrix = (table.loc[offset:].rename(lambda user: user - offset) for table in (best_approximation(matrix, 20), matrix))
+    scores = best_approximation(matrix, 20)
+    scores, matrix = (table.loc[offset:].rename(lambda user: user - offset) for table in (scores, matrix))
     catalogued = set(read(data_dir, "movies").movie_id)
     exact = {pair for pair in top_ten(scores, matrix) if pair[1] in catalogued}
-    assert_close_to_exact_lists(recommendations.recommend_profiles_svd(spark, data_dir).toPandas(), "request_id", scores, exact)
+    lists = recommendations.recommend_profiles_svd(spark, data_dir).toPandas()
+    assert_close_to_exact_lists(lists, "request_id", scores, exact)
 
 
 def test_svd_precision_at_several_ranks(spark, data_dir):
@@ -181,7 +193,8 @@ def test_svd_precision_at_several_ranks(spark, data_dir):
 
 
 def test_quick_evaluation_counts_only_the_lowest_users(spark, made_up_dir):
-    quick = recommender_quality.evaluate_recommender(ratings.read_log(spark, made_up_dir), "user_based", n_users=20).first()
+    log = ratings.read_log(spark, made_up_dir)
+    quick = recommender_quality.evaluate_recommender(log, "user_based", n_users=20).first()
     lowest = recommender_quality.hits_per_user(spark, made_up_dir).toPandas().nsmallest(20, "user_id")
     assert (quick.n_users, quick.n_hits, quick.precision_at_10) == (20, lowest.n_hits.sum(), lowest.n_hits.sum() / 200)
 
@@ -194,7 +207,8 @@ def test_strong_movie_similarities_are_exact_while_movies_have_few_raters(spark,
 
 def test_sampled_movie_similarities_keep_to_their_standard_error(spark):
     random = np.random.default_rng(5)
-    rows = [(user, movie, random.integers(1, 6)) for user in range(12_000) for movie in range(8) if random.random() < 0.8**movie]
+    pairs = ((user, movie) for user in range(12_000) for movie in range(8) if random.random() < 0.8**movie)
+    rows = [(*pair, random.integers(1, 6)) for pair in pairs]
     cells = average_cells(spark.createDataFrame(made_up.rating_log(rows)))
     exact = movie_cosines(MovieProducts.of(RatingMatrix.from_cells(cells))).withColumnRenamed("similarity", "exact")
     both = estimated_movie_cosines(cells, standard_error=0.05).join(exact, ["movie_a", "movie_b"]).toPandas()

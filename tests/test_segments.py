@@ -40,7 +40,8 @@ def lloyd(points, centres, n_passes=300) -> tuple[np.ndarray, np.ndarray]:
     labels = None
     for _ in range(n_passes):
         previous, labels = labels, distances(points, centres).round(9).argmin(axis=1)
-        centres = np.array([points[labels == no].mean(axis=0) if no in labels else old for no, old in enumerate(centres)])
+        moved = (points[labels == no].mean(axis=0) if no in labels else old for no, old in enumerate(centres))
+        centres = np.array(list(moved))
         if np.array_equal(previous, labels):
             break
     return centres, labels
@@ -122,13 +123,15 @@ def test_refined_centres(spark, data_dir):
     centres, labels = lloyd(points.scaled, points.scale(segments.KNOWN_CENTRES))
     refined = segments.refine_segment_centres(spark, data_dir).toPandas().sort_values("segment")
     np.testing.assert_allclose(points.scale(refined[CENTRE]), centres, atol=1e-10)
-    np.testing.assert_allclose(refined.inertia, np.bincount(labels, ((points.scaled - centres[labels]) ** 2).sum(axis=1)))
+    squares = ((points.scaled - centres[labels]) ** 2).sum(axis=1)
+    np.testing.assert_allclose(refined.inertia, np.bincount(labels, squares))
     assert list(refined.n_points) == list(np.bincount(labels))
 
 
 def test_refinement_stops_at_the_limit_and_leaves_an_empty_centre_alone(spark):
-    fit = refine_centres(WeightedPoints(*frame_of(spark, [0, 1, 2, 9])), np.array([[0.0], [2.0], [99.0]]), max_iterations=1)
-    assert (fit.centres.ravel().tolist(), fit.sizes.tolist(), fit.inertias.tolist()) == ([0.5, 5.5, 99], [2, 2, 0], [0.5, 24.5, 0])
+    points = WeightedPoints(*frame_of(spark, [0, 1, 2, 9]))
+    fit = refine_centres(points, np.array([[0.0], [2.0], [99.0]]), max_iterations=1)
+    assert list(zip(fit.centres.ravel(), fit.sizes, fit.inertias)) == [(0.5, 2, 0.5), (5.5, 2, 24.5), (99, 0, 0)]
 
 
 def test_sweep(spark, data_dir):
@@ -147,7 +150,8 @@ def test_whole_segmentation(spark, data_dir, tmp_path):
     labels, _ = assert_is_good_fit(Points(data_dir), rows.groupby("segment")[CENTRE].first().to_numpy())
     assert list(rows.segment) == list(labels)
     assert set(rows.k) == {output.table("sweep").read().where("is_best").first().k} == {labels.max() + 1}
-    assert_same_rows(labelled.select("shopper_id", "density_cluster"), run_sql(data_dir, segments_sql.DENSITY_CLUSTERS).select([0, 1]))
+    dense = run_sql(data_dir, segments_sql.DENSITY_CLUSTERS).drop_columns("point_role")
+    assert_same_rows(labelled.select("shopper_id", "density_cluster"), dense)
     assert_matches_sql(output.table("density_cluster_sizes").read(), data_dir, segments_sql.DENSITY_CLUSTER_SIZES)
     assert output.table("spending_profile").read().toPandas().mean_spending.is_monotonic_decreasing
     assert output.table("quarantine").read().count() == len(read(data_dir, "shoppers")) - len(rows)
@@ -173,7 +177,8 @@ def test_estimated_silhouette(spark, data_dir):
 def test_estimated_silhouette_on_overlapping_and_heavy_tailed_clusters(spark, draw):
     points = getattr(np.random.default_rng(8), draw)((2_000, 2))
     estimate = silhouettes(WeightedPoints(*frame_of(spark, points)), {0: points[:3]}, exact=False).first()
-    assert estimate.overall_silhouette == pytest.approx(mean_silhouette(points, distances(points, points[:3]).argmin(1)), abs=0.005)
+    exact = mean_silhouette(points, distances(points, points[:3]).argmin(axis=1))
+    assert estimate.overall_silhouette == pytest.approx(exact, abs=0.005)
 
 
 def density_cases() -> dict[str, np.ndarray]:
@@ -212,6 +217,8 @@ def test_density_clusters_when_nothing_is_small_enough_to_broadcast(spark, made_
 def test_components_of_a_shuffled_chain_a_star_and_a_second_graph(spark, monkeypatch, max_local_edges):
     monkeypatch.setattr(components, "MAX_LOCAL_EDGES", max_local_edges)
     chain = np.random.default_rng(10).permutation(40).tolist()
-    edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, 99, leaf) for leaf in range(50, 70)] + [(1, 5, 50), (1, 50, 5)]
-    expected = [(0, node, 0) for node in chain] + [(0, node, 50) for node in (*range(50, 70), 99)] + [(1, 5, 5), (1, 50, 5)]
+    star = [(0, 99, leaf) for leaf in range(50, 70)]
+    edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + star + [(1, 5, 50), (1, 50, 5)]
+    expected = [(0, node, 0) for node in chain] + [(0, node, 50) for node in (*range(50, 70), 99)]
+    expected += [(1, 5, 5), (1, 50, 5)]
     assert_same_rows(connected_components(spark.createDataFrame(edges, "graph int, a bigint, b bigint")).rows, expected)

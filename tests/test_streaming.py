@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyfit.plans import cover, exams, segments
 from tallyfit.plans.cover_inputs import read_plots
-from tallyfit.sources.tables import read_table, stream_path
+from tallyfit.sources.tables import read_table, stream_table
 from tallyfit.storage import OutputFolder, Table
 from tallyfit.streaming import final_tables_sql, ratings
 from tallyfit.streaming.cover import answer_cover_forms
@@ -28,17 +28,18 @@ def run_in_pieces(spark, tmp_path, output, monkeypatch):
     """Deliver a table in three files and run a job after each. The second run dies after its first write."""
 
     def run(job, streamed: str):
-        data_dir = write(tmp_path / "data", **{name: build() for name, build in made_up.TABLES.items() if name != streamed})
+        others = {name: build() for name, build in made_up.TABLES.items() if name != streamed}
+        data_dir = write(tmp_path / "data", **others)
         rows, write_version = made_up.TABLES[streamed](), Table._write
         folder, written = tmp_path / "data" / f"{streamed}.parquet", []
         folder.mkdir()
 
-        def die_in_second_batch(table, frame, version, is_snapshot):
+        def die_in_second_batch(table, frame, version, since):
             if version != 1:
-                return write_version(table, frame, version, is_snapshot)
+                return write_version(table, frame, version, since)
             written.append(table)
             if written[0] is table:
-                write_version(table, frame, version, is_snapshot)
+                write_version(table, frame, version, since)
             raise OSError("stopped")
 
         for no, piece in enumerate(np.array_split(np.random.default_rng(12).permutation(len(rows)), 3)):
@@ -76,22 +77,25 @@ def test_every_rating_ends_in_a_cell_or_in_quarantine(run_in_pieces, made_up_dir
 def test_shoppers_are_placed_with_the_saved_scaler(spark, run_in_pieces, made_up_dir, output):
     points = segments.read_points(spark, made_up_dir)
     segments.known_segments(points).save(output)
-    assert_matches_sql(run_in_pieces(stream_segment_profile, "shoppers"), made_up_dir, final_tables_sql.STREAM_SEGMENT_PROFILE)
+    profile = run_in_pieces(stream_segment_profile, "shoppers")
+    assert_matches_sql(profile, made_up_dir, final_tables_sql.STREAM_SEGMENT_PROFILE)
     assert_same_rows(output.table("shoppers").read().drop("segment"), points)
 
 
 def test_resent_exam_forms_are_answered_once(spark, run_in_pieces, made_up_dir, output):
     answers = run_in_pieces(stream_exam_scoring, "score_requests")
     assert_same_rows(answers, exams.score_forms(output.path, read_table(spark, made_up_dir, "score_requests")))
-    assert_same_rows(answers.select("request_id"), run_sql(made_up_dir, "SELECT DISTINCT request_id FROM score_requests"))
+    requests = run_sql(made_up_dir, "SELECT DISTINCT request_id FROM score_requests")
+    assert_same_rows(answers.select("request_id"), requests)
 
 
 def test_resent_cover_forms_are_answered_once(spark, run_in_pieces, made_up_dir, output):
     cover.train_classifier(read_plots(spark, made_up_dir), output.path, SHORT_TRAINING)
-    forms, soil_types, cover_types = (read_table(spark, made_up_dir, name) for name in ("cover_requests", "soil_types", "cover_types"))
+    soil_types, cover_types = (read_table(spark, made_up_dir, name) for name in ("soil_types", "cover_types"))
+    forms = read_table(spark, made_up_dir, "cover_requests")
 
     def job(spark, data_dir, output_dir):
-        return answer_cover_forms(stream_path(spark, f"{data_dir}/cover_requests.parquet"), output_dir, soil_types, output)
+        return answer_cover_forms(stream_table(spark, data_dir, "cover_requests"), output_dir, soil_types, output)
 
     in_one_batch = cover.classify_forms(output.path, forms, soil_types, cover_types).drop("cover_label")
     assert_same_rows(run_in_pieces(job, "cover_requests"), in_one_batch)
