@@ -13,7 +13,7 @@ from tallyfit.operators.recommend.ratings import LIKED_FROM, RatingMatrix
 from tallyfit.operators.recommend.recommenders import LIST_LENGTH, LatentRecommender, fit_recommender
 from tallyfit.plans.ratings import read_log
 from tallyfit.session import together
-from tallyfit.storage import OutputFolder
+from tallyfit.storage import OutputFolder, checkpoint
 
 QUICK_EVALUATION_USERS = 20
 LIKED_CUTOFFS = (3, 4, 5)
@@ -113,16 +113,17 @@ def precision_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heldout_rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared and absolute error of the two neighbourhood methods' scores, taken as predictions of test ratings."""
-    holdout = Holdout.of(read_log(spark, data_dir))
-    test = holdout.split.test
+    split = split_log(read_log(spark, data_dir))
+    distinct_test = split.test.groupBy("user_id", "movie_id", "rating").agg(F.count("*").alias("n_rows"))
+    matrix, test = together(spark, partial(RatingMatrix.from_log, split.train), partial(checkpoint, distinct_test))
 
     def errors(method: str) -> DataFrame:
-        predicted = fit_recommender(method, holdout.matrix).predict(holdout.matrix, test).where("score IS NOT NULL")
+        predicted = fit_recommender(method, matrix).predict(matrix, test).where("score IS NOT NULL")
         return test.join(predicted, ["user_id", "movie_id"]).agg(
             F.lit(method).alias("rec_method"),
-            F.count("*").alias("n_scored"),
-            mean_squared_error("rating", "score").alias("mse"),
-            mean_absolute_error("rating", "score").alias("mae"),
+            F.expr("coalesce(sum(n_rows), 0) AS n_scored"),
+            mean_squared_error("rating", "score", weight="n_rows").alias("mse"),
+            mean_absolute_error("rating", "score", weight="n_rows").alias("mae"),
         )
 
     user_based, item_based = together(spark, partial(errors, "user_based"), partial(errors, "item_based"))

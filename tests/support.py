@@ -55,8 +55,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir, sql):
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir, sql):
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert [column.type.id for column in actual.columns] == [column.type.id for column in expected.columns]
     assert_same_rows(actual, expected)
