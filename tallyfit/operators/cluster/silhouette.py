@@ -124,21 +124,24 @@ def _merge_nearby(members: DataFrame, axes: list[str]) -> DataFrame:
 
 
 def _block_distances(units: DataFrame, axes: list[str], n_units: int, sizes: PerCluster) -> DataFrame:
-    """Let every two blocks of points meet once, and give each point that block's share of its mean distances."""
-    enough_for_all_cores = math.isqrt(4 * units.sparkSession.sparkContext.defaultParallelism)
+    """Let every two blocks of a clustering meet once, and give each point that block's share of its mean distances."""
+    n_clusterings = max(len(sizes), 1)
+    enough_for_all_cores = math.isqrt(4 * units.sparkSession.sparkContext.defaultParallelism // n_clusterings)
     n_blocks = max(1, math.ceil(n_units / POINTS_PER_BLOCK), min(enough_for_all_cores, n_units // STEP_SHAPE[1]))
     placed = units.withColumn("block", hash_bucket(n_blocks, *axes)).withColumn("other", every_bucket(n_blocks))
     higher, lower = F.greatest("block", "other").cast("bigint"), F.least("block", "other")
-    tile = (F.shiftright(higher * (higher + 1), 1) + lower).cast("int").alias("tile")
-    copies = placed.select(tile, "block", "other", "clustering", "cluster", "weight", "spread", *axes)
+    pair_no = F.shiftright(higher * (higher + 1), 1) + lower
+    copies = placed.withColumn("tile", (pair_no * n_clusterings + F.col("clustering") % n_clusterings).cast("int"))
     coordinates = ", ".join(f"{axis} double" for axis in axes)
     schema = f"clustering int, cluster int, weight bigint, {coordinates}, is_alone boolean, distances array<double>"
-    return map_tiles(copies, n_blocks * (n_blocks + 1) // 2, partial(_tile_distances, axes=axes, sizes=sizes), schema)
+    n_tiles = n_clusterings * n_blocks * (n_blocks + 1) // 2
+    return map_tiles(copies, n_tiles, partial(_tile_distances, axes=axes, sizes=sizes), schema)
 
 
 def _tile_distances(tile: pa.Table, axes: list[str], sizes: PerCluster) -> Iterator[pa.RecordBatch]:
-    for no, cluster_sizes in sizes.items():
-        units = tile.filter(tile["clustering"].to_numpy() == no)
+    clusterings = tile["clustering"].to_numpy()
+    for no in np.unique(clusterings):
+        units, cluster_sizes = tile.filter(clusterings == no), sizes[no]
         block, other, clusters = (units[name].to_numpy() for name in ("block", "other", "cluster"))
         coordinates = np.array([units[axis].to_numpy() for axis in axes]).T
         membership = np.zeros((len(units), len(cluster_sizes)))

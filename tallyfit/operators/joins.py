@@ -12,6 +12,7 @@ from tallyfit.storage import checkpoint, checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
+SAMPLED_ROWS_PER_SALT = 40
 MAX_HOT_KEYS = 100_000
 
 
@@ -43,17 +44,19 @@ class Lookup:
         on = [on] if isinstance(on, str) else list(on)
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return facts.join(F.broadcast(self.rows), on, how)
-        return salted_join(facts, self.rows, on, how)
+        return facts.join(self.rows, on, how) if facts.isStreaming else salted_join(facts, self.rows, on, how)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key's facts over several tasks and copies its lookup rows to each.
 
-    Only the ``MAX_HOT_KEYS`` hottest keys are spread, which bounds their list; the others join as usual.
+    Hot keys are spotted in a sample, and only the ``MAX_HOT_KEYS`` hottest are spread, which bounds their list. All
+    other keys join as usual, so the result is the same whichever keys are chosen.
     """
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
-    n_salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts")
-    counted = facts.groupBy(key_hash.alias("_key")).agg(n_salts).where("_n_salts > 1")
+    share = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    n_salts = F.ceil(F.count("*") / (share * ROWS_PER_SALT)).alias("_n_salts")
+    counted = facts.sample(share, seed=0).groupBy(key_hash.alias("_key")).agg(n_salts).where("_n_salts > 1")
     hot_keys = F.broadcast(checkpoint(counted.orderBy(F.desc("_n_salts"), "_key").limit(MAX_HOT_KEYS)))
     salts = F.coalesce("_n_salts", F.lit(1))
 

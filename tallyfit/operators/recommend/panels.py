@@ -182,11 +182,11 @@ def best_unseen(scorer: Scorer, batch: pa.RecordBatch, k: int) -> dict[str, np.n
     if (shortlist := scorer.shortlist) and len(shortlist.candidates) >= k:
         for viewers in _viewer_steps(batch, unsettled, len(shortlist.candidates)):
             scores = shortlist.score(viewers)
-            lists[viewers.rows] = best = _best_places(scores[:, :-1], shortlist.candidates, viewers.movies, k)
+            lists[viewers.rows] = best = _best_places(scores[:, :-1], shortlist.candidates, viewers, k)
             last, ceiling = best[:, -1], scores[:, -1]
             unsettled[viewers.rows] = ~last["is_filled"] | (last["score"] <= ceiling + 2 / RANK_SCALE)
     for viewers in _viewer_steps(batch, unsettled, len(scorer.candidates)):
-        lists[viewers.rows] = _best_places(scorer.score(viewers), scorer.candidates, viewers.movies, k)
+        lists[viewers.rows] = _best_places(scorer.score(viewers), scorer.candidates, viewers, k)
     row, place = np.nonzero(lists["is_filled"])
     filled = {name: lists[name][row, place] for name in ("movie_id", "score")}
     return {"row": row, "rec_rank": (place + 1).astype(np.int32), **filled}
@@ -210,21 +210,27 @@ def _shortlisted(promise: np.ndarray, values_per_candidate: int) -> np.ndarray:
     return np.sort(np.argsort(-promise)[:length])
 
 
-def _best_places(scores: np.ndarray, candidates: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
+def _best_places(scores: np.ndarray, candidates: np.ndarray, viewers: Viewers, k: int) -> np.ndarray:
     preference, rounded = np.arange(len(candidates) - 1, -1, -1), scores * RANK_SCALE
     keys = np.fmax(np.rint(rounded, out=rounded), _NO_SCORE, out=rounded).astype(np.int64)
     keys <<= POSITION_BITS
     keys += preference
-    positions, is_candidate = locate(candidates, seen)
+    positions, is_candidate = locate(candidates, viewers.movies)
     keys[np.nonzero(is_candidate)[0], positions[is_candidate]] = _SEEN
     keys.partition(-k, axis=1)
     keys = np.sort(keys[:, -k:], axis=1)[:, ::-1]
     positions, places = preference[keys % MAX_PANEL_CANDIDATES], np.empty(keys.shape, dtype=_LIST_PLACE)
     places["movie_id"], places["is_filled"] = candidates[positions], keys != _SEEN
-    places["score"] = scores[np.arange(len(scores))[:, None], positions]
+    places["score"] = _without_noise(scores[np.arange(len(scores))[:, None], positions], viewers.ratings)
     return places
 
 
+def _without_noise(scores: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    """A weighted mean of one of the viewer's ratings is that rating, not its neighbour among the doubles."""
+    matching = np.where(np.abs(scores[:, :, None] - ratings[:, None]) < 1e-13, ratings[:, None], 0).max(axis=2)
+    return np.where(matching > 0, matching, scores)
+
+
 def _viewer_steps(batch: pa.RecordBatch, chosen: np.ndarray, n_candidates: int) -> Iterator[Viewers]:
     """Group the chosen rows by vector length, in steps small enough to stay in the processor's cache."""
     lengths = list_lengths(batch["movies"])

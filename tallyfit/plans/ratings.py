@@ -25,7 +25,7 @@ from tallyfit.storage import OutputFolder
 
 STRONG_MOVIE_SIMILARITY = 0.1
 STRONG_USER_SIMILARITY = 0.8
-NEIGHBOUR_SLACK = 0.1
+NEIGHBOUR_SLACK = 0.2
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten similar users for everyone, with fewer comparisons: nobody left out beats the tenth by over a tenth."""
+    """Ten similar users for everyone, with fewer comparisons: nobody left out beats the tenth by over a fifth."""
     return nearest_neighbours(average_cells(read_log(spark, data_dir)), LIST_LENGTH, slack=NEIGHBOUR_SLACK)
 
 

@@ -91,12 +91,11 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """``movie_id`` and ``title`` from the non-empty lines of Latin-1 catalogue files; ``ok`` or ``malformed``."""
     text = _text_lines(lines.where(is_feed_file("movies")), "ISO-8859-1")
-    split = text.withColumn("fields", raw_fields(F.col("text"), "|")).withColumn("raw_title", F.get("fields", 1))
-    with_id = split.withColumn("raw_id", unquote(F.get("fields", 0))).withColumn(
-        "movie_id", F.when(~is_unclosed(F.col("raw_title")), parse_integer("raw_id"))
-    )
+    split = text.withColumn("fields", F.slice(raw_fields(F.col("text"), "|"), 1, 2))
+    texts = split.withColumns({"id_text": unquote(F.get("fields", 0)), "title": unquote(F.get("fields", 1))})
+    with_id = texts.withColumn("movie_id", F.when(~_ends_unclosed(), parse_integer("id_text")))
     is_read = F.isnotnull("movie_id")
-    title = F.when(is_read, null_if_missing(unquote(F.col("raw_title"))))
+    title = F.when(is_read, null_if_missing(F.col("title")))
     status = F.when(is_read, "ok").otherwise("malformed")
     return with_id.select(*LINE_COLUMNS, "movie_id", title.alias("title"), status.alias("status"))
 
@@ -188,8 +187,12 @@ def _text_lines(lines: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     return filled.select(*LINE_COLUMNS, decode_line(F.col("line_bytes"), encoding).alias("text"))
 
 
+def _ends_unclosed() -> Column:
+    return is_unclosed(F.try_element_at("fields", F.lit(-1)))
+
+
 def _is_broken_line() -> Column:
-    return (F.size("fields") > F.col("n_fields")) | is_unclosed(F.try_element_at("fields", F.lit(-1)))
+    return (F.size("fields") > F.col("n_fields")) | _ends_unclosed()
 
 
 def _typed(lines: DataFrame, texts: Mapping[Field, Column], keep: Sequence[str] = ()) -> DataFrame:

@@ -167,7 +167,7 @@ def file_lines() -> pa.Table:
     titles = (
         b'1|Film 1|x|y\n2|Caf\xe9 "Noir" |x\r\n3|"A | ""B"""|x\n4|"Open|x\n5|NA|x\n'
         b'60\n 61 ||\nx|No id\n|No id\n"62"|"Cut"off|"\n'
-        b'1|Film 1 again\n1|Film 1\n53|\n63|""\n64|"Ends in ""\n\n65|\x85\xa0|\n"66|x'
+        b'1|Film 1 again\n1|Film 1\n53|\n63|""\n64|"Ends in ""\n\n65|\x85\xa0|\n"66|x\n"67'
     )
     header = b"CustomerID,Gender,Age,Annual Income (k$),Spending Score (1-100)"
     customers = (

@@ -1,5 +1,8 @@
 """Real text files, read directly and through the command line. All their content is made up."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyfit.cli import folder_jobs, main
@@ -111,8 +114,12 @@ def test_train_a_classifier_from_a_csv_file_and_classify(run, made_up_dir, tmp_p
     assert_same_rows(output.table("answers").read().where("request_id = 0"), [(0, 0, "Tree 1", None)])
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"^### (\w+)", (Path(__file__).parents[1] / "docs" / "JOBS.md").read_text(), re.MULTILINE)
+    assert set(documented) == {name for name, job in folder_jobs().items() if job.__doc__} == set(folder_jobs())
+
+
 def test_run_any_job_by_name(run, made_up_dir, tmp_path):
-    assert all(job.__doc__ for job in folder_jobs().values())
     assert run("run", "exam_score_histogram", "--data", made_up_dir).table("result").read().count() == 20
     assert run("run", "rating_cells", "--data", made_up_dir).table("quarantine").read().count() == 8
     with pytest.raises(SystemExit, match="no input at"):

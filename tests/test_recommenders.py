@@ -69,6 +69,13 @@ def test_score_worked_out_by_hand(spark, method, score):
     assert_same_rows(lists.where("user_id = 1"), [(1, 1, 30, score)], tolerance=1e-6)
 
 
+def test_a_candidate_linked_to_one_movie_scores_exactly_its_cell(spark):
+    rows = [(0, 0, 3), (0, 0, 3), (0, 0, 4)] + [(user, at, 1 + user / 7) for user in range(1, 12) for at in (0, user)]
+    matrix = RatingMatrix.from_log(spark.createDataFrame(made_up.rating_log(rows)))
+    lists = fit_recommender("item_based", matrix).recommend(matrix).where("user_id = 0")
+    assert_same_rows(lists, [(0, place, place, 10 / 3) for place in range(1, 11)], tolerance=0)
+
+
 def test_unknown_method_is_refused(spark):
     with pytest.raises(ValueError, match="user_based, item_based, svd"):
         fit_recommender("popular", None)
