@@ -8,15 +8,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import bpe
+from tallyfit.llm.embedding_dedup import embedding_duplicates
 from tallyfit.llm.kernels import text_function
 from tallyfit.llm.language_model import fit_language_model
 from tallyfit.llm.minhash import MinHash
+from tallyfit.llm.mixing import cycling_weights, plan_mix
 from tallyfit.llm.near_duplicates import near_duplicate_groups
+from tallyfit.llm.nearest_neighbours import VectorIndex
+from tallyfit.llm.quality import rate_by_labels
 from tallyfit.llm.substring_dedup import remove_repeated_passages
+from tallyfit.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity_model
 from tallyfit.llm.words import text_bytes
+from tallyfit.session import across_cores
 from tallyfit.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+SOURCE_WEIGHTS = (1, 2, 3)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, where vectors of one label are linked from a cosine of 0.93."""
+    found = embedding_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.93, within="label")
+    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other vectors for each vector whose id is a multiple of 100; ``score`` is the distance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = VectorIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    return found.rows.withColumnRenamed("distance", "score").withColumn("audited_recall", F.lit(found.recall))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +71,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=3, min_percent=85))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from the labels of three quarters of them. A score of 0.7 passes."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, n_folds=4)
+    rated = rate_by_labels(docs, read_table(spark, data_dir, "labels").where(~held_out), pass_mark=0.7)
+    return rated.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt from the labels of four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, n_folds=5)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = across_cores(docs.select("doc_id", "text")).withColumn("score", model.score("text"))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS), max_copies=3)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's ``doc_id`` falls into that fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
