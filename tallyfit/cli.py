@@ -14,6 +14,7 @@ from tallyfit import plans, streaming
 from tallyfit.operators.cluster.dbscan import DEFAULT_MIN_POINTS, DEFAULT_RADIUS
 from tallyfit.operators.recommend.ratings import LIKED_FROM
 from tallyfit.operators.recommend.recommenders import LIST_LENGTH, METHODS
+from tallyfit.operators.split import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tallyfit.plans import cover, exams, recommendations, recommender_quality, segments
 from tallyfit.session import build_session
 from tallyfit.sources.deliveries import FEED_FILES, SHOPPER_FIELDS
@@ -64,20 +65,22 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Measure a recommender's precision on a held-out fifth of a log."""
+    """Measure a recommender's precision on a held-out part of a log."""
     log = _input(spark, options.log, FEED_FILES["ratings"], read_rating_file)
     choices = options.k, options.liked_from, options.users
-    return recommender_quality.evaluate_recommender(log, options.method, options.output, *choices)
+    return recommender_quality.evaluate_recommender(log, options.method, options.output, *choices, **_split(options))
 
 
 def _train_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit and save the linear and the quadratic exam-score model. CSV headers are read in lower case."""
-    return exams.train_models(_csv_input(spark, options.students, "student_id"), options.extras, options.output)
+    students = _csv_input(spark, options.students, "student_id")
+    return exams.train_models(students, options.extras, options.output, **_split(options))
 
 
 def _train_exam_from_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit and save both exam-score models from the first CSV file of every folder that matches a pattern."""
-    return exams.train_models_from_lines(read_file_lines(spark, options.folders, "students"), options.output)
+    lines = read_file_lines(spark, options.folders, "students")
+    return exams.train_models_from_lines(lines, options.extras, options.output, **_split(options))
 
 
 def _score_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -88,14 +91,15 @@ def _score_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _segment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Group shoppers by income and spending, with k-means and with DBSCAN."""
     shoppers = _csv_input(spark, options.shoppers, "shopper_id", FEED_FILES["shoppers"])
-    counts = range(2, options.max_segments + 1)
-    return segments.segment_customers(shoppers, options.output, counts, options.radius, options.min_points)
+    choices = range(2, options.max_segments + 1), options.radius, options.min_points, options.seed
+    return segments.segment_customers(shoppers, options.output, *choices)
 
 
 def _train_cover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and save the cover classifier. Run again with the same output folder to resume after a stop."""
-    settings = replace(cover.FULL_MODEL, n_rounds=options.trees, max_depth=options.depth, stride=options.stride)
-    return cover.train_classifier(_csv_input(spark, options.plots, "plot_id"), options.output, settings)
+    settings = replace(cover.FULL_MODEL, n_rounds=options.trees, max_depth=options.depth)
+    plots = _csv_input(spark, options.plots, "plot_id")
+    return cover.train_classifier(plots, options.output, settings, **_split(options))
 
 
 def _classify_cover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,10 +110,17 @@ def _classify_cover(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run any job or stream by name on a folder of Parquet tables. One that stores nothing itself writes `result`."""
-    job = folder_jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, options.data, options.output)
-    return OutputFolder(spark, options.output).table("result").replace(job(spark, options.data))
+    job, choices = folder_jobs()[options.job], {"model_dir": options.model, "refresh": options.refresh}
+    accepted, given = inspect.signature(job).parameters, {name: value for name, value in choices.items() if value}
+    if unknown := given.keys() - accepted:
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    if "output_dir" in accepted:
+        return job(spark, options.data, options.output, **given)
+    return OutputFolder(spark, options.output).table("result").replace(job(spark, options.data, **given))
+
+
+def _split(options: argparse.Namespace) -> dict[str, float]:
+    return {"test_share": options.test_share, "seed": options.seed}
 
 
 def _forms(spark: SparkSession, options: argparse.Namespace, **defaults: str) -> DataFrame:
@@ -164,8 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--liked-from", type=float, default=LIKED_FROM, help="lowest rating that counts as liked")
     evaluate.add_argument("--users", type=int, help="for a quick look, only this many users with the lowest ids")
 
-    add(_train_exam, "students").add_argument("--extras", nargs="*", default=[], help="features besides hours_studied")
-    add(_train_exam_from_files, "folders")
+    exam_trainers = add(_train_exam, "students"), add(_train_exam_from_files, "folders")
+    for command in exam_trainers:
+        command.add_argument("--extras", nargs="*", default=[], help="features besides hours_studied")
 
     segment = add(_segment, "shoppers")
     segment.add_argument("--max-segments", type=int, default=max(segments.SEGMENT_COUNTS))
@@ -175,13 +187,19 @@ def _parser() -> argparse.ArgumentParser:
     train_cover = add(_train_cover, "plots")
     train_cover.add_argument("--trees", type=int, default=cover.FULL_MODEL.n_rounds, help="per class")
     train_cover.add_argument("--depth", type=int, default=cover.FULL_MODEL.max_depth)
-    stride_help = "passes between the starts of two trees; the depth grows them strictly one after another"
-    train_cover.add_argument("--stride", type=int, default=cover.FULL_MODEL.stride, help=stride_help)
+
+    for command in (evaluate, *exam_trainers, train_cover):
+        command.add_argument("--test-share", type=float, default=DEFAULT_TEST_SHARE, help="share of rows held out")
+    for command in (evaluate, *exam_trainers, train_cover, segment):
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     for command in (add(_score_exam, "model"), add(_classify_cover, "model", "soil-types", "cover-types")):
         forms = command.add_mutually_exclusive_group(required=True)
         forms.add_argument("--requests", metavar="PATH")
         forms.add_argument("--field", nargs=2, action="append", metavar=("NAME", "TEXT"), help="one field of one form")
 
-    add(_run, "data").add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="one of %(choices)s")
+    run = add(_run, "data")
+    run.add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="one of %(choices)s")
+    run.add_argument("--model", metavar="PATH", help="for cover jobs, the folder of a saved classifier")
+    run.add_argument("--refresh", action="store_true", help="for the profile stream, compute the similarities anew")
     return parser

@@ -68,13 +68,24 @@ def train_models(
     return _train_and_report(split, "student_id", features, OutputFolder(students.sparkSession, output_dir))
 
 
-def train_models_from_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Like :func:`train_models`, from delivered CSV files. Also writes ``quarantine`` and ``unusable_folders``."""
-    feed = CsvFeed(lines, "students", [field for field in STUDENT_FIELDS if not field.is_optional])
-    parsed = checkpoint(feed.parse(lines))
-    split, output = train_test_split(good_rows(parsed), "line_id"), OutputFolder(lines.sparkSession, output_dir)
+def train_models_from_lines(
+    lines: DataFrame,
+    extras: Sequence[str] = (),
+    output_dir: str | None = None,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Like :func:`train_models`, from delivered CSV files. Also writes ``quarantine`` and ``unusable_folders``.
+
+    Extras that the feed does not know are skipped. A file that lacks one of the others is unusable.
+    """
+    needed = (field for field in STUDENT_FIELDS if not field.is_optional or field.name in extras)
+    feed = CsvFeed(lines, "students", [field._replace(is_optional=False) for field in needed])
+    parsed, output = checkpoint(feed.parse(lines)), OutputFolder(lines.sparkSession, output_dir)
+    split = train_test_split(good_rows(parsed), "line_id", test_share, seed)
+    features = [HOURS, *(name for name in dict.fromkeys(extras) if name in HABIT_EXTRAS)]
     reports = {"quarantine": bad_lines(parsed), "unusable_folders": feed.unusable_folders()}
-    return _train_and_report(split, "line_id", [HOURS], output, **reports)
+    return _train_and_report(split, "line_id", features, output, **reports)
 
 
 def save_models(students: DataFrame, extras: Sequence[str], output: OutputFolder) -> DataFrame:
@@ -113,7 +124,7 @@ def train_exam_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def train_exam_models_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the same training on the pooled CSV files of all student deliveries."""
-    return train_models_from_lines(read_lines(spark, data_dir), output_dir)
+    return train_models_from_lines(read_lines(spark, data_dir), output_dir=output_dir)
 
 
 def score_exam_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyfit.operators.recommend.factorization import factorize
 from tallyfit.operators.recommend.products import MovieProducts
 from tallyfit.operators.recommend.ratings import LIKED_FROM, RatingMatrix
 from tallyfit.operators.recommend.recommenders import LIST_LENGTH, LatentRecommender, fit_recommender
+from tallyfit.operators.split import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tallyfit.plans.ratings import read_log
 from tallyfit.session import together
 from tallyfit.storage import OutputFolder, checkpoint
@@ -27,12 +28,14 @@ def evaluate_recommender(
     k: int = LIST_LENGTH,
     liked_from: float = LIKED_FROM,
     n_users: int | None = None,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write the table ``precision``: the share of list places that hold a movie liked in the test rows.
 
     All training users are evaluated, unless ``n_users`` asks for a quick look at that many lowest ids.
     """
-    holdout = Holdout.of(log)
+    holdout = Holdout.of(log, test_share, seed)
     split, viewers = holdout.split, holdout.matrix
     if n_users is not None:
         viewers = RatingMatrix.from_log(split.train.where(F.col("user_id").isin(lowest_users(split.train, n_users))))

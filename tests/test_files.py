@@ -75,6 +75,8 @@ def test_recommend_and_evaluate_from_text_files(run, movie_folder):
     assert_same_rows(lists.where("user_id = 1"), [(1, 1, 30, "Café (1995)", 3.720485)], tolerance=1e-6)
     result = run("evaluate", "--log", movie_folder, "--method", "svd", "--k", 2).table("precision").read()
     assert result.columns[-1] == "precision_at_2" and result.first()[:2] == (4, 2)
+    halved = run("evaluate", "--log", movie_folder, "--method", "item_based", "--test-share", 0.5, "--seed", 7)
+    assert halved.table("precision").read().first()[:2] == (3, 3)
 
 
 def test_recommend_to_one_viewer(run, movie_folder):
@@ -96,6 +98,19 @@ def test_train_from_csv_files_and_score(spark, run, made_up_dir, tmp_path):
     assert_same_rows(output.table("answers").read(), [(1, "linear", 53.0, None)])
 
 
+def test_extra_features_test_share_and_seed_reach_the_training_from_files(spark, run, tmp_path):
+    (tmp_path / "delivery").mkdir()
+    rows = "".join(f"{hours},{hours % 3},{50 + 2 * hours + 5 * (hours % 3)}\n" for hours in range(20))
+    (tmp_path / "delivery" / "scores.csv").write_text("Hours_Studied,Sleep_Hours,Exam_Score\n" + rows)
+    choices, held_out = ["--folders", tmp_path / "delivery", "--extras", "sleep_hours", "--test-share", 0.4], []
+    for seed in (1, 2):
+        output = run("train-exam-from-files", *choices, "--seed", seed, output=f"seed{seed}")
+        held_out.append({row.line_id for row in output.table("test_predictions").read().collect()})
+    assert exams.load_models(spark, output.path)["linear"].scaler.features == ("hours_studied", "sleep_hours")
+    assert output.table("metrics").read().toPandas().mse.max() < 1e-12
+    assert len(held_out[0]) == len(held_out[1]) == 8 and held_out[0] != held_out[1]
+
+
 def test_segment_a_csv_file(run, tmp_path):
     rows = "".join(f"{no},{20 + 80 * (no % 2) + no / 50},{10 + 70 * (no % 2)}\n" for no in range(1, 21))
     (tmp_path / "Mall_Customers.csv").write_text("CustomerID,Annual Income (k$),Spending Score (1-100)\n" + rows)
