@@ -1,8 +1,8 @@
 """K-means in which every start of every k advances in the same pass over the points.
 
 MLlib fits one model at a time and has no restarts, so a sweep would be ninety fits. Here equal points are merged
-into one weighted point, the starts are warmed up on a bounded grid summary, and then only a few passes over all
-points are needed, each of which returns nothing but sums per centre.
+into one weighted point, all starts are drawn from all points together, and each pass of the iteration returns nothing
+but sums per centre.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.blocks import arrow_blocks, total_over
-from tallyfit.operators.cluster.lloyd import Fit, Tally, add_tallies, converge, settle, spread_start, tally_block
+from tallyfit.operators.cluster.lloyd import Fit, Tally, add_tallies, converge, settle, tally_block
+from tallyfit.operators.cluster.seeding import spread_starts
 from tallyfit.operators.split import DEFAULT_SEED
 from tallyfit.session import in_tasks, task_count
 from tallyfit.storage import checkpoint_measured
@@ -24,7 +25,6 @@ from tallyfit.storage import checkpoint_measured
 DEFAULT_STARTS = 10
 MAX_ITERATIONS = 300
 SHIFT_TOLERANCE = 1e-4
-SUMMARY_CELLS = 6400
 
 FEWEST_POINTS_PER_TASK = 5_000
 POINTS_PER_TASK = 1_000_000
@@ -36,10 +36,8 @@ class WeightedPoints:
     def __init__(self, frame: DataFrame, coordinates: Sequence[Column]):
         self.axes = [f"x{at}" for at in range(len(coordinates))]
         distinct = frame.groupBy(*(value.alias(axis) for value, axis in zip(coordinates, self.axes)))
-        corners = {f"{end}_{axis}": F.expr(f"{end}({axis})") for end in ("min", "max") for axis in self.axes}
-        self.rows, size = checkpoint_measured(distinct.agg(F.count("*").alias("weight")), n=F.count("*"), **corners)
+        self.rows, size = checkpoint_measured(distinct.agg(F.count("*").alias("weight")), n=F.count("*"))
         self.n_distinct = size["n"]
-        self.low, self.high = (np.array([size[f"{end}_{axis}"] for axis in self.axes]) for end in ("min", "max"))
 
 
 def fit_kmeans(
@@ -53,14 +51,13 @@ def fit_kmeans(
 
     Iterations stop at a tolerance that is meant for standardised coordinates.
     """
-    runs = [(k, start) for k in counts if 1 <= k <= points.n_distinct for start in range(n_starts)]
-    if not runs:
+    sizes = [k for k in counts if 1 <= k <= points.n_distinct]
+    if not sizes:
         return {}
     with _point_blocks(points) as blocks:
-        warm_up = partial(_warm_start, *_grid_summary(blocks, points), seed=seed)
-        starts = blocks.context.parallelize(sorted(runs, key=lambda run: run[::-1])).map(warm_up).collect()
-        distinct_starts = {start.round(9).tobytes(): start for start in starts}
-        fits = converge(partial(_tally, blocks), list(distinct_starts.values()), max_iterations, SHIFT_TOLERANCE)
+        # The first k centres of a longer draw are a draw of k centres.
+        starts = [drawn[:k] for drawn in spread_starts(blocks, max(sizes), n_starts, seed) for k in sizes]
+        fits = converge(partial(_tally, blocks), starts, max_iterations, SHIFT_TOLERANCE)
     worst_first = sorted(fits, key=lambda fit: fit.inertias.sum(), reverse=True)
     return dict(sorted({len(fit.centres): fit for fit in worst_first}.items()))
 
@@ -90,26 +87,3 @@ def _as_arrays(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _tally(blocks: RDD, runs: Sequence[np.ndarray]) -> list[Tally]:
     return total_over(blocks, lambda block: tally_block(*block, runs), add_tallies)
-
-
-def _grid_summary(blocks: RDD, points: WeightedPoints) -> tuple[np.ndarray, np.ndarray]:
-    """The centroid and weight of each occupied cell of a grid of at most ``SUMMARY_CELLS`` over the points."""
-    per_axis = max(2, int(SUMMARY_CELLS ** (1 / len(points.axes))))
-    low, extent = points.low[:, None], np.where(points.high > points.low, points.high - points.low, 1.0)[:, None]
-
-    def summarise(block: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        coordinates, weights = block
-        cell = 0
-        for step in np.minimum((coordinates - low) / extent * per_axis, per_axis - 1).astype(np.int64):
-            cell = (cell * per_axis + step) % SUMMARY_CELLS
-        return np.array([np.bincount(cell, weights * term, SUMMARY_CELLS) for term in (1.0, *coordinates)])
-
-    sums = total_over(blocks, summarise, np.add)
-    sums = sums[:, sums[0] > 0]
-    return np.ascontiguousarray(sums[1:] / sums[0]), sums[0]
-
-
-def _warm_start(centroids: np.ndarray, weights: np.ndarray, run: tuple[int, int], seed: int) -> np.ndarray:
-    start = spread_start(centroids, weights, run[0], np.random.default_rng([seed, *run]))
-    (fit,) = converge(partial(tally_block, centroids, weights), [start], MAX_ITERATIONS, SHIFT_TOLERANCE / 100)
-    return fit.moved().centres

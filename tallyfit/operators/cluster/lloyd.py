@@ -37,7 +37,7 @@ TallyRuns = Callable[[Sequence[np.ndarray]], list[Tally]]
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's centre and its squared distance to it. ``points`` has one row per coordinate."""
-    squares = _squared_distances(points, centres)
+    squares = squared_distances(points, centres)
     nearest = squares.min(axis=0)
     is_tied = squares <= nearest + TIE_DISTANCE * (2 * np.sqrt(nearest) + TIE_DISTANCE)
     earliest = np.arange(len(centres), 0, -1, dtype=np.int16)[:, None]
@@ -49,7 +49,7 @@ def tally_block(points: np.ndarray, weights: np.ndarray, runs: Sequence[np.ndarr
     steps = [slice(start, start + POINTS_PER_STEP) for start in range(0, len(weights), POINTS_PER_STEP)]
     tallies = None
     for step in steps:
-        marks = _point_marks(points[:, step])
+        marks = point_marks(points[:, step])
         partial = [_tally(points[:, step], weights[step], marks, centres) for centres in runs]
         tallies = partial if tallies is None else add_tallies(tallies, partial)
     return tallies
@@ -94,21 +94,8 @@ def settle(tally: TallyRuns, centres: np.ndarray, max_iterations: int) -> Fit:
     return fit
 
 
-def spread_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far points, add the one that helps most."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    nearest = _squared_distances(points, points[:, chosen].T)[0]
-    while len(chosen) < k:
-        running = np.cumsum(weights * nearest)
-        trials = np.searchsorted(running, random.random(2 + int(np.log(k))) * running[-1])
-        improved = np.minimum(_squared_distances(points, points[:, trials].T), nearest)
-        best = (improved * weights).sum(axis=1).argmin()
-        chosen.append(trials[best])
-        nearest = improved[best]
-    return points[:, chosen].T
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row for each centre and a column for each point."""
     squares = np.zeros((len(centres), points.shape[1]))
     for values, positions in zip(points, centres.T):
         gaps = values - positions[:, None]
@@ -124,7 +111,7 @@ def _tally(points: np.ndarray, weights: np.ndarray, marks: np.ndarray, centres:
     return sums, (nearest[far], *points[:, far]), int((marks * labels.view(np.uint64)).sum())
 
 
-def _point_marks(points: np.ndarray) -> np.ndarray:
+def point_marks(points: np.ndarray) -> np.ndarray:
     """An odd 64-bit hash of each point."""
     marks = np.zeros(points.shape[1], dtype=np.uint64)
     for values in points:

@@ -95,7 +95,7 @@ def segment_customers(
     """Choose the number of segments by silhouette, and label every shopper with a segment and a density cluster.
 
     Writes ``shoppers``, which is returned, and ``quarantine``, ``sweep``, ``scaler``, ``centres``,
-    ``spending_profile`` and ``density_cluster_sizes``.
+    ``spending_profile``, ``density_cluster_sizes`` and ``segment_chart``: the fitted segments on a 20 by 20 grid.
     """
     spark, points = shoppers.sparkSession, shopper_points(shoppers)
     scaler, output = Scaler.fit(points, FEATURES), OutputFolder(spark, output_dir)
@@ -115,8 +115,8 @@ def segment_customers(
         sweep=sweep.to_table(spark, scaler),
         **model.tables(spark),
     )["shoppers"]
-    profile = _spending_profile(stored, sweep.best_k)
-    output.publish(spending_profile=profile, density_cluster_sizes=_cluster_sizes(stored))
+    profile, chart = _spending_profile(stored, sweep.best_k), _segment_chart(stored, model)
+    output.publish(spending_profile=profile, density_cluster_sizes=_cluster_sizes(stored), segment_chart=chart)
     return stored.select("shopper_id", "k", "segment", "centre_income", "centre_spending", "density_cluster")
 
 
@@ -232,6 +232,15 @@ def segments_by_density_cluster(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.withColumn("segment_share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("segment")))
 
 
+def _segment_chart(labelled: DataFrame, model: SegmentModel) -> DataFrame:
+    """``n_points`` per grid cell and segment, and for each segment one more row that ``is_centre``."""
+    centres = [(*centre, segment, True) for segment, centre in enumerate(model.scaler.to_original(model.centres))]
+    marks = labelled.selectExpr(*FEATURES, "segment", "false AS is_centre")
+    marks = marks.union(small_table(labelled.sparkSession, centres, "x double, y double, segment int, mark boolean"))
+    chart = grid_counts(marks, GRID_AXES, ["segment", "is_centre"], count="n_points")
+    return chart.withColumn("n_points", F.expr("if(is_centre, 0, n_points)"))
+
+
 def _fit_table(spark: SparkSession, scaler: Scaler, fit: Fit) -> DataFrame:
     segments = zip(scaler.to_original(fit.centres), fit.sizes, fit.inertias)
     rows = ((no, *centre, round(size), inertia) for no, (centre, size, inertia) in enumerate(segments))

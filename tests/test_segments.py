@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tallyfit.operators.cluster import components, silhouette
 from tallyfit.operators.cluster.components import connected_components
 from tallyfit.operators.cluster.dbscan import DensityClusters
 from tallyfit.operators.cluster.kmeans import WeightedPoints, fit_kmeans, refine_centres
+from tallyfit.operators.cluster.seeding import spread_starts
 from tallyfit.operators.cluster.segments import SegmentModel
 from tallyfit.operators.cluster.silhouette import silhouettes
 from tallyfit.plans import segments, segments_sql
@@ -107,10 +109,43 @@ def test_five_segments(spark, data_dir, tmp_path):
     assert list(labelled.toPandas().segment) == list(labels)
 
 
-def test_outliers_that_squeeze_the_others_into_one_cell_leave_no_segment_empty(spark):
-    crowd = np.random.default_rng(7).normal(0, 1e-3, (60, 2))
-    (fit,) = fit_kmeans(WeightedPoints(*frame_of(spark, [*crowd, (50, 50)])), [6]).values()
-    assert fit.sizes.min() >= 1 and fit.sizes.sum() == 61
+def test_a_far_outlier_does_not_spoil_any_fit(spark, tmp_path):
+    random = np.random.default_rng(7)
+    groups = np.repeat(segments.KNOWN_CENTRES, 24, axis=0) + random.normal(0, 9, (120, 2))
+    # The crowd is so heavy that the outlier hardly changes the scaling.
+    points = np.vstack([np.tile(groups, (3000, 1)), (9999, 9999)])
+    shoppers = pa.table({"shopper_id": np.arange(len(points)), **dict(zip(segments.FEATURES, points.T))})
+    data_dir, scales = write(tmp_path, shoppers=shoppers), points.std(axis=0)
+
+    def inertia(centres):
+        squares = distances(points[-121:] / scales, np.asarray(centres) / scales).min(axis=1) ** 2
+        return 3000 * squares[:-1].sum() + squares[-1]
+
+    def least(k):
+        starts = (random.choice(groups, n, replace=False) / scales for n in (k, k - 1) for _ in range(30))
+        return min(inertia([*lloyd(groups / scales, start)[0] * scales, points[-1]][:k]) for start in starts)
+
+    fits = [fit for _, fit in segments.segment_count_sweep(spark, data_dir).toPandas().groupby("k")]
+    fits.append(segments.fit_five_segments(spark, data_dir).toPandas())
+    fits.append(segments.segment_shoppers(spark, data_dir).select(*CENTRE).distinct().toPandas())
+    assert max(inertia(fit[CENTRE]) / least(len(fit)) for fit in fits) <= 1.05
+
+
+def test_starts_are_distinct_points_under_any_partitioning(spark):
+    points, weights = np.random.default_rng(8).normal(size=(2, 90)), np.arange(1.0, 91)
+    blocks = [(points[:, at : at + 20], weights[at : at + 20]) for at in range(0, 90, 20)]
+    starts = spread_starts(spark.sparkContext.parallelize(blocks[::-1], 3), 6, n_starts=10, seed=42)
+    assert np.array_equal(spread_starts(spark.sparkContext.parallelize([(points, weights)]), 6, 10, 42), starts)
+    assert np.isin(starts[..., 0], points[0]).all() and all(len(set(start[:, 0])) == 6 for start in starts)
+    assert len(np.unique(starts, axis=0)) == 10
+
+
+def test_the_chart_shows_every_point_and_each_fitted_centre(spark, tmp_path):
+    data_dir = write(tmp_path, shoppers=made_up.shopper_table([(0, 0), (12, 12), (88, 88), (100, 100)] * 2))
+    segments.segment_customers(spark.read.parquet(f"{data_dir}/shoppers.parquet"), f"{tmp_path}/out", counts=[2])
+    cells = [(1, 1, 0, False, 2), (3, 3, 0, False, 2), (18, 18, 1, False, 2), (20, 20, 1, False, 2)]
+    chart = OutputFolder(spark, f"{tmp_path}/out").table("segment_chart").read()
+    assert_same_rows(chart, [*cells, (2, 2, 0, True, 0), (19, 19, 1, True, 0)])
 
 
 def test_fewer_distinct_points_than_segments(spark, tmp_path):
