@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.ragged import (
@@ -31,11 +31,10 @@ from tallyfit.storage import checkpoint
 
 DEFAULT_COMPONENTS = 20
 EXTRA_DIRECTIONS = 24
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 200
 RESIDUAL_TOLERANCE = 1e-3
 RANK_TOLERANCE = 1e-11
 
-MAX_LOCAL_MOVIES = 5_000
 MAX_BROADCAST_FACTOR_BYTES = 256 << 20
 CELLS_PER_STEP = 5_000
 
@@ -86,21 +85,27 @@ class Factorization:
 def factorize(
     products: MovieProducts, n_components: int = DEFAULT_COMPONENTS, seed: int = DEFAULT_SEED
 ) -> Factorization:
-    """The leading components, from the dot products between movies; fewer if the matrix has a lower rank."""
+    """The leading components, from the dot products between movies; fewer if the matrix has a lower rank.
+
+    Fails rather than return components whose residuals are still above the tolerance after the last iteration.
+    """
     if n_components < 1:
         raise ValueError("A factorisation needs at least one component")
     if products.n_movies == 0:
         return Factorization(MovieFactors(products.rows.selectExpr("movie_id", "products AS factors"), 0, 0), (), 0.0)
 
     width = min(2 * n_components + EXTRA_DIRECTIONS, products.n_movies)
-    subspace_type = _LocalSubspace if products.n_movies <= MAX_LOCAL_MOVIES else _DistributedSubspace
-    subspace = subspace_type(products, width, seed)
-    for iteration in range(1, MAX_ITERATIONS + 1):
+    subspace = _Subspace(products, width, seed)
+    for iteration in range(MAX_ITERATIONS):
         values, rotation, residuals = _ritz_pairs(subspace.multiply())
-        if iteration == MAX_ITERATIONS or (iteration > 1 and residuals[:n_components].max() < RESIDUAL_TOLERANCE):
+        worst = residuals[:n_components].max()
+        if iteration and worst < RESIDUAL_TOLERANCE:
             break
-        image_lengths = values * np.hypot(1, residuals)
-        subspace.advance(rotation / image_lengths)
+        # The unwanted eigenvalues lie between 0 and about the last one found. Centring them on 0 damps them faster.
+        shift = values[-1] / 2 if iteration else 0.0
+        subspace.advance(rotation / np.hypot(values - shift, values * residuals), shift)
+    else:
+        raise ArithmeticError(f"The SVD has not converged in {MAX_ITERATIONS} iterations: a residual is {worst:.2g}")
 
     singular_values = tuple(np.sqrt(values[:n_components]).tolist())
     factors = MovieFactors(subspace.rotated(rotation[:, :n_components]), products.n_movies, len(singular_values))
@@ -125,38 +130,8 @@ def _ritz_pairs(inner_products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return values, rotation, np.sqrt(np.maximum(image_squares / values**2 - 1, 0))
 
 
-class _LocalSubspace:
-    """The iteration on a product of at most ``MAX_LOCAL_MOVIES`` rows, which is collected once."""
-
-    def __init__(self, products: MovieProducts, width: int, seed: int):
-        self._spark = products.rows.sparkSession
-        rows = products.rows.select("movie_id", "partners", "products").toArrow()
-        self._ids, position = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
-        self._matrix = np.zeros((len(self._ids), len(self._ids)))
-        columns = np.searchsorted(self._ids, flat_values(rows["partners"]))
-        self._matrix[np.repeat(position, list_lengths(rows["partners"])), columns] = flat_values(rows["products"])
-        self._basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(self._ids), width))).Q
-        self._image = None
-        self.trace = float(self._matrix.trace())
-
-    def multiply(self) -> np.ndarray:
-        """Apply ``G`` to the basis, and return the inner products of both."""
-        self._image = self._matrix @ self._basis
-        both = np.hstack([self._basis, self._image])
-        return both.T @ both
-
-    def advance(self, rotation: np.ndarray) -> None:
-        """Make the rotated image the new basis."""
-        self._basis = self._image @ rotation
-
-    def rotated(self, rotation: np.ndarray) -> DataFrame:
-        """The rotated basis as ``movie_id`` and ``factors``."""
-        factors = pa.table({"movie_id": self._ids, "factors": matrix_rows(self._basis @ rotation)})
-        return self._spark.createDataFrame(factors).coalesce(1)
-
-
-class _DistributedSubspace:
-    """The same steps with the product left on the executors."""
+class _Subspace:
+    """A basis with a row for each movie. Like the product ``G``, it is held and multiplied on the executors."""
 
     def __init__(self, products: MovieProducts, width: int, seed: int):
         self._rows = products.rows.selectExpr("movie_id AS row_id", "partners AS movies", "products AS ratings")
@@ -182,20 +157,21 @@ class _DistributedSubspace:
         sums = both.mapInArrow(inner_products, "slot bigint, value double").groupBy("slot").agg(F.sum("value"))
         return sums.toArrow().sort_by("slot")[1].to_numpy().reshape(size, size)
 
-    def advance(self, rotation: np.ndarray) -> None:
-        """Make the rotated image the new basis."""
-        self._basis = MovieFactors(self._times("image", rotation), self._basis.n_movies, rotation.shape[1])
+    def advance(self, rotation: np.ndarray, shift: float) -> None:
+        """Make the rotated image under ``G - shift`` the new basis."""
+        rows = self._times(F.concat("factors", "image"), np.vstack([-shift * rotation, rotation]))
+        self._basis = MovieFactors(rows, self._basis.n_movies, rotation.shape[1])
 
     def rotated(self, rotation: np.ndarray) -> DataFrame:
         """The rotated basis as ``movie_id`` and ``factors``."""
-        return self._times("factors", rotation)
+        return checkpoint(self._times(F.col("factors"), rotation))
 
-    def _times(self, name: str, rotation: np.ndarray) -> DataFrame:
+    def _times(self, vectors: Column, matrix: np.ndarray) -> DataFrame:
         @F.arrow_udf("array<double>")
-        def times(vectors: pa.Array) -> pa.Array:
-            return matrix_rows(as_matrix(vectors, len(rotation)) @ rotation)
+        def times(rows: pa.Array) -> pa.Array:
+            return matrix_rows(as_matrix(rows, len(matrix)) @ matrix)
 
-        return checkpoint(self._both.select("movie_id", times(name).alias("factors")))
+        return self._both.select("movie_id", times(vectors).alias("factors"))
 
 
 def _sparse_times_dense(movies: pa.Array, ratings: pa.Array, dense: pa.Table, width: int) -> np.ndarray:

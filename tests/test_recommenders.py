@@ -156,8 +156,14 @@ def test_a_matrix_of_low_rank_has_fewer_components(spark, tmp_path):
     assert 1 - 1e-9 < spectrum[-1].cumulative_share <= 1
 
 
-def test_distributed_iteration_finds_the_same_subspace(spark, made_up_dir, monkeypatch):
-    monkeypatch.setattr(factorization, "MAX_LOCAL_MOVIES", 0)
+def test_unconverged_factors_are_refused(spark, made_up_dir, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(factorization, "EXTRA_DIRECTIONS", 0)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        factorize(MovieProducts.of(RatingMatrix.from_log(ratings.read_log(spark, made_up_dir))), n_components=3)
+
+
+def test_a_narrow_subspace_converges_to_the_leading_vectors(spark, made_up_dir):
     found = factorize(MovieProducts.of(RatingMatrix.from_log(ratings.read_log(spark, made_up_dir))), n_components=2)
     _, values, right = np.linalg.svd(dense(valid_rows(made_up_dir)).to_numpy())
     basis = np.stack(found.movie_factors.rows.toPandas().sort_values("movie_id").factors)
