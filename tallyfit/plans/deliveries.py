@@ -118,7 +118,7 @@ def merge_shopper_segments(spark: SparkSession, data_dir: str, output_dir: str |
     def place(table: Table, customers: DataFrame, version: int) -> None:
         _upsert_last_lines(table, model.assign(customers).select("shopper_id", "segment", "line_id"), version)
 
-    _apply_deliveries(lines, "shoppers", feed.parse, output, segments, place)
+    _apply_deliveries(feed.ready_lines(lines), "shoppers", feed.parse, output, segments, place)
     compared = segments.read().join(before.selectExpr("shopper_id", "segment AS old_segment"), "shopper_id", "left")
     return compared.select("shopper_id", "old_segment", "segment")
 

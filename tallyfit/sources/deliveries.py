@@ -114,11 +114,16 @@ class CsvFeed:
         first_with_header = "min(struct(file_name, isnull(line_bytes), line_bytes))"
         first_file = F.expr(f"{first_with_header} FILTER (WHERE file_name IS NOT NULL) AS file")
         chosen = files.distinct().groupBy("folder").agg(first_file)
-        named = chosen.select("folder", "file.file_name", header_names(F.col("file.line_bytes")).alias("names"))
+        named = chosen.select("folder", "file.*", header_names(F.col("file.line_bytes")).alias("names"))
         positions = (
             (F.array_position("names", field.header) - 1).cast("int").alias(f"{field.name}_at") for field in fields
         )
-        self._layouts = Lookup.of(named.select("folder", "file_name", F.size("names").alias("n_fields"), *positions))
+        shape = F.isnotnull("line_bytes").alias("has_header"), F.size("names").alias("n_fields")
+        self._layouts = Lookup.of(named.select("folder", "file_name", *shape, *positions))
+
+    def ready_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines of the files whose first line has arrived. The others cannot be judged yet."""
+        return self._layouts.attach(lines, ["folder", "file_name"]).where("has_header").select(*lines.columns)
 
     def unusable_folders(self) -> DataFrame:
         """The folders that yield nothing, with the ``reason`` ``missing_file`` or ``missing_column``."""

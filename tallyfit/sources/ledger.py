@@ -9,29 +9,30 @@ from tallyfit.operators.joins import Lookup, lookup_join
 from tallyfit.storage import Table
 
 STARTING_VERSION = 0
-FILE_KEY = ["folder", "file_name"]
+STRETCH_KEY = ["folder", "file_name", "stretch"]
 
 
 def unapplied_batches(lines: DataFrame, ledger: Table, targets: Sequence[Table]) -> Iterator[tuple[int, DataFrame]]:
     """Numbered batches of lines, each of which the caller must write to all ``targets`` under that number.
 
-    The ledger records a batch, as a range of line numbers per file, before it is handed out. After a stop the same
-    batch comes again under the same number, and the targets that already have it ignore it.
+    The ledger records a batch before it is handed out, with one bit for each line in stretches of 64, so the lines of
+    a file may arrive in any order. After a stop the same batch comes again under the same number, and the targets
+    that already have it ignore it.
     """
-    planned, new_lines = ledger.versions(), lines
+    marked = lines.selectExpr("*", "shiftright(line_no, 6) AS stretch", "shiftleft(1L, int(line_no & 63)) AS line_bit")
+
+    def lines_of(batch: Lookup) -> DataFrame:
+        return batch.attach(marked, STRETCH_KEY).where("line_bits & line_bit <> 0").select(*lines.columns)
+
+    planned, new_lines = ledger.versions(), marked
     if planned:
         if not all(planned[-1] in target.versions() for target in targets):
-            yield planned[-1], _lines_of(Lookup.of(ledger.written_in(planned[-1])), lines)
-        applied = ledger.read().groupBy(*FILE_KEY).agg(F.max("last_line").alias("applied_up_to"))
-        new_lines = lookup_join(lines, applied, FILE_KEY, "left").where("line_no > coalesce(applied_up_to, 0)")
+            yield planned[-1], lines_of(Lookup.of(ledger.written_in(planned[-1])))
+        applied = ledger.read().groupBy(*STRETCH_KEY).agg(F.bit_or("line_bits").alias("applied"))
+        new_lines = lookup_join(marked, applied, STRETCH_KEY, "left").where("coalesce(applied, 0) & line_bit = 0")
 
-    ranges = new_lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    batch = Lookup.of(ranges)
+    batch = Lookup.of(new_lines.groupBy(*STRETCH_KEY).agg(F.bit_or("line_bit").alias("line_bits")))
     if batch.n_rows or not planned:
         version = max(planned, default=STARTING_VERSION) + 1
         ledger.append(batch.rows, version)
-        yield version, _lines_of(batch, lines)
-
-
-def _lines_of(batch: Lookup, lines: DataFrame) -> DataFrame:
-    return batch.attach(lines, FILE_KEY).where("line_no BETWEEN first_line AND last_line").select(*lines.columns)
+        yield version, lines_of(batch)

@@ -113,3 +113,21 @@ def test_no_line_counts_twice_when_a_run_stops_halfway(spark, tmp_path, monkeypa
     write(data_dir, file_lines=lines)
     for _ in range(2):
         assert_matches_sql(job(spark, data_dir, output_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        deliveries.load_rating_files,
+        deliveries.merge_rating_files,
+        deliveries.merge_movie_files,
+        deliveries.merge_shopper_segments,
+    ],
+)
+def test_each_line_counts_once_when_the_tail_comes_first_and_a_gap_last(spark, made_up_dir, tmp_path, job):
+    lines, tables = made_up.file_lines(), {name: build() for name, build in made_up.TABLES.items()}
+    numbers, folders = lines["line_no"].to_numpy(), [str(tmp_path / name) for name in ("in_pieces", "at_once")]
+    for arrived in (numbers > 6, (numbers > 6) | (numbers < 3), numbers > 0):
+        result = job(spark, write(tmp_path / "data", **tables | {"file_lines": lines.filter(arrived)}), folders[0])
+    assert_same_rows(result, job(spark, made_up_dir, folders[1]))
+    assert_same_rows(*(OutputFolder(spark, folder).table("quarantine").read() for folder in folders))
