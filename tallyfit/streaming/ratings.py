@@ -18,6 +18,7 @@ from tallyfit.storage import OutputFolder, Table, checkpoint
 from tallyfit.streaming.sinks import append_all, drain, first_of_each_request, upsert_all
 
 CELL_KEY = ["user_id", "movie_id"]
+PAIR_KEY = ["movie_a", "movie_b"]
 SECONDS_PER_DAY = 86_400
 START_OF_YEAR_10000 = 253_402_300_800
 
@@ -46,19 +47,20 @@ def keep_daily_ratings(log: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def keep_movie_similarity(log: DataFrame, output: OutputFolder) -> DataFrame:
-    """Keep ``similarity`` current for ``movie_a <= movie_b``, at a cost that depends only on the users who changed.
+    """Keep ``similarity`` current for ``movie_a <= movie_b``, upserting only the pairs that a batch affects.
 
-    The table keeps each pair's dot product. A batch takes out the products of its users' old vectors, puts in those
-    of their new ones, and divides all pairs by the new norms.
+    Those are the pairs of a movie with a changed cell, whose norm has changed. The table keeps each pair's dot
+    product; a batch takes out the products of its users' old vectors and puts in those of their new ones. The stored
+    cells and pairs are scanned for the affected rows, but the others are neither multiplied nor written again.
     """
-    cells, pairs = output.table("cells", CELL_KEY), output.table("similarity")
+    cells, pairs = output.table("cells", CELL_KEY), output.table("similarity", PAIR_KEY)
 
     def update(changed: DataFrame, batch_no: int) -> None:
         changed = checkpoint(changed)
         together(
             output.spark,
             partial(cells.upsert, changed, batch_no),
-            lambda: pairs.replace(_with_cosines(_products_after(changed, cells, pairs, batch_no - 1)), batch_no),
+            lambda: pairs.upsert(_affected_pairs(changed, cells, pairs, batch_no - 1), batch_no),
         )
 
     drain(average_cells(log), output, "similarity", update, mode="update")
@@ -102,33 +104,43 @@ def stream_movie_similarity(spark: SparkSession, data_dir: str, output_dir: str
     return pairs.where("movie_a < movie_b").select("movie_a", "movie_b", "similarity", "n_common")
 
 
-def stream_profile_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log's movie similarities, then answer each arriving profile from them, once."""
+def stream_profile_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Answer each arriving profile once, from movie similarities that are stored at the first run or on ``refresh``."""
     output = OutputFolder(spark, output_dir)
-    similarity = movie_similarity(spark, data_dir, output.path)
+    stored = output.table("similarity")
+    similarity = stored.read() if stored.exists() and not refresh else movie_similarity(spark, data_dir, output.path)
     requests = stream_table(spark, data_dir, "profile_requests")
     return answer_profiles(requests, similarity, read_catalogue(spark, data_dir), output)
 
 
-def _products_after(changed: DataFrame, cells: Table, pairs: Table, previous: int) -> DataFrame:
+def _affected_pairs(changed: DataFrame, cells: Table, pairs: Table, previous: int) -> DataFrame:
     if not cells.exists(as_of=previous):
-        return _products(changed)
-    users = Lookup.of(changed.select("user_id").distinct())
-    old = checkpoint(users.attach(cells.read(as_of=previous), "user_id", "left_semi"))
+        products = checkpoint(_products(changed))
+        return _with_cosines(products, _squares(products))
+    users, movies = (Lookup.of(changed.select(name).distinct()) for name in CELL_KEY)
+    old, stored = checkpoint(users.attach(cells.read(previous), "user_id", "left_semi")), pairs.read(previous)
     added = _products(changed.unionByName(old.join(changed, CELL_KEY, "left_anti")))
-    removed = _products(old).selectExpr("movie_a", "movie_b", "-product AS product", "-n_common AS n_common")
-    terms = added.union(removed).union(pairs.read(as_of=previous).select(*added.columns))
-    return terms.groupBy("movie_a", "movie_b").agg(*(F.sum(name).alias(name) for name in ("product", "n_common")))
+    removed = _products(old).selectExpr(*PAIR_KEY, "-product AS product", "-n_common AS n_common")
+    terms = added.union(removed).union(stored.select(*added.columns))
+    as_a, as_b = (movies.renamed({"movie_id": name}) for name in PAIR_KEY)
+    only_by_b = as_b.attach(as_a.attach(terms, "movie_a", "left_anti"), "movie_b", "left_semi")
+    affected = as_a.attach(terms, "movie_a", "left_semi").unionByName(only_by_b).groupBy(*PAIR_KEY)
+    products = checkpoint(affected.agg(*(F.sum(name).alias(name) for name in ("product", "n_common"))))
+    return _with_cosines(products, _squares(products).union(movies.attach(_squares(stored), "movie_id", "left_anti")))
 
 
 def _products(cells: DataFrame) -> DataFrame:
     return unpack_entries(product_rows(RatingMatrix.from_cells(cells))).where("movie_a <= movie_b").drop("diagonal")
 
 
-def _with_cosines(products: DataFrame) -> DataFrame:
-    pairs = checkpoint(products)
-    squares = Lookup.of(pairs.where("movie_a = movie_b").selectExpr("movie_a AS movie_id", "product AS square"))
+def _squares(products: DataFrame) -> DataFrame:
+    return products.where("movie_a = movie_b").selectExpr("movie_a AS movie_id", "product AS square")
+
+
+def _with_cosines(products: DataFrame, squares: DataFrame) -> DataFrame:
+    pairs, lookup = products, Lookup.of(squares)
     for side in "ab":
-        named = squares.renamed({"movie_id": f"movie_{side}", "square": f"square_{side}"})
-        pairs = named.attach(pairs, f"movie_{side}")
+        pairs = lookup.renamed({"movie_id": f"movie_{side}", "square": f"square_{side}"}).attach(pairs, f"movie_{side}")
     return pairs.select(*products.columns, cosine("product", "square_a", "square_b").alias("similarity"))

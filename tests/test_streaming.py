@@ -68,6 +68,23 @@ def test_final_table(run_in_pieces, made_up_dir, job, streamed):
     assert_matches_sql(run_in_pieces(job, streamed), made_up_dir, getattr(final_tables_sql, job.__name__.upper()))
 
 
+def test_a_small_batch_writes_only_the_pairs_of_its_movie(spark, tmp_path, output):
+    (folder := tmp_path / "movie_ratings.parquet").mkdir()
+    chain = [(user, user + step, 1 + user % 5) for user in range(30) for step in range(3)]
+    for no, rows in enumerate([chain, [(10, 10, 5)]]):
+        pq.write_table(made_up.rating_log(rows), folder / f"part-{no}.parquet")
+        result = ratings.stream_movie_similarity(spark, str(tmp_path), output.path)
+    assert_matches_sql(result, tmp_path, final_tables_sql.STREAM_MOVIE_SIMILARITY)
+    written = output.table("similarity").written_in(1).select("movie_a", "movie_b")
+    assert_same_rows(written, [(8, 10), (9, 10), (10, 10), (10, 11), (10, 12)])
+
+
+def test_a_resumed_profile_stream_keeps_its_similarities_until_refreshed(spark, made_up_dir, output):
+    for refresh, versions in [(False, [0]), (False, [0]), (True, [0, 1])]:
+        ratings.stream_profile_recommendations(spark, made_up_dir, output.path, refresh)
+        assert output.table("similarity").versions() == versions
+
+
 def test_every_rating_ends_in_a_cell_or_in_quarantine(run_in_pieces, made_up_dir, output):
     cells = run_in_pieces(ratings.stream_rating_cells, "movie_ratings")
     assert_matches_sql(cells, made_up_dir, final_tables_sql.STREAM_RATING_CELLS)
