@@ -9,6 +9,7 @@ from tallyfit.operators.joins import lookup_join
 from tallyfit.operators.ranking import top_k, top_k_per_group
 from tallyfit.operators.recommend.evaluation import liked_movies, split_log
 from tallyfit.operators.recommend.factorization import factorize
+from tallyfit.operators.recommend.neighbour_buckets import approximate_neighbours
 from tallyfit.operators.recommend.neighbours import nearest_neighbours, similar_pairs
 from tallyfit.operators.recommend.products import MovieProducts
 from tallyfit.operators.recommend.ratings import (
@@ -25,7 +26,6 @@ from tallyfit.storage import OutputFolder
 
 STRONG_MOVIE_SIMILARITY = 0.1
 STRONG_USER_SIMILARITY = 0.8
-NEIGHBOUR_SLACK = 0.2
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,8 @@ def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten similar users for everyone, with fewer comparisons: nobody left out beats the tenth by over a fifth."""
-    return nearest_neighbours(average_cells(read_log(spark, data_dir)), LIST_LENGTH, slack=NEIGHBOUR_SLACK)
+    """Ten similar users for everyone, most of them the nearest, from a bounded number of comparisons per rating."""
+    return approximate_neighbours(RatingMatrix.from_log(read_log(spark, data_dir)), LIST_LENGTH)
 
 
 def svd_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tallyfit.operators import joins
-from tallyfit.operators.recommend import meetings, neighbours
+from tallyfit.operators.recommend import meetings, neighbour_buckets, neighbours
+from tallyfit.operators.recommend.ratings import RatingMatrix
 from tallyfit.plans import ratings, ratings_sql
 from tests import made_up
 from tests.support import assert_matches_sql, run_sql, write
@@ -37,7 +38,7 @@ def test_crowded_movies(spark, crowded_dir, monkeypatch, job, sql, is_cut_finely
     assert_matches_sql(job(spark, crowded_dir), crowded_dir, sql)
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir):
+def assert_mostly_the_true_neighbours(spark, data_dir):
     found = ratings.nearest_users_approx(spark, data_dir).toPandas().sort_values(["user_id", "neighbour_rank"])
     exact = run_sql(data_dir, ratings_sql.NEAREST_USERS).to_pandas()
     pairs = run_sql(data_dir, f"WITH {ratings_sql.ALL_CELLS}, {ratings_sql.USER_PAIRS} FROM user_pairs").to_pandas()
@@ -45,6 +46,26 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir):
     np.testing.assert_allclose(found.similarity, truth)
     assert (found.user_id != found.neighbour_id).all() and not found.duplicated(["user_id", "neighbour_id"]).any()
     assert (found.neighbour_rank == found.groupby("user_id").cumcount() + 1).all()
-    tenth, tenth_found = (lists.groupby("user_id").similarity.min() for lists in (exact, found))
+    assert found.groupby("user_id").size().equals(exact.groupby("user_id").size())
+    tenth = exact.groupby("user_id").similarity.min()
     assert (found.similarity >= found.user_id.map(tenth) - 1e-9).sum() >= 0.9 * len(exact)
-    assert (tenth <= tenth_found * (1 + ratings.NEIGHBOUR_SLACK) + 1e-9).all()
+
+
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir):
+    assert_mostly_the_true_neighbours(spark, data_dir)
+
+
+def test_approximate_neighbours_when_crowded_buckets_are_split(spark, crowded_dir, monkeypatch):
+    for name, value in {"USERS_PER_MEETING": 30, "USERS_PER_TILE": 80, "CELLS_PER_STEP": 500}.items():
+        monkeypatch.setattr(neighbour_buckets, name, value)
+    assert_mostly_the_true_neighbours(spark, crowded_dir)
+
+
+def test_candidates_per_user_stop_growing_with_the_number_of_users(spark):
+    def candidates_per_user(n_users):
+        random = np.random.default_rng(n_users)
+        rows = [(user, random.integers(12), random.integers(1, 6)) for user in range(n_users) for _ in range(4)]
+        seats = neighbour_buckets.bucket_seats(RatingMatrix.from_log(spark.createDataFrame(made_up.rating_log(rows))))
+        return seats.join(neighbour_buckets.bucket_offers(seats, 10), "bucket").count() / n_users
+
+    assert candidates_per_user(10_000) < 1.1 * candidates_per_user(1_000)
