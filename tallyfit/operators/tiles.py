@@ -1,12 +1,14 @@
 """Running a NumPy kernel on tiles: groups of rows whose size the caller has bounded."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TASKS_PER_CORE = 16
+TASKS_PER_CORE = 16
+MAX_TILES_PER_TASK = 8
 
 
 def hash_bucket(n_buckets: int, *columns: Column | str) -> Column:
@@ -20,8 +22,12 @@ def every_bucket(n_buckets: int) -> Column:
 
 
 def tasks_for_tiles(rows: DataFrame, n_tiles: int) -> int:
-    """A task per tile, or several tiles per task if there are very many, whose results then merge before a shuffle."""
-    return min(n_tiles, MAX_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    """A task per tile, or a few tiles per task if there are very many, whose results then merge before a shuffle.
+
+    The work of a task is bounded however few cores the cluster has at the moment.
+    """
+    for_cores = min(n_tiles, TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return max(for_cores, math.ceil(n_tiles / MAX_TILES_PER_TASK))
 
 
 def map_tiles(
