@@ -105,11 +105,11 @@ def product_rows(matrix: RatingMatrix, weighting: Weighting = plain_ratings) ->
         in_place = vectors.select("movies", "ratings").coalesce(tasks_for_tiles(vectors, n_shards))
         return _add_shards(in_place.mapInArrow(multiply_in_place, PRODUCT_ROW_SCHEMA))
 
-    first_tile = hash_bucket(n_shards, matrix.owner) * n_stripes
-    tiles = F.transform("movies", lambda movie: first_tile + hash_bucket(n_stripes, movie))
-    placed = vectors.select("movies", "ratings", tiles.alias("tile_of_cell"))
-    copies = placed.withColumn("tile", F.explode_outer(F.array_distinct("tile_of_cell")))
-    rows = map_tiles(copies, n_shards * n_stripes, kernel, PRODUCT_ROW_SCHEMA)
+    stripes = F.transform("movies", lambda movie: hash_bucket(n_stripes, movie)).alias("stripe_of_cell")
+    placed = vectors.select("movies", "ratings", stripes, hash_bucket(n_shards, matrix.owner).alias("shard"))
+    copies = placed.withColumn("stripe", F.explode_outer(F.array_distinct("stripe_of_cell")))
+    tiled = copies.withColumn("tile", F.col("shard") * n_stripes + F.col("stripe")).drop("shard")
+    rows = map_tiles(tiled, n_shards * n_stripes, kernel, PRODUCT_ROW_SCHEMA)
     return rows if n_shards == 1 else _add_shards(rows)
 
 
@@ -147,8 +147,8 @@ def _multiply_tile(tile: pa.Table, weighting: Weighting) -> Iterator[pa.RecordBa
     left, right = weighting(flat_values(tile["ratings"]), row_of_cell)
 
     own_cells = np.arange(len(row_of_cell))
-    if "tile" in tile.column_names:
-        own_cells = np.flatnonzero(flat_values(tile["tile_of_cell"]) == tile["tile"][0].as_py())
+    if "stripe" in tile.column_names:
+        own_cells = np.flatnonzero(flat_values(tile["stripe_of_cell"]) == tile["stripe"][0].as_py())
     own_cells = own_cells[np.argsort(movie_of_cell[own_cells], kind="stable")]
     starts, n_raters = equal_runs(movie_of_cell[own_cells])
     for step in budget_slices(np.add.reduceat(lengths[row_of_cell[own_cells]], starts), PRODUCTS_PER_STEP):

@@ -46,3 +46,9 @@ def made_up_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request, made_up_dir):
     return made_up_dir if request.param == "made_up" else str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    """The sample tables of medium size."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
