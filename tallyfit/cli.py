@@ -71,6 +71,13 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return recommender_quality.evaluate_recommender(log, options.method, options.output, *choices, **_split(options))
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure all three recommenders on each of several splits of a log."""
+    log = _input(spark, options.log, FEED_FILES["ratings"], read_rating_file)
+    splits = options.split or recommender_quality.COMPARED_SPLITS
+    return recommender_quality.compare_methods(log, splits, options.output)
+
+
 def _train_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit and save the linear and the quadratic exam-score model. CSV headers are read in lower case."""
     students = _csv_input(spark, options.students, "student_id")
@@ -80,7 +87,8 @@ def _train_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _train_exam_from_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit and save both exam-score models from the first CSV file of every folder that matches a pattern."""
     lines = read_file_lines(spark, options.folders, "students")
-    return exams.train_models_from_lines(lines, options.extras, options.output, **_split(options))
+    train = exams.train_models_per_folder if options.each else exams.train_models_from_lines
+    return train(lines, options.extras, options.output, **_split(options))
 
 
 def _score_exam(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -175,7 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--liked-from", type=float, default=LIKED_FROM, help="lowest rating that counts as liked")
     evaluate.add_argument("--users", type=int, help="for a quick look, only this many users with the lowest ids")
 
+    split = {"nargs": 2, "type": int, "action": "append", "metavar": ("SEED", "TEST_PERCENT")}
+    add(_compare, "log").add_argument("--split", **split, help="may be repeated")
+
     exam_trainers = add(_train_exam, "students"), add(_train_exam_from_files, "folders")
+    exam_trainers[1].add_argument("--each", action="store_true", help="fit each folder alone")
     for command in exam_trainers:
         command.add_argument("--extras", nargs="*", default=[], help="features besides hours_studied")
 

@@ -83,8 +83,8 @@ class NormalEquations:
             for at, by_fold in enumerate(zip(*(scaler.standardized_sql() for scaler in scalers)))
         ]
         terms = polynomial_terms(len(features), 2)
-        gram = [[_product_sql("1D", row + column) for column in terms] for row in terms]
-        moments = [_product_sql("_y", term) for term in terms]
+        gram = [[product_sql("1D", row + column) for column in terms] for row in terms]
+        moments = [product_sql("_y", term) for term in terms]
         distinct = list(dict.fromkeys(itertools.chain(*gram, moments)))
         rows = frame.withColumn("_fold", fold).selectExpr("_fold", f"{quoted(target)} AS _y", *scaled)
         summed = rows.groupBy("_fold").agg(F.expr(f"array({', '.join(f'sum({sql})' for sql in distinct)})"))
@@ -108,7 +108,7 @@ class NormalEquations:
         every_term = polynomial_terms(n_features, 2)
         terms = (tuple(sorted(positions[at] for at in term)) for term in polynomial_terms(len(positions), degree))
         used = [every_term.index(term) for term in terms]
-        weights = _least_norm_solution(self.gram[np.ix_(used, used)], self.moments[used])
+        weights = least_norm_solution(self.gram[np.ix_(used, used)], self.moments[used])
         return PolynomialModel(self.scaler.restricted(positions), degree, tuple(weights.tolist()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -152,7 +152,7 @@ def held_out_errors(
     if cases:
         paired = rows.selectExpr("*", f"inline(array({', '.join(cases)})) AS (_no, _fold, _model)")
         scaled = (f"({quoted(x)} - _model[{2 * at}]) / _model[{2 * at + 1}] AS _z{at}" for at, x in enumerate(features))
-        predicted = " + ".join(_product_sql(f"_model[{at}]", term) for at, term in enumerate(terms, 2 * len(features)))
+        predicted = " + ".join(product_sql(f"_model[{at}]", term) for at, term in enumerate(terms, 2 * len(features)))
         matching = paired.where("fold = _fold" if folds else "true")
         scored = matching.selectExpr("*", *scaled).withColumn("_predicted", F.expr(predicted))
         summary = scored.groupBy("_no").agg(*regression_errors(target, "_predicted"))
@@ -203,11 +203,12 @@ def models_from_table(table: DataFrame) -> dict[str, PolynomialModel]:
     return models
 
 
-def _product_sql(first: str, positions: Sequence[int]) -> str:
+def product_sql(first: str, positions: Sequence[int]) -> str:
+    """SQL for ``first`` times the standardised features ``_z0``, ``_z1``, ... at those positions."""
     return " * ".join([first, *(f"_z{at}" for at in sorted(positions))])
 
 
-def _least_norm_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+def least_norm_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Judge the rank with all terms at one length, so that a large term cannot hide a small one."""
     lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
     values, vectors = np.linalg.eigh(gram / np.outer(lengths, lengths))

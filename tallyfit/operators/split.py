@@ -4,10 +4,11 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import column
+from tallyfit.operators.joins import lookup_join
 
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
@@ -57,6 +58,26 @@ def train_test_split(
     return Split(frame.withColumn("is_test", is_test), n_train, n_test)
 
 
+def split_per_group(
+    frame: DataFrame, group: str, id_column: str, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``is_test`` as :func:`train_test_split` would within each group.
+
+    Rows are counted by their digests' leading digits, and only those that share the digits of the cut are sorted.
+    """
+    share, digest = _exact_share(test_share), row_digest(id_column, seed)
+    digests = frame.select(group, digest.alias("digest"), F.left(digest, F.lit(DIGITS_PER_PASS)).alias("prefix"))
+    n_rows, n_through = (F.sum("count").over(Window.partitionBy(group).orderBy(*order)) for order in ([], ["prefix"]))
+    rounded_up = n_rows.cast("decimal(19)") * share.numerator + (share.denominator - 1)
+    n_test = F.call_function("div", rounded_up, F.lit(share.denominator))
+    needed = (n_test - n_through + F.col("count")).alias("needed")
+    borders = digests.groupBy(group, "prefix").count().select("*", needed).where("needed BETWEEN 1 AND count")
+    place = F.row_number().over(Window.partitionBy(group).orderBy("digest"))
+    cuts = lookup_join(digests, borders, [group, "prefix"]).withColumn("place", place).where("place = needed")
+    marked = lookup_join(frame, cuts.select(group, F.col("digest").alias("_cut")), group, "left")
+    return marked.withColumn("is_test", digest <= F.coalesce("_cut", F.lit(""))).drop("_cut")
+
+
 def holdout_rule(
     frame: DataFrame, id_column: str, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> tuple[Column, int, int]:
@@ -66,10 +87,8 @@ def holdout_rule(
     that band and lists the digests inside it. Only where these are too many, or the cut is not among them, do
     further passes count rows by the digests' leading digits. Nothing but counts is ever shuffled.
     """
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    n_rows = frame.count()
-    n_test = math.ceil(n_rows * Fraction(str(test_share)))
+    share, n_rows = _exact_share(test_share), frame.count()
+    n_test = math.ceil(n_rows * share)
     if n_test in (0, n_rows):
         return F.lit(n_test > 0), n_rows - n_test, n_test
 
@@ -88,6 +107,12 @@ def holdout_rule(
         n_inside = n_inside if prefix else n_rows
 
 
+def _exact_share(test_share: float) -> Fraction:
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
+    return Fraction(str(test_share))
+
+
 def _digest_at(share: float) -> str:
     """The digest below which this share of all possible digests lies."""
     return AFTER_ANY_DIGIT if share >= 1 else f"{int(max(share, 0) * 16**12):012x}"

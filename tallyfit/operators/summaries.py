@@ -36,17 +36,29 @@ def histogram(frame: DataFrame, name: str, n_bins: int = DEFAULT_BINS, count: st
     empty = small_table(frame.sparkSession, ((bin_no, 0) for bin_no in bins), "bin_no int, n bigint")
     binned = frame.select(bin_number(name, low, high, n_bins).alias("bin_no"), F.lit(1).alias("n"))
     counts = binned.unionByName(empty).groupBy("bin_no").agg(F.sum("n").alias(count))
-    lower, upper = (low + (F.col("bin_no") - back) * (high - low) / n_bins for back in (1, 0))
+    lower, upper = _bin_edges("bin_no", low, high, n_bins)
     return counts.select("bin_no", lower.alias("lower_edge"), upper.alias("upper_edge"), count)
 
 
 def grid_counts(
-    frame: DataFrame, axes: Mapping[str, str], by: Sequence[str] = (), n_bins: int = DEFAULT_BINS, count: str = "n_rows"
+    frame: DataFrame,
+    axes: Mapping[str, str],
+    by: Sequence[str] = (),
+    n_bins: int = DEFAULT_BINS,
+    count: str = "n_rows",
+    with_edges: bool = False,
 ) -> DataFrame:
-    """Count rows per non-empty grid cell and group. ``axes`` maps each output column to the column it bins."""
-    extents = value_ranges(frame, list(axes.values()))
-    bins = (
-        bin_number(name, *(extent or (0.0, 1.0)), n_bins).alias(axis)
-        for (axis, name), extent in zip(axes.items(), extents)
-    )
-    return frame.groupBy(*bins, *by).agg(F.count("*").alias(count))
+    """Count rows per non-empty grid cell and group. ``axes`` maps each output column to the column it bins.
+
+    ``with_edges`` adds where each bin begins and ends, as the axis's name with ``_from`` and ``_to``.
+    """
+    extents = {axis: extent or (0.0, 1.0) for axis, extent in zip(axes, value_ranges(frame, list(axes.values())))}
+    bins = (bin_number(name, *extents[axis], n_bins).alias(axis) for axis, name in axes.items())
+    cells = frame.groupBy(*bins, *by).agg(F.count("*").alias(count))
+    for axis in axes if with_edges else ():
+        cells = cells.withColumns(dict(zip((f"{axis}_from", f"{axis}_to"), _bin_edges(axis, *extents[axis], n_bins))))
+    return cells
+
+
+def _bin_edges(number: str, low: float, high: float, n_bins: int) -> list[Column]:
+    return [low + (F.col(number) - back) * (high - low) / n_bins for back in (1, 0)]

@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.features import design_row
+from tallyfit.functions.features import design_row, polynomial_terms, term_name
 from tallyfit.functions.numbers import any_of, column, parse_number
+from tallyfit.operators.grouped_regression import fit_per_group, predict_per_group
+from tallyfit.operators.metrics import regression_errors
 from tallyfit.operators.prepare import complete_rows, present_columns, require_columns
 from tallyfit.operators.regression import (
     ERROR_COLUMNS,
@@ -19,7 +21,14 @@ from tallyfit.operators.regression import (
     models_to_table,
 )
 from tallyfit.operators.scaling import Scaler
-from tallyfit.operators.split import DEFAULT_SEED, DEFAULT_TEST_SHARE, Split, fold_number, train_test_split
+from tallyfit.operators.split import (
+    DEFAULT_SEED,
+    DEFAULT_TEST_SHARE,
+    Split,
+    fold_number,
+    split_per_group,
+    train_test_split,
+)
 from tallyfit.operators.summaries import grid_counts, histogram
 from tallyfit.plans.deliveries import bad_lines, good_rows, read_lines
 from tallyfit.sources.deliveries import STUDENT_FIELDS, CsvFeed
@@ -88,6 +97,43 @@ def train_models_from_lines(
     return _train_and_report(split, "line_id", features, output, **reports)
 
 
+def train_models_per_folder(
+    lines: DataFrame,
+    extras: Sequence[str] = HABIT_EXTRAS,
+    output_dir: str | None = None,
+    test_share: float = DEFAULT_TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Split and fit each delivered folder alone, on hours and whichever of the ``extras`` its file has.
+
+    Writes ``metrics``, which is returned, and ``models``, ``test_predictions``, ``quarantine`` and
+    ``unusable_folders``. A model's ``weights`` belong to its ``terms``; those of an absent feature are 0.
+    """
+    output = OutputFolder(lines.sparkSession, output_dir)
+    fields = [field for field in STUDENT_FIELDS if not field.is_optional or field.name in extras]
+    features, headers = zip(*((field.name, field.header) for field in fields if field.name != SCORE))
+    feed = CsvFeed(lines, "students", fields)
+    parsed = checkpoint(feed.parse(lines))
+    usable = parsed.where("status = 'ok'").select("folder", "line_id", *features, SCORE)
+    rows = split_per_group(usable, "folder", "line_id", test_share, seed)
+
+    present = F.array_join(F.filter(F.lit(list(headers)), lambda _, at: F.col("means")[at].isNotNull()), ",")
+    terms = F.lit([term_name(term, features) for term in polynomial_terms(len(features), 2)])
+    fitted = fit_per_group(rows.where("NOT is_test"), "folder", features, SCORE, MODEL_DEGREES)
+    described = fitted.withColumns({"features": present, "terms": F.slice(terms, 1, F.size("weights"))})
+    models = output.table(MODEL_TABLE).replace(described)
+    unusable = feed.unusable_folders()
+    untrained = feed.input_files().join(models.select("folder").union(unusable.select("folder")), "folder", "left_anti")
+    predictions = output.publish(
+        test_predictions=predict_per_group(rows.where("is_test").drop("is_test"), models, "folder", features),
+        quarantine=bad_lines(parsed),
+        unusable_folders=unusable.union(untrained.withColumn("reason", F.lit("no_training_lines"))),
+    )["test_predictions"]
+    key, errors = ["folder", "model_name"], regression_errors(SCORE, "predicted")
+    measured = predictions.groupBy(*key).agg(F.count("*").alias("n_test"), *errors)
+    return output.table("metrics").replace(models.select(*key, "features", "n_train").join(measured, key, "left"))
+
+
 def save_models(students: DataFrame, extras: Sequence[str], output: OutputFolder) -> DataFrame:
     """Fit both models to the training rows and write only the table ``models``."""
     _, models = _fit(students, extras)
@@ -127,6 +173,11 @@ def train_exam_models_from_files(spark: SparkSession, data_dir: str, output_dir:
     return train_models_from_lines(read_lines(spark, data_dir), output_dir=output_dir)
 
 
+def train_exam_models_per_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train, evaluate and save both models for each delivered folder, with the extra features that its file has."""
+    return train_models_per_folder(read_lines(spark, data_dir), output_dir=output_dir)
+
+
 def score_exam_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save models on hours studied, then answer the typed forms from what was saved."""
     output = OutputFolder(spark, output_dir)

@@ -1,5 +1,6 @@
 """How well the recommenders do on a held-out fifth of the rating log."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +11,18 @@ from tallyfit.operators.recommend.evaluation import Holdout, hits, liked_movies,
 from tallyfit.operators.recommend.factorization import factorize
 from tallyfit.operators.recommend.products import MovieProducts
 from tallyfit.operators.recommend.ratings import LIKED_FROM, RatingMatrix
-from tallyfit.operators.recommend.recommenders import LIST_LENGTH, LatentRecommender, fit_recommender
+from tallyfit.operators.recommend.recommenders import LIST_LENGTH, METHODS, LatentRecommender, fit_recommender
 from tallyfit.operators.split import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tallyfit.plans.ratings import read_log
 from tallyfit.session import together
+from tallyfit.sources.tables import small_table
 from tallyfit.storage import OutputFolder, checkpoint
 
 QUICK_EVALUATION_USERS = 20
 LIKED_CUTOFFS = (3, 4, 5)
 SWEPT_RANKS = (5, 10, 20, 40)
+COMPARED_SPLITS = ((DEFAULT_SEED, 20), (7, 30))
+COMPARISON_SCHEMA = "seed int, test_percent int, rec_method string, n_users bigint, n_hits bigint, is_best boolean"
 
 
 def evaluate_recommender(
@@ -46,6 +50,30 @@ def evaluate_recommender(
     return OutputFolder(log.sparkSession, output_dir).table("precision").replace(result)
 
 
+def compare_methods(
+    log: DataFrame, splits: Iterable[tuple[int, int]] = COMPARED_SPLITS, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``comparison``: every method's precision at ten on each split, given as a seed and a test percentage."""
+
+    def count_hits(holdout: Holdout, method: str) -> int:
+        return hits(fit_recommender(method, holdout.matrix).recommend(holdout.matrix), holdout.split.test).count()
+
+    spark, rows = log.sparkSession, []
+    for seed, percent in dict.fromkeys(map(tuple, splits)):
+        holdout = Holdout.of(log, percent / 100, seed)
+        counts = together(spark, *(partial(count_hits, holdout, method) for method in METHODS))
+        rows += [(seed, percent, name, holdout.matrix.n_rows, n, n == max(counts)) for name, n in zip(METHODS, counts)]
+    counted = small_table(spark, rows, COMPARISON_SCHEMA)
+    precision = F.expr(f"try_divide(n_hits, {LIST_LENGTH} * n_users) AS precision_at_{LIST_LENGTH}")
+    comparison = counted.select(*counted.columns[:-1], precision, "is_best")
+    return OutputFolder(spark, output_dir).table("comparison").replace(comparison)
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which method has the best held-out precision, and whether it still has under another seed and test share."""
+    return compare_methods(read_log(spark, data_dir), output_dir=output_dir)
+
+
 def evaluate_user_based(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Held-out precision at ten of user-based lists, over all users."""
     return evaluate_recommender(read_log(spark, data_dir), "user_based", output_dir)

@@ -48,6 +48,12 @@ class Sweep(NamedTuple):
         judged = [k for k in sorted(self.fits) if self.silhouettes[k] is not None]
         return max(judged, key=self.silhouettes.get, default=None)
 
+    def best_model(self, scaler: Scaler) -> SegmentModel:
+        """The segments of :attr:`best_k`, which must exist."""
+        if self.best_k is None:
+            raise ValueError(f"No number of segments has a silhouette on {scaler.n_rows} usable shoppers")
+        return SegmentModel(scaler, self.fits[self.best_k].centres)
+
     def to_table(self, spark: SparkSession, scaler: Scaler) -> DataFrame:
         """One row per k and segment, with centres in original units."""
         rows = [
@@ -95,7 +101,7 @@ def segment_customers(
     """Choose the number of segments by silhouette, and label every shopper with a segment and a density cluster.
 
     Writes ``shoppers``, which is returned, and ``quarantine``, ``sweep``, ``scaler``, ``centres``,
-    ``spending_profile``, ``density_cluster_sizes`` and ``segment_chart``: the fitted segments on a 20 by 20 grid.
+    ``spending_profile`` and ``density_cluster_sizes``.
     """
     spark, points = shoppers.sparkSession, shopper_points(shoppers)
     scaler, output = Scaler.fit(points, FEATURES), OutputFolder(spark, output_dir)
@@ -104,19 +110,15 @@ def segment_customers(
         lambda: sweep_segment_counts(points, scaler, counts, seed),
         lambda: DensityClusters(points, "shopper_id", scaler.standardized(), [radius], min_points).numbered(),
     )
-    if sweep.best_k is None:
-        raise ValueError(f"No number of segments has a silhouette on {scaler.n_rows} usable shoppers")
-    model = SegmentModel(scaler, sweep.fits[sweep.best_k].centres)
-    incomes, spendings = (F.lit(values)[F.col("segment")] for values in scaler.to_original(model.centres).T.tolist())
-    labelled = model.assign(dense).withColumn("k", F.lit(sweep.best_k))
+    model = sweep.best_model(scaler)
     stored = output.publish(
-        shoppers=labelled.withColumns({"centre_income": incomes, "centre_spending": spendings}),
+        shoppers=_with_centres(model.assign(dense), model),
         quarantine=shoppers.where(~all_finite(FEATURES)),
         sweep=sweep.to_table(spark, scaler),
         **model.tables(spark),
     )["shoppers"]
-    profile, chart = _spending_profile(stored, sweep.best_k), _segment_chart(stored, model)
-    output.publish(spending_profile=profile, density_cluster_sizes=_cluster_sizes(stored), segment_chart=chart)
+    profile = _spending_profile(stored, sweep.best_k)
+    output.publish(spending_profile=profile, density_cluster_sizes=_cluster_sizes(stored))
     return stored.select("shopper_id", "k", "segment", "centre_income", "centre_spending", "density_cluster")
 
 
@@ -184,6 +186,16 @@ def segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_counts(known_segments(points).assign(points), GRID_AXES, ["segment"], count="n_points")
 
 
+def fitted_segment_chart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same grid, split by the fitted segments of the best k, with each segment's centre in original units."""
+    points = read_points(spark, data_dir)
+    scaler = Scaler.fit(points, FEATURES)
+    model = sweep_segment_counts(points, scaler).best_model(scaler)
+    cells = grid_counts(model.assign(points), GRID_AXES, ["segment"], count="n_points", with_edges=True)
+    chart = OutputFolder(spark, output_dir).publish(chart=_with_centres(cells, model), **model.tables(spark))["chart"]
+    return chart.select(*GRID_AXES, "segment", "n_points", "k", "centre_income", "centre_spending")
+
+
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the known segments are separated, from the distances between all points."""
     return _known_silhouettes(read_points(spark, data_dir), exact=True)
@@ -232,13 +244,10 @@ def segments_by_density_cluster(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.withColumn("segment_share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("segment")))
 
 
-def _segment_chart(labelled: DataFrame, model: SegmentModel) -> DataFrame:
-    """``n_points`` per grid cell and segment, and for each segment one more row that ``is_centre``."""
-    centres = [(*centre, segment, True) for segment, centre in enumerate(model.scaler.to_original(model.centres))]
-    marks = labelled.selectExpr(*FEATURES, "segment", "false AS is_centre")
-    marks = marks.union(small_table(labelled.sparkSession, centres, "x double, y double, segment int, mark boolean"))
-    chart = grid_counts(marks, GRID_AXES, ["segment", "is_centre"], count="n_points")
-    return chart.withColumn("n_points", F.expr("if(is_centre, 0, n_points)"))
+def _with_centres(labelled: DataFrame, model: SegmentModel) -> DataFrame:
+    """Add ``k`` and the centre of each row's ``segment`` in original units."""
+    income, spending = (F.lit(axis)[F.col("segment")] for axis in model.scaler.to_original(model.centres).T.tolist())
+    return labelled.withColumns({"k": F.lit(len(model.centres)), "centre_income": income, "centre_spending": spending})
 
 
 def _fit_table(spark: SparkSession, scaler: Scaler, fit: Fit) -> DataFrame:

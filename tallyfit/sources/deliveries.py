@@ -121,6 +121,10 @@ class CsvFeed:
         shape = F.isnotnull("line_bytes").alias("has_header"), F.size("names").alias("n_fields")
         self._layouts = Lookup.of(named.select("folder", "file_name", *shape, *positions))
 
+    def input_files(self) -> DataFrame:
+        """Every ``folder`` of the feed with the ``file_name`` that is read from it, if any."""
+        return self._layouts.rows.select("folder", "file_name")
+
     def ready_lines(self, lines: DataFrame) -> DataFrame:
         """The lines of the files whose first line has arrived. The others cannot be judged yet."""
         return self._layouts.attach(lines, ["folder", "file_name"]).where("has_header").select(*lines.columns)

@@ -63,10 +63,10 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir, sql):
     assert_same_rows(actual, expected)
 
 
-def held_out_ids(ids) -> set[int]:
-    """The fifth of the ids, rounded up, with the lowest digests."""
-    ordered = sorted(ids, key=lambda row_id: hashlib.md5(f"42:{row_id}".encode()).hexdigest())
-    return set(ordered[: (len(ordered) + 4) // 5])
+def held_out_ids(ids, seed=42, percent=20) -> set[int]:
+    """That share of the ids, rounded up, with the lowest digests."""
+    ordered = sorted(ids, key=lambda row_id: hashlib.md5(f"{seed}:{row_id}".encode()).hexdigest())
+    return set(ordered[: (len(ordered) * percent + 99) // 100])
 
 
 def physical_plan(frame: DataFrame) -> str:

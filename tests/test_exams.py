@@ -138,3 +138,25 @@ def test_absent_input_fails_clearly(spark, tmp_path):
         exams.train_exam_models(spark, write(tmp_path, students=made_up.students().drop_columns("exam_score")))
     with pytest.raises(FileNotFoundError, match="No table"):
         exams.load_models(spark, str(tmp_path))
+
+
+def test_each_delivery_gets_models_of_its_own_features(spark, data_dir):
+    lines, expected = records(data_dir, "file_lines"), []
+    headers = dict.fromkeys(["Hours_Studied", "Sleep_Hours", "Attendance", "Exam_Score"], brute_force.number)
+    parsed = brute_force.csv_feed(lines, "students", headers, optional=["Sleep_Hours", "Attendance"])
+    rows = pd.DataFrame([row[:-1] for row in parsed if row[-1] == "ok"], columns=["line_id", *HABITS, "exam_score"])
+    for folder, own in rows.groupby(rows.line_id.map({line["line_id"]: line["folder"] for line in lines})):
+        features = [name for name in HABITS if own[name].notna().all()]
+        train, test = split(own, features, "line_id")
+        for name, degree in DEGREES.items() if len(train) else ():
+            with np.errstate(divide="ignore", invalid="ignore"):
+                measures = [value if np.isfinite(value) else None for value in errors(train, test, features, degree)]
+            expected.append((folder, name, ",".join(features).title(), len(train), len(test), *measures))
+    assert_same_rows(exams.train_exam_models_per_delivery(spark, data_dir), expected, tolerance=1e-7)
+
+
+def test_deliveries_without_a_model_are_reported(spark, made_up_dir, tmp_path):
+    exams.train_exam_models_per_delivery(spark, made_up_dir, str(tmp_path))
+    reasons = OutputFolder(spark, str(tmp_path)).table("unusable_folders").read().select("folder", "reason")
+    lacking = [("t3", "missing_file"), ("t5", "missing_column"), ("t6", "missing_column")]
+    assert_same_rows(reasons, [*lacking, ("t2", "no_training_lines"), ("t4", "no_training_lines")])

@@ -205,6 +205,27 @@ def test_svd_precision_at_several_ranks(spark, data_dir):
     assert all(row.precision_at_10 == row.n_hits / (10 * len(matrix)) for row in [result, *sweep])
 
 
+def test_methods_are_compared_on_the_same_two_splits(spark, data_dir):
+    rows, compared = valid_rows(data_dir), recommender_quality.compare_recommenders(spark, data_dir).toPandas()
+    assert list(compared.groupby(["seed", "test_percent"]).size().items()) == [((7, 30), 3), ((42, 20), 3)]
+    for split, found in compared.groupby(["seed", "test_percent"]):
+        is_test = rows.rating_id.isin(held_out_ids(rows.rating_id, *split))
+        matrix, liked = dense(rows[~is_test]), rows[is_test & (rows.rating >= 4)]
+        users, movies = (side.div(np.linalg.norm(side, axis=1), axis=0) for side in (matrix, matrix.T))
+        by_user, by_movie, means = users @ users.T, movies @ movies.T, matrix[matrix > 0].mean(axis=1)
+        deviations = by_user @ matrix[matrix > 0].sub(means, axis=0).fillna(0)
+        scores = {
+            "user_based": deviations.div(by_user.sum(), axis=0).add(means, axis=0),
+            "item_based": (matrix @ by_movie / (np.sign(matrix) @ by_movie)).fillna(0),
+            "svd": best_approximation(matrix, 20),
+        }
+        for row in found.itertuples():
+            exact = len(top_ten(scores[row.rec_method], matrix) & set(zip(liked.user_id, liked.movie_id)))
+            assert row.n_hits == pytest.approx(exact, abs=2 * (row.rec_method == "svd"))
+            assert (row.n_users, row.precision_at_10) == (len(matrix), row.n_hits / (10 * len(matrix)))
+            assert row.is_best == (row.n_hits == found.n_hits.max())
+
+
 def test_quick_evaluation_counts_only_the_lowest_users(spark, made_up_dir):
     log = ratings.read_log(spark, made_up_dir)
     quick = recommender_quality.evaluate_recommender(log, "user_based", n_users=20).first()

@@ -141,11 +141,14 @@ def test_starts_are_distinct_points_under_any_partitioning(spark):
 
 
 def test_the_chart_shows_every_point_and_each_fitted_centre(spark, tmp_path):
-    data_dir = write(tmp_path, shoppers=made_up.shopper_table([(0, 0), (12, 12), (88, 88), (100, 100)] * 2))
-    segments.segment_customers(spark.read.parquet(f"{data_dir}/shoppers.parquet"), f"{tmp_path}/out", counts=[2])
-    cells = [(1, 1, 0, False, 2), (3, 3, 0, False, 2), (18, 18, 1, False, 2), (20, 20, 1, False, 2)]
-    chart = OutputFolder(spark, f"{tmp_path}/out").table("segment_chart").read()
-    assert_same_rows(chart, [*cells, (2, 2, 0, True, 0), (19, 19, 1, True, 0)])
+    data_dir = write(tmp_path, shoppers=made_up.shopper_table([(0, 0), (12, 12), (88, 88), (100, 100)]))
+    output = OutputFolder(spark, f"{tmp_path}/out")
+    chart = segments.fitted_segment_chart(spark, data_dir, output.path)
+    low, high = (0, 1, 2, 6.0, 6.0), (1, 1, 2, 94.0, 94.0)
+    assert_same_rows(chart, [(1, 1, *low), (3, 3, *low), (18, 18, *high), (20, 20, *high)])
+    edges = output.table("chart").read().where("income_bin = 3").select("income_bin_from", "spending_bin_to")
+    assert_same_rows(edges, [(10.0, 15.0)])
+    assert output.table("centres").read().count() == 2
 
 
 def test_fewer_distinct_points_than_segments(spark, tmp_path):
