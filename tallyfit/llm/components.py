@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.ragged import gathered, numbered
 from tallyfit.llm.kernels import Columns, map_task
 from tallyfit.operators.joins import salted_join
-from tallyfit.storage import checkpoint_measured
+from tallyfit.storage import checkpoint, checkpoint_measured
 
 LINKS_PER_TASK = 500_000
 
@@ -20,15 +20,18 @@ def component_ids(links: DataFrame) -> DataFrame:
 
     Tasks contract the links they hold to stars, and then every link is moved on to its root's root. This is the
     alternation of small and large stars (Kiveris and others, 2014), so chains take logarithmically many passes.
-    Links are dealt by their higher end, which spreads a huge star over all tasks.
+    Links are dealt by their higher end, which spreads a huge star over all tasks. Once fewer than
+    ``LINKS_PER_TASK`` are left, one more contraction finishes them.
     """
     measures = {"n_links": F.count("*"), "checksum": F.sum(F.xxhash64("node", "root").cast("decimal(38)"))}
     stars, state = checkpoint_measured(_contracted(links.selectExpr("a AS node", "b AS root")), **measures)
     while True:
         n_tasks, previous = state["n_links"] // LINKS_PER_TASK + 1, state
-        moved = _moved_to_grandparents(stars) if n_tasks > 1 else stars
-        stars, state = checkpoint_measured(_contracted(moved.repartition(n_tasks, "node")), **measures)
-        if n_tasks == 1 or state == previous:
+        if n_tasks == 1:
+            return checkpoint(_contracted(stars.coalesce(1)))
+        moved = _moved_to_grandparents(stars).repartition(n_tasks, "node")
+        stars, state = checkpoint_measured(_contracted(moved), **measures)
+        if state == previous:
             return stars
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tallyfit.sources.tables import small_table
 
 
-def sampled_ids(labels: DataFrame, column: str, most_per_class: int) -> tuple[list[int], list[int]]:
-    """Up to so many ids with label 0 and with label 1, in the order of a hash.
-
-    Null ids, other labels and ids with conflicting labels teach nothing. A repeated label counts once.
-    """
+def usable_labels(labels: DataFrame, column: str) -> DataFrame:
+    """Each ``doc_id`` once with its ``label``, 0 or 1. Null ids, other labels and conflicting ones teach nothing."""
     known = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("label"))
-    votes = known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    by_id = known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
+    return by_id.agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label")).dropna()
+
+
+def sampled_ids(labels: DataFrame, column: str, most_per_class: int) -> tuple[list[int], list[int]]:
+    """Up to so many ids with a usable label 0 and with a usable label 1, in the order of a hash."""
+    votes = usable_labels(labels, column)
     shuffled = (votes.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
     zeros, ones = ([row.doc_id for row in ids.take(most_per_class)] for ids in shuffled)
     return zeros, ones

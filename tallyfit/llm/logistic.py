@@ -10,18 +10,21 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights with the least logistic loss plus ``ridge`` / 2 times their squared norm, by Newton's method."""
+def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, counts: np.ndarray | int = 1) -> np.ndarray:
+    """The weights with the least logistic loss plus ``ridge`` / 2 times their squared norm, by Newton's method.
+
+    A row may stand for ``counts`` equal ones.
+    """
 
     def loss(candidate: np.ndarray) -> float:
         margins = features @ candidate
-        return np.sum(np.logaddexp(0, margins) - targets * margins) + ridge / 2 * candidate @ candidate
+        return np.sum(counts * (np.logaddexp(0, margins) - targets * margins)) + ridge / 2 * candidate @ candidate
 
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
         chances, before = sigmoid(features @ weights), loss(weights)
-        gradient = features.T @ (chances - targets) + ridge * weights
-        curvature = (features.T * (chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
+        gradient = features.T @ (counts * (chances - targets)) + ridge * weights
+        curvature = (features.T * (counts * chances * (1 - chances))) @ features + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-8:
             break

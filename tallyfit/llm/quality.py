@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.ragged import as_matrix, locate
 from tallyfit.llm.kernels import text_function
-from tallyfit.llm.labelled import sampled_ids, texts_of
+from tallyfit.llm.labelled import sampled_ids, texts_of, usable_labels
 from tallyfit.llm.logistic import fit_logistic, sigmoid
 from tallyfit.llm.text_features import text_features
 from tallyfit.session import across_cores
@@ -82,7 +82,7 @@ def rate_by_labels(
     pairs = zip(*(rng.permutation(np.resize(ids, n_pairs)).tolist() for ids in (good, poor)))
     strengths = _strengths(docs, fit_ranker(docs, small_table(spark, pairs, "winner_id long, loser_id long")))
     levels, counts = _histogram(strengths)
-    poor_share = counts @ _chance_of_poor(strengths, poor, good, levels) / max(1, counts.sum())
+    poor_share = counts @ _chance_of_poor(strengths, usable_labels(labels, column), levels) / max(1, counts.sum())
     return _rated(strengths, _quantile(levels, counts, poor_share), pass_mark)
 
 
@@ -97,15 +97,14 @@ def _histogram(strengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counted["strength"].to_numpy(), counted["count"].to_numpy()
 
 
-def _chance_of_poor(strengths: DataFrame, poor: list[int], good: list[int], levels: np.ndarray) -> np.ndarray:
-    """A logistic curve through the strengths of the labelled documents, at each of the levels."""
-    wanted = F.broadcast(small_table(strengths.sparkSession, zip(poor + good), "doc_id long"))
-    known = strengths.join(wanted, "doc_id").groupBy("doc_id").agg(F.max("strength").alias("strength"))
-    known = known.toArrow().sort_by("doc_id")
-    is_poor = np.isin(known["doc_id"].to_numpy(), poor)
-    if is_poor.all() or not is_poor.any():
+def _chance_of_poor(strengths: DataFrame, labels: DataFrame, levels: np.ndarray) -> np.ndarray:
+    """A logistic curve through the strengths of all labelled documents, at each of the levels."""
+    known = strengths.join(labels, "doc_id").groupBy("strength", "label").count().toArrow()
+    known = known.sort_by([("strength", "ascending"), ("label", "ascending")])
+    strength, label, count = (column.to_numpy() for column in known.columns)
+    if label.all() or not label.any():
         return np.zeros(len(levels))
-    curve = fit_logistic(np.vander(known["strength"].to_numpy() * STRENGTH_STEP, 2), is_poor, ridge=0.01)
+    curve = fit_logistic(np.vander(strength * STRENGTH_STEP, 2), 1 - label, ridge=0.01, counts=count)
     return sigmoid(np.polyval(curve, levels * STRENGTH_STEP))
 
 

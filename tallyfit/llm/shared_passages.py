@@ -63,7 +63,7 @@ def _passages(texts: DataFrame, min_words: int, anchor_words: int) -> Passages:
     runs = anchored.select(*_TEXT_KEY, F.inline(F.arrays_zip("anchor", "at", "n_windows")))
     run = F.struct("at", "n_windows", "home", "is_reference", "is_suspect")
     by_text = _with_homes(runs, min_words, anchor_words).groupBy(*_TEXT_KEY)
-    marked = texts.join(by_text.agg(F.sort_array(F.collect_list(run)).alias("runs")), _TEXT_KEY)
+    marked = texts.join(by_text.agg(F.sort_array(F.collect_set(run)).alias("runs")), _TEXT_KEY)
     schema = f"{_TEXT_SCHEMA}, n_words int, text string, home long, is_reference boolean, is_suspect boolean"
     rows, sizes = checkpoint_measured(
         map_chunks(marked, partial(_cut_passages, min_words=min_words), schema),

@@ -64,7 +64,7 @@ def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("others")
     rows = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text", others)
     matches = _matches(shared_passages(rows.drop("others").where("doc_id IS NOT NULL"), min_words), min_words)
-    spans = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
+    spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
     marked = rows.join(matches.groupBy("doc_id", "variant").agg(spans), ["doc_id", "variant"], "left")
     cut = text_function(_cut_out, f"struct<text: string, n_words: long, n_removed: long, removed: {_SPANS_TYPE}>")
     # A generator keeps later filters from running the function a second time.

@@ -54,8 +54,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``most_per_class`` documents with each label in ``column``, chosen by a hash of their id.
 
-    Tasks count the terms; the machine is then fitted to a matrix whose size the bound fixes. Unless both labels
-    occur there is nothing to learn, and every text gets one score, which is high only if all labels are 1.
+    Tasks count the terms; the machine is then fitted to a matrix whose size the bound fixes. A toxic document
+    counts double, so doubtful texts lean towards rejection. Unless both labels occur there is nothing to learn, and
+    every text gets one score, which is high only if all labels are 1.
     """
     harmless, toxic = sampled_ids(labels, column, most_per_class)
     sample, toxic = checkpoint(texts_of(docs, {*harmless, *toxic})), np.array(toxic, dtype=np.int64)
