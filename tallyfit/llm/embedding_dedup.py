@@ -22,7 +22,8 @@ from tallyfit.functions.ragged import as_lists, flat_values, list_lengths, locat
 from tallyfit.llm.components import component_ids, lowest_connected, with_component
 from tallyfit.llm.kernels import Columns, every_part, map_groups, map_task, one_part, parts_for
 from tallyfit.llm.proximity_graph import GraphSettings, adjacency_rows, build_graph, medoid, range_search
-from tallyfit.llm.vectors import Codebook, hash_sample, usable_vectors, vector_matrix
+from tallyfit.llm.sampling import hash_sample
+from tallyfit.llm.vectors import Codebook, usable_vectors, vector_matrix
 from tallyfit.operators.joins import lookup_join, salted_join
 from tallyfit.session import task_count
 from tallyfit.storage import checkpoint, checkpoint_measured
@@ -156,7 +157,7 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> Columns:
 
 def _true_link_counts(points: DataFrame, min_cosine: float) -> DataFrame:
     """Brute force for a bounded sample against all points, in blocks: ``n_due`` for each that has links."""
-    audited = hash_sample(points, AUDITED_POINTS, seed=1)
+    audited = hash_sample(points, AUDITED_POINTS, "vec_id", seed=1)
     ids, sought = audited["vec_id"].to_numpy(), vector_matrix(audited["embedding"], unit=True)
     known_labels = audited["label"].unique()
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.llm.sampling import hash_sample
 from tallyfit.sources.tables import small_table
+from tallyfit.storage import checkpoint
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -15,9 +17,9 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def sampled_ids(labels: DataFrame, column: str, most_per_class: int) -> tuple[list[int], list[int]]:
     """Up to so many ids with a usable label 0 and with a usable label 1, in the order of a hash."""
-    votes = usable_labels(labels, column)
-    shuffled = (votes.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
-    zeros, ones = ([row.doc_id for row in ids.take(most_per_class)] for ids in shuffled)
+    votes = checkpoint(usable_labels(labels, column))
+    samples = (hash_sample(votes.where(F.col("label") == label), most_per_class, "doc_id") for label in (0, 1))
+    zeros, ones = (sample["doc_id"].to_pylist() for sample in samples)
     return zeros, ones
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tallyfit.functions.ragged import equal_runs, flat_values, list_lengths, locate, spans
 from tallyfit.llm.dimension_scan import NO_ID, ColumnBlocks, DimensionScan, ScanSettings
 from tallyfit.llm.kernels import Columns, every_part, map_groups, map_task, one_part, parts_for
-from tallyfit.llm.vectors import Codebook, hash_sample, squared_distances, usable_vectors, vector_matrix
+from tallyfit.llm.sampling import hash_sample
+from tallyfit.llm.vectors import Codebook, squared_distances, usable_vectors, vector_matrix
 from tallyfit.operators.joins import Lookup
 from tallyfit.session import task_count
 from tallyfit.sources.tables import small_table
@@ -81,7 +82,7 @@ class VectorIndex:
         seekers = usable_vectors(queries.where(F.size("embedding") == self.width))
         if not self.n_rows or not seekers.n_rows:
             return Neighbours(_ranked(small_table(queries.sparkSession, [], _FOUND_SCHEMA), k), 1.0, 0)
-        audited = hash_sample(seekers.rows, AUDITED_QUERIES, seed=1)
+        audited = hash_sample(seekers.rows, AUDITED_QUERIES, "vec_id", seed=1)
         truth = self._true_neighbours(audited, k)
         n_probes = self._probes_needed(audited[: AUDITED_QUERIES // 2], truth)
         while True:

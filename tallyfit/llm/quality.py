@@ -17,6 +17,7 @@ from tallyfit.functions.ragged import as_matrix, locate
 from tallyfit.llm.kernels import text_function
 from tallyfit.llm.labelled import sampled_ids, texts_of, usable_labels
 from tallyfit.llm.logistic import fit_logistic, sigmoid
+from tallyfit.llm.sampling import hash_sample
 from tallyfit.llm.text_features import text_features
 from tallyfit.session import across_cores
 from tallyfit.sources.tables import small_table
@@ -44,9 +45,8 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     The loss is logistic in the difference of the two texts' features. A pair with a null or unknown id is skipped,
     and without pairs all texts are equally strong.
     """
-    pairs = preferences.selectExpr("bigint(winner_id)", "bigint(loser_id)").dropna()
-    pairs = pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs).toArrow()
-    ends = np.array([column.to_numpy() for column in pairs.columns])
+    pairs = preferences.selectExpr("bigint(winner_id) AS winner_id", "bigint(loser_id) AS loser_id").dropna()
+    ends = np.array([column.to_numpy() for column in hash_sample(pairs, max_pairs, *pairs.columns).columns])
     measure = text_function(lambda texts: list(text_features(texts)), "array<double>")
     measured = texts_of(docs, set(ends.ravel().tolist())).select("doc_id", measure("text").alias("features"))
     measured = measured.toArrow().sort_by("doc_id")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.ragged import ArrowColumn, flat_values, matrix_rows
+from tallyfit.llm.sampling import hash_sample
 from tallyfit.storage import checkpoint
 
 MAX_CENTRES = 1024
@@ -41,11 +42,6 @@ def usable_vectors(embeddings: DataFrame, *carried: str) -> Vectors:
     return Vectors(rows.where(F.size("embedding") == width), n_rows, width)
 
 
-def hash_sample(rows: DataFrame, n_rows: int, seed: int) -> pa.Table:
-    """At most so many rows, the same ones in the same order however the frame is partitioned."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(n_rows).toArrow()
-
-
 def vector_matrix(vectors: ArrowColumn, unit: bool = False) -> np.ndarray:
     """At least one vector as rows of doubles, scaled to length 1 if asked."""
     matrix = flat_values(vectors).reshape(len(vectors), -1).astype(np.float64)
@@ -79,7 +75,7 @@ class Codebook:
         n_coarse = min(n_cells, MAX_CENTRES)
         n_fine = min(math.ceil(n_cells / n_coarse), MAX_CENTRES)
         n_sampled = max(1, min(SAMPLED_PER_CENTRE * n_coarse, MAX_SAMPLED_VALUES // width))
-        sample = vector_matrix(hash_sample(rows.select("vec_id", "embedding"), n_sampled, seed=0)["embedding"], unit)
+        sample = vector_matrix(hash_sample(rows.select("vec_id", "embedding"), n_sampled, "vec_id")["embedding"], unit)
         coarse = _centres(sample, n_coarse)
         return cls(coarse, _centres(sample - coarse[_nearest_centre(sample, coarse)], n_fine), unit)
 
