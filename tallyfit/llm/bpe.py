@@ -1,10 +1,10 @@
-"""Byte-level BPE encoding and decoding in Spark expressions alone; no Python runs on the executors.
+"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-A word is encoded by folding merges over its bytes, lowest rank first, with the ranks in a literal map. The corpus's
-distinct words are counted and the frequent ones are encoded once, into a table of fixed size that every task holds.
-The remaining words hardly repeat, so they go through the same fold where they stand, and no text is shuffled.
+A word is encoded by folding merges over its bytes, lowest rank first, with the ranks in a literal map. Spark searches
+a map entry by entry, so that literal is an array of tiny maps, indexed by a hash of the key.
 
-Spark searches a map entry by entry, so both tables are arrays of tiny maps, indexed by a hash of the key.
+The corpus's distinct words are counted, and the frequent ones are folded once into a table of bounded size. The
+remaining words hardly repeat, so they go through the same fold where they stand, and no text is shuffled.
 """
 
 import base64
@@ -13,18 +13,13 @@ import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.llm.word_table import frequent_word_lookup
 from tallyfit.session import across_cores
 
-# What counts as a word for the public byte-level vocabularies: contractions, letters, digits, symbols, white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-RANKS_PER_BUCKET = 4
-WORD_BUCKETS = 1 << 16
-WORDS_PER_BUCKET = 4
-MAX_SHARED_WORD_BYTES = 32
+RANK_BUCKETS = 1 << 15
 LONG_WORD_BYTES = 512
 
 RankOf = Callable[[Column], Column]
@@ -35,59 +30,45 @@ class Vocabulary:
     """Byte strings by rank, which is both a token's id and the order in which BPE training merged it."""
 
     ranks: Mapping[bytes, int]
-    split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
     @classmethod
-    def from_file(cls, path: str, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def from_file(cls, path: str) -> "Vocabulary":
         """Read lines of a base64 token and its rank. The file is needed only where the job is submitted."""
         with open(path, "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, split_pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole text, for every row, repeated ones and null ids included.
 
-    A null or empty text has no ids. Strings that look like special tokens are ordinary text. Letters and digits are
-    those of the JVM's Unicode version.
+    A null or empty text has no ids. Strings that look like special tokens are ordinary text. Merges never cross
+    the words that ``word_split`` finds.
     """
-    matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){vocabulary.split_pattern}"), 0)
-    split = across_cores(docs.select("doc_id", "text")).select("doc_id", matches.alias("words"))
+    texts = across_cores(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
     rank_map = _rank_map(vocabulary)
-    frequent = _frequent_word_table(split.select(F.explode("words").alias("word")), rank_map)
-
-    def encode_all(table: Column, rank_of: RankOf) -> Column:
-        def encode(word: Column) -> Column:
-            return F.coalesce(table[_word_bucket(word)][word], _encode_word(word.cast("binary"), rank_of))
 
-        return F.flatten(F.transform("words", encode))
+    def encode_each(words: Column) -> Column:
+        data = words.cast("array<binary>")
+        return _with_ranks(rank_map, lambda rank_of: F.transform(data, lambda word: _encode_word(word, rank_of)))
 
-    ids = _let(F.col("frequent"), lambda table: _with_ranks(rank_map, lambda rank_of: encode_all(table, rank_of)))
-    return split.withColumn("frequent", frequent.scalar()).select("doc_id", ids.alias("ids"))
+    look_up = frequent_word_lookup(texts, lambda word: encode_each(F.array(word))[0])
+    found = texts.select("doc_id", look_up(F.col("text")).alias("found"))
+    folded = F.array_append(encode_each(F.col("found.unlisted")), F.array().cast("array<int>"))
+    in_turn = F.zip_with("found.listed", folded, lambda run, word: F.array(run, word))
+    return found.select("doc_id", F.flatten(F.flatten(in_turn)).alias("ids"))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for. A null array is empty; null and unknown ids add nothing."""
-    pieces = [None] * (max(vocabulary.ranks.values()) + 1)
-    for piece, rank in vocabulary.ranks.items():
-        pieces[rank] = base64.b64encode(piece).decode()
-    by_id = _literal(pieces, "array<binary>")
-    return _concatenated(F.transform(ids, lambda token: F.get(by_id, token)))
-
-
-def pack_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout of a training shard."""
-    packed = F.lit(b"".join(rank.to_bytes(4, "little") for rank in range(max(vocabulary.ranks.values()) + 1)))
-    return _concatenated(F.transform(ids, lambda token: F.substring(packed, 4 * token + 1, 4)))
-
-
-def _concatenated(pieces: Column) -> Column:
-    """Casts between binary and string leave the bytes alone, and joining strings takes linear time."""
-    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
+    pieces = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    # Casts between binary and string leave the bytes alone, and joining strings takes linear time.
+    by_id = _literal(list(map(pieces.get, range(max(pieces) + 1))), "array<binary>").cast("array<string>")
+    return F.concat_ws("", F.transform(ids, lambda token: F.get(by_id, token))).cast("binary")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -100,70 +81,56 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Cheaper to interpret than ``when``."""
+    return F.call_function("if", condition, then, otherwise)
+
+
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    buckets = [{} for _ in range(len(vocabulary.ranks) // RANKS_PER_BUCKET)]
+    buckets = [{} for _ in range(RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
+        buckets[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
     return _literal(buckets, "array<map<string, int>>")
 
 
 def _with_ranks(rank_map: Column, body: Callable[[RankOf], Column]) -> Column:
     """Give ``body`` a lookup of a piece's rank, null if it has none, while the plan holds the map only once."""
-    return _let(rank_map, lambda maps: body(lambda piece: maps[F.crc32(piece) % F.size(maps)][F.hex(piece)]))
 
+    def bound(maps: Column) -> Column:
+        return body(lambda piece: maps[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][F.hex(piece)])
 
-def _word_bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(WORD_BUCKETS - 1)
-
-
-def _frequent_word_table(words: DataFrame, rank_map: Column) -> DataFrame:
-    """One value: for each bucket, a map from its most frequent distinct words to their ids. Under 64 MB."""
-    counted = words.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES).groupBy("word").count().where("count > 1")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("count"), "word"))
-    placed = counted.withColumn("bucket", _word_bucket(F.col("word"))).withColumn("place", place)
-    ids = _with_ranks(rank_map, lambda rank_of: _encode_word(F.col("word").cast("binary"), rank_of))
-    entries = placed.where(F.col("place") <= WORDS_PER_BUCKET).select("bucket", F.struct("word", ids).alias("entry"))
-    filled = entries.groupBy("bucket").agg(F.collect_list("entry").alias("entries"))
-    buckets = words.sparkSession.range(WORD_BUCKETS).selectExpr("int(id) AS bucket").join(filled, "bucket", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))
-    return buckets.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket["entries"])).alias("table"))
+    return _let(rank_map, bound)
 
 
 def _encode_word(word: Column, rank_of: RankOf) -> Column:
     """The ids of a word's bytes. A word that is itself a token needs no merging."""
-    pieces = (
-        F.when(rank_of(word).isNotNull(), F.array(word))
-        .when(F.length(word) <= LONG_WORD_BYTES, _merge_one_by_one(word, rank_of))
-        .otherwise(_merge_rank_by_rank(word, rank_of))
-    )
-    return F.transform(pieces, rank_of)
+    is_short = F.length(word) <= LONG_WORD_BYTES
+    merged = _if(is_short, _merge_one_by_one(word, rank_of), _merge_rank_by_rank(word, rank_of))
+    return F.transform(_if(rank_of(word).isNull(), merged, F.array(word)), rank_of)
 
 
 def _merge_one_by_one(word: Column, rank_of: RankOf) -> Column:
     """The pieces of a word. The state is the cuts between pieces, and the rank that removing each cut would make."""
 
     def between(cuts: Column, first: Column, last: Column) -> Column:
-        return F.substring(word, F.get(cuts, first), F.get(cuts, last) - F.get(cuts, first))
+        return F.substr(F.substr(word, F.lit(1), F.get(cuts, last)), F.get(cuts, first) + 1)
 
     def remove_cut(cuts: Column, ranks: Column, at: Column) -> Column:
         beside = F.transform(F.array(between(cuts, at - 2, at + 1), between(cuts, at - 1, at + 2)), rank_of)
-        new_ranks = F.concat(F.slice(ranks, 1, at - 1), beside, F.slice(ranks, at + 3, LONG_WORD_BYTES))
+        new_ranks = F.flatten(F.array(F.slice(ranks, 1, at - 1), beside, F.slice(ranks, at + 3, LONG_WORD_BYTES)))
         return F.struct(F.array_remove(cuts, cuts[at]).alias("cuts"), new_ranks.alias("ranks"))
 
     def merge(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["ranks"])
-        best = F.array_position(state["ranks"], lowest).cast("int") - 1
-        merged = _let(best, lambda at: remove_cut(state["cuts"], state["ranks"], at))
-        return F.when(lowest.isNull(), state).otherwise(merged)
+        best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
+        return _let(best, lambda at: _if(at.isNull(), state, remove_cut(state["cuts"], state["ranks"], at)))
 
     def pieces(state: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(state["cuts"]) - 1), lambda n: between(state["cuts"], n - 1, n))
-
-    def pair_rank(cut: Column) -> Column:
-        return F.when((cut > 1) & (cut <= F.length(word)), rank_of(F.substring(word, cut - 1, 2)))
+        return F.transform(F.array_remove(state["cuts"], 0), lambda _, n: between(state["cuts"], n, n + 1))
 
-    every_cut = F.sequence(F.lit(1), F.length(word) + 1)
-    start = F.struct(every_cut.alias("cuts"), F.transform(every_cut, pair_rank).alias("ranks"))
+    inner = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda cut: rank_of(F.substring(word, cut, 2)))
+    outer = F.array(F.lit(None).cast("int"))
+    ranks = F.flatten(F.array(outer, inner, outer))
+    start = F.struct(F.sequence(F.lit(0), F.length(word)).alias("cuts"), ranks.alias("ranks"))
     return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), start, merge, pieces)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm import bpe
 from tallyfit.llm.embedding_dedup import embedding_duplicates
-from tallyfit.llm.kernels import text_function
+from tallyfit.llm.kernels import Columns, map_task, text_function
 from tallyfit.llm.language_model import fit_language_model
 from tallyfit.llm.minhash import MinHash
 from tallyfit.llm.mixing import cycling_weights, plan_mix
@@ -63,7 +64,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """The number of BPE tokens of each document, with digests of the ids and of the bytes they decode to."""
     vocabulary = default_vocabulary(tokenizer_dir)
     encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return encoded.select("doc_id", *token_digests(vocabulary))
+    return with_token_digests(encoded, vocabulary).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +104,15 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
-def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a column ``ids``."""
-    return [
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids("ids", vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    ]
+def with_token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+    """Add ``n_tokens``, ``ids_sha256`` (of little-endian 32-bit ids) and ``decoded_sha256`` to encoded documents."""
+
+    def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch["ids"]]
+            columns = dict(zip(batch.column_names, batch.columns))
+            yield {**columns, "n_tokens": batch["ids"].value_lengths(), "ids_sha256": digests}
+
+    decoded = encoded.withColumn("decoded_sha256", F.sha2(bpe.decode("ids", vocabulary), 256))
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
+    return map_task(decoded, add_digests, schema)

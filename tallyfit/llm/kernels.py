@@ -5,7 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,7 @@ from tallyfit.functions.ragged import budget_slices
 
 CHUNK_BYTES = 1 << 20
 BYTES_PER_ROW = 256
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = Mapping[str, Any]
 
@@ -32,8 +33,14 @@ def map_task(
     frame: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call ``kernel`` with the batches of each task. It yields columns by name, which are cast to the schema."""
+    _bound_batches(frame.sparkSession)
     target = to_arrow_schema(DataType.fromDDL(schema))
-    return frame.mapInArrow(lambda batches: (pa.record_batch(out, schema=target) for out in kernel(batches)), schema)
+
+    def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(columns, schema=target) for columns in kernel(batches))
+        release_memory()
+
+    return frame.mapInArrow(on_task, schema)
 
 
 def map_chunks(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -55,6 +62,7 @@ def map_groups(
 
 def text_function(kernel: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """A column function from a kernel that takes a chunk of texts, and the same rows of any further columns."""
+    _bound_batches(SparkSession.active())
     target = to_arrow_type(DataType.fromDDL(result_type))
 
     def on_batch(*columns: pa.Array) -> pa.Array:
@@ -64,6 +72,11 @@ def text_function(kernel: Callable[..., Any], result_type: str) -> Callable[...,
     return F.arrow_udf(on_batch, result_type)
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. Python processes outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def parts_for(weight: Column, most_per_part: int) -> Column:
     """An aggregate: into how many parts a group must be cut for each to weigh about ``most_per_part`` at most."""
     return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / most_per_part).cast("int")
@@ -77,3 +90,9 @@ def one_part(n_parts: Column | str, *identity: Column | str) -> Column:
 def every_part(n_parts: Column) -> Column:
     """Copies the row once for each of at least one part."""
     return F.explode(F.sequence(F.lit(0), n_parts - 1))
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep the batches of text that Python workers hold small, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

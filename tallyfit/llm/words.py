@@ -1,7 +1,7 @@
 """The words of many texts at once, as positions in one byte array and as 64-bit hashes."""
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,13 @@ class Words:
         text_starts = offsets_of(np.fromiter(map(len, each), np.int64, len(each)) + 1) + 1
         return cls(written, data, text_starts, np.searchsorted(starts, text_starts), starts, edges[1::2] - edges[::2])
 
+    @classmethod
+    def whole(cls, texts: ArrowColumn) -> "Words":
+        """Each text as one word, white space and all."""
+        split = cls.of(texts, bytes(range(256)))
+        bounds = split.text_starts
+        return replace(split, first_word=np.arange(len(bounds)), starts=bounds[:-1], lengths=np.diff(bounds) - 1)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""

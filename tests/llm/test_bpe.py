@@ -4,13 +4,21 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyfit.llm import bpe, jobs
+from tallyfit.llm import bpe, jobs, word_table
+from tallyfit.llm.word_split import split_words
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, unordered
 from tests.support import physical_plan
 
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Made up for the test: contractions, rare white space, special-token lookalikes and words that need many merges.
 TRICKY = [
     "It's we'Re I'LL  don't   \n\n x y\u0085z\u001c ᠎ ",
@@ -27,20 +35,39 @@ def vocabulary():
     return jobs.default_vocabulary()
 
 
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(word_table, "N_BUCKETS", 400)
+    library = tiktoken.Encoding("test", pat_str=PUBLISHED_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     rows = [*sample_rows("documents", "doc_id", "text")[:60], *enumerate(ODD_TEXTS + TRICKY), (None, "no id")]
     rows += rows[:2]
     encoded = bpe.encode_documents(documents(spark, rows), vocabulary)
-    result = encoded.select("doc_id", "ids", *jobs.token_digests(vocabulary))
+    result = jobs.with_token_digests(encoded, vocabulary)
 
     def expected(doc_id, text):
         ids = library.encode_ordinary(text or "")
         hashed = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
-        return doc_id, ids, len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed)
+        return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed), ids
 
     assert unordered(result.collect()) == unordered(expected(*row) for row in rows)
-    assert not any(name in physical_plan(result) for name in ("from_json", "Python", "MapInArrow"))
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert "from_json" not in final_plan and final_plan.count("zip_with(") == final_plan.count("on_batch(") == 1
+
+
+def test_the_commonest_words_are_looked_up_and_the_others_left_to_the_fold(spark, monkeypatch):
+    monkeypatch.setattr(word_table, "N_BUCKETS", 1)
+    monkeypatch.setattr(word_table, "WORDS_PER_BUCKET", 3)
+    texts = documents(spark, enumerate([" a\nrare  a \n!\n?", None, "a"]))
+    look_up = word_table.frequent_word_lookup(texts, lambda word: F.array(F.ascii(word), F.length(word)))
+    first = [[32, 2, 10, 1], [32, 1, 32, 2, 32, 1, 10, 1], [10, 1], []], ["rare", "!", "?"]
+    assert [tuple(row[0]) for row in texts.select(look_up("text")).collect()] == [first, ([[]], []), ([[], []], ["a"])]
+
+
+@settings(max_examples=500)
+@given(st.lists(st.text("'' \n\xa0\x1cstrevmld漢1½!🙂", max_size=20), max_size=5))
+def test_words_are_the_matches_of_the_published_pattern(texts):
+    words, counts = split_words(pa.array(texts, pa.string()))
+    expected = [regex.findall(PUBLISHED_PATTERN, text) for text in texts]
+    assert (words.to_pylist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
 def test_every_token_ranks_after_its_parts(vocabulary):
