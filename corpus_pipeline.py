@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import bpe
-from tallyfit.llm.jobs import SOURCE_WEIGHTS, default_vocabulary, token_digests
+from tallyfit.llm.jobs import SOURCE_WEIGHTS, default_vocabulary, with_token_digests
 from tallyfit.llm.minhash import MinHash
 from tallyfit.llm.mixing import cycling_weights, mix_sources
 from tallyfit.llm.near_duplicates import without_near_duplicates
@@ -50,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ``ids``, with their number and digests of the ids and of the text that they decode to."""
     vocabulary = default_vocabulary()
-    return bpe.encode_documents(docs, vocabulary).select("doc_id", *token_digests(vocabulary), "ids")
+    return with_token_digests(bpe.encode_documents(docs, vocabulary), vocabulary)
 
 
 STAGES = [
