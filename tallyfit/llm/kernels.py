@@ -66,6 +66,7 @@ def text_function(kernel: Callable[..., Any], result_type: str) -> Callable[...,
     target = to_arrow_type(DataType.fromDDL(result_type))
 
     def on_batch(*columns: pa.Array) -> pa.Array:
+        release_memory()
         parts = [pa.array(kernel(*(column[rows] for column in columns)), target) for rows in chunk_slices(columns[0])]
         return pa.chunked_array(parts, target).combine_chunks()
 

@@ -8,7 +8,7 @@ popular passage is matched where it lies. Any further automata are built in the
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import quoted
-from tallyfit.functions.ragged import as_lists, flat_values, offsets_of
+from tallyfit.functions.ragged import as_lists, offsets_of
+from tallyfit.llm.broadcasts import broadcast_table
 from tallyfit.llm.kernels import Columns, every_part, map_groups, map_task, one_part, text_chunks, text_function
 from tallyfit.llm.shared_passages import Passages, shared_passages
 from tallyfit.llm.suffix_automaton import SuffixAutomaton
@@ -95,25 +96,19 @@ def _in_shards(passages: Passages, level: int, n_levels: int) -> DataFrame:
 
 
 def _match_by_broadcast(passages: DataFrame, suspect_words: int, min_words: int) -> DataFrame:
-    def build(references: pa.Table) -> Columns:
-        arrays = _automaton_of(references)._asdict()
-        return {"shard": references["shard"][:1], **{name: as_lists([len(a)], a) for name, a in arrays.items()}}
+    def build(shard: pa.Table) -> Columns:
+        arrays = _automaton_of(shard)._asdict()
+        return {"shard": shard["shard"][:1], **{name: as_lists([len(array)], array) for name, array in arrays.items()}}
 
-    spark = passages.sparkSession
+    spark, references = passages.sparkSession, passages.where("is_reference")
     n_builders = min(spark.sparkContext.defaultParallelism, max(1, MAX_BROADCAST_SHARDS))
-    built = map_groups(passages.where("is_reference"), ["shard"], n_builders, build, _AUTOMATON_SCHEMA).toArrow()
-    automata = spark.sparkContext.broadcast(
-        {
-            shard: [flat_values(built[name][at : at + 1]) for name in SuffixAutomaton._fields]
-            for at, shard in enumerate(built["shard"].to_pylist())
-        }
-    )
+    automata = broadcast_table(map_groups(references, ["shard"], n_builders, build, _AUTOMATON_SCHEMA))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            for shard in chunk["shard"].unique().to_pylist():
-                suspects = chunk.filter(pc.equal(chunk["shard"], shard))
-                yield _long_matches(SuffixAutomaton(*automata.value[shard]), suspects, min_words)
+            for shard, *arrays in zip(*automata().columns):
+                automaton = SuffixAutomaton(*(array.values.to_numpy() for array in arrays))
+                yield _long_matches(automaton, chunk.filter(pc.equal(chunk["shard"], shard)), min_words)
 
     n_tasks = task_count(spark, suspect_words, SUSPECT_WORDS_PER_TASK)
     return map_task(passages.where("is_suspect").coalesce(n_tasks), stream, _MATCH_SCHEMA)

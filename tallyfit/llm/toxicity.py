@@ -5,6 +5,7 @@ insult share what is learnt. Besides a weight for each term, the machine learns
 insult beside the mention of a group can count for more than the two do apart.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,10 +69,13 @@ def fit_toxicity_model(
     terms, scales = _chosen_terms(sample, toxic, int(targets.sum()), len(targets))
 
     def encode(chunk: pa.RecordBatch) -> Columns:
-        return {"doc_id": chunk["doc_id"], "counts": [row.tobytes() for row in term_counts(chunk["text"], terms)]}
+        rows = term_counts(chunk["text"], terms)
+        return {"doc_id": chunk["doc_id"], "counts": [zlib.compress(mostly_zeros) for mostly_zeros in rows]}
 
-    rows = map_chunks(sample, encode, "doc_id long, counts binary").toArrow().sort_by("doc_id")["counts"]
-    features = np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(rows), len(terms))
+    features = np.empty((len(targets), len(terms)), dtype=np.uint8)
+    encoded = map_chunks(sample, encode, "doc_id long, counts binary").toArrow().sort_by("doc_id")
+    for row, counts in zip(features, encoded["counts"], strict=True):
+        row[:] = np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
     return ToxicityModel(terms, FactorizationMachine.fit(features, targets, scales, n_factors, TOXIC_WEIGHT))
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.ragged import as_lists, flat_values, gathered, list_lengths, locate, offsets_of, spans
-from tallyfit.llm.kernels import Columns, map_task, release_memory, text_chunks, text_function
+from tallyfit.llm.broadcasts import broadcast_table
+from tallyfit.llm.kernels import Columns, map_task, text_chunks, text_function
 from tallyfit.llm.word_split import split_words
 from tallyfit.llm.words import Words, row_sums
 from tallyfit.operators.tiles import hash_bucket
+from tallyfit.storage import checkpoint
 
 N_BUCKETS = 1 << 16
 WORDS_PER_BUCKET = 16
@@ -28,20 +30,19 @@ def frequent_word_lookup(texts: DataFrame, encode: ColumnFunction) -> ColumnFunc
     Returns a function that turns a text into its ``unlisted`` words, and the runs of ``listed`` ids before, between
     and after those.
     """
-    context = texts.sparkSession.sparkContext
     tallies = map_task(texts.select("text"), _tally, "word string, n long")
     place = F.row_number().over(Window.partitionBy(hash_bucket(N_BUCKETS, "word")).orderBy(F.desc("n"), "word"))
     placed = tallies.groupBy("word").agg(F.sum("n").alias("n")).withColumn("place", place)
     chosen = placed.where(F.col("place") <= WORDS_PER_BUCKET).withColumn("key", text_function(_keys, "long")("word"))
     # Each task gets a range of the keys, so the table arrives sorted.
-    n_tasks = context.defaultParallelism
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
     key_range = F.shiftright((F.shiftright("key", 32) + 2**31) * n_tasks, 32).cast("int")
     ordered = chosen.select("key", "word").repartitionById(n_tasks, key_range).sortWithinPartitions("key")
     fitting = F.filter(F.array(encode(F.col("word"))), lambda ids: _entry_bytes(ids) <= MAX_ENTRY_BYTES)
-    table = context.broadcast(ordered.withColumn("ids", F.explode(fitting)).toArrow().combine_chunks())
-    release_memory()
+    # Without a shuffle in its plan, the fold with its large literal is not planned again after every stage.
+    table = broadcast_table(checkpoint(ordered).withColumn("ids", F.explode(fitting)))
     found_type = "struct<listed: array<array<int>>, unlisted: array<string>>"
-    return text_function(lambda chunk: _looked_up(chunk, table.value), found_type)
+    return text_function(lambda chunk: _looked_up(chunk, table()), found_type)
 
 
 def _entry_bytes(ids: Column) -> Column:
@@ -60,12 +61,20 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"word": short["values"], "n": short["counts_sum"]}
 
 
+def _rows_by_key(table: pa.Table, keys: np.ndarray) -> pa.Table:
+    """The row of each key, or nulls. The table is searched batch by batch, because joining those would copy it."""
+    wanted, batches = np.sort(keys), [batch for batch in table.to_batches() if len(batch)]
+    by_batch = np.split(wanted, np.searchsorted(wanted, [batch["key"][0].as_py() for batch in batches[1:]]))
+    nearest = [batch.take(locate(batch["key"].to_numpy(), part)[0]) for batch, part in zip(batches, by_batch)]
+    found = pa.Table.from_batches(nearest, table.schema)
+    rows, has_key = locate(found["key"].to_numpy(), keys)
+    return found.take(pa.array(rows, mask=~has_key))
+
+
 def _looked_up(texts: pa.Array, table: pa.Table) -> pa.StructArray:
     words, n_words = split_words(texts)
     distinct = words.dictionary_encode()
-    keys, key_number = np.unique(_keys(distinct.dictionary), return_inverse=True)
-    rows, has_key = locate(table["key"].to_numpy(), keys)
-    entries, number = table.take(pa.array(rows, mask=~has_key)).take(key_number), distinct.indices.to_numpy()
+    entries, number = _rows_by_key(table, _keys(distinct.dictionary)), distinct.indices.to_numpy()
     is_listed = pc.equal(entries["word"], distinct.dictionary).fill_null(False).to_numpy()
     lengths = list_lengths(entries["ids"])
     n_ids = (lengths * is_listed)[number]
