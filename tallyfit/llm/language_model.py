@@ -12,9 +12,11 @@ tasks, and the other tokens are joined to it.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +38,35 @@ LEXICON_CELLS = 1 << 20
 TOKENS_PER_TALLY = 2_000_000
 WEIGHT_SHARDS = 16
 WEIGHT_UNIT = MAX_WEIGHT / 16_000
+TASKS_PER_MERGE = 256
+
+_SHARD_SCHEMA = "shard long, visits binary, changes binary"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent token of each cell of a hash table, with its count and slot, and what every slot weighs."""
+    """The most frequent token of each cell of a hash table, and what every slot weighs.
+
+    ``listed`` holds those tokens and their counts, the commonest first. It is sent once for all passes.
+    """
 
-    tokens: np.ndarray
-    counts: np.ndarray
-    own_slots: np.ndarray
+    listed: Broadcast
     spelling_slots: np.ndarray
     slot_mass: np.ndarray
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The tokens of texts, their slots, their counts (0 if not listed here) and the number of tokens per text."""
-        tokens, spellings, n_tokens = _tokens(texts)
-        cells = tokens & (len(self.tokens) - 1)
-        is_listed, own = self.tokens[cells] == tokens, self.own_slots[cells]
-        slots = np.where(is_listed & (own >= 0), own, self.spelling_slots[spellings])
-        return tokens, slots, self.counts[cells] * is_listed, n_tokens
+        (tokens, spellings, n_tokens), (listed, counts) = _tokens(texts), self.listed.value
+        places = self._place_in_cell[tokens & (LEXICON_CELLS - 1)]
+        is_listed = listed[places] == tokens
+        slots = np.where(is_listed & (places < OWN_SLOTS), places, self.spelling_slots[spellings])
+        return tokens, slots, counts[places] * is_listed, n_tokens
+
+    @cached_property
+    def _place_in_cell(self) -> np.ndarray:
+        listed, places = self.listed.value[0], np.zeros(LEXICON_CELLS, dtype=np.int32)
+        places[listed & (LEXICON_CELLS - 1)] = np.arange(len(listed))
+        return places
 
 
 @dataclass(frozen=True)
@@ -123,7 +135,7 @@ def fit_language_model(
     lexicon = _lexicon(counts, np.bincount(spellings, n_tokens + n_distinct, N_SLOTS - OWN_SLOTS))
     maxent = MaxEnt.untrained(contexts, lexicon.slot_mass, table_bits)
     for step in range(n_steps):
-        maxent = _trained_on(across_cores(texts.where(hash_bucket(n_steps, "doc_id") == step)), lexicon, maxent)
+        maxent = _trained_on(texts.where(hash_bucket(n_steps, "doc_id") == step).select("text"), lexicon, maxent)
     return LanguageModel(counts.drop("spelling"), int(n_tokens.sum()), int(n_distinct.sum()), lexicon, maxent)
 
 
@@ -155,46 +167,48 @@ def _lexicon(counts: DataFrame, spelling_mass: np.ndarray) -> Lexicon:
     own_mass[:n_own] += count[:n_own]
     shared_mass = spelling_mass + 1 - np.bincount(spelling[:n_own], own_mass[:n_own], len(spelling_mass))
     heaviest_first = np.argsort(-shared_mass, kind="stable")
-    cells = token & (LEXICON_CELLS - 1)
-    tokens, cell_counts = np.zeros((2, LEXICON_CELLS), dtype=np.int64)
-    own_slots = np.full(LEXICON_CELLS, -1, dtype=np.int16)
-    tokens[cells], cell_counts[cells], own_slots[cells[:n_own]] = token, count, np.arange(n_own)
     spelling_slots = (OWN_SLOTS + np.argsort(heaviest_first)).astype(np.int16)
-    return Lexicon(tokens, cell_counts, own_slots, spelling_slots, np.append(own_mass, shared_mass[heaviest_first]))
+    shared = counts.sparkSession.sparkContext.broadcast((token, count) if n_own else np.zeros((2, 1), dtype=np.int64))
+    return Lexicon(shared, spelling_slots, np.append(own_mass, shared_mass[heaviest_first]))
 
 
 def _trained_on(texts: DataFrame, lexicon: Lexicon, start: MaxEnt) -> MaxEnt:
-    """Average the tasks' changes to each row by how often they visited it. Whole numbers add up in any order."""
+    """Average the tasks' changes to each row by how often they visited it, in a tree of bounded fan-in."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         local = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
         for chunk in text_chunks(batches):
             _, slots, _, n_tokens = lexicon.read(chunk["text"])
             local.learn(slots, n_tokens)
-        visits, changes = local.visits - start.visits, np.rint((local.weights - start.weights) / WEIGHT_UNIT)
-        if visits.any():
-            yield _as_shards(range(WEIGHT_SHARDS), visits, changes)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighted, most = 0, 0, 0
-        for shard, visits, changes in _read_shards(batches):
-            total, weighted, most = total + visits, weighted + visits[:, None] * changes, np.maximum(most, visits)
-        yield pa.record_batch(_as_shards([shard], most, np.rint(weighted / np.maximum(total, 1)[:, None])))
-
-    schema = "shard long, visits binary, changes binary"
-    merged = map_task(texts.select("text"), train, schema).groupBy("shard").applyInArrow(merge, schema).toArrow()
+        if (visits := local.visits - start.visits).any():
+            yield _as_shards(range(WEIGHT_SHARDS), visits, (local.weights - start.weights) / WEIGHT_UNIT)
+
+    n_tasks = n_merges = max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
+    merged = map_task(across_cores(texts), train, _SHARD_SCHEMA)
+    while n_merges > 1:
+        n_merges = math.ceil(n_merges / TASKS_PER_MERGE)
+        groups = merged.withColumn("merge", hash_bucket(n_merges, "visits")).groupBy("shard", "merge")
+        merged = groups.applyInArrow(_averaged, _SHARD_SCHEMA)
     trained = replace(start, weights=start.weights.copy(), visits=start.visits.copy())
-    for shard, visits, changes in _read_shards(merged.to_batches()):
-        np.split(trained.visits, WEIGHT_SHARDS)[shard] += visits
+    for shard, visits, changes in _read_shards(merged.toArrow().to_batches()):
+        np.split(trained.visits, WEIGHT_SHARDS)[shard] += visits // n_tasks
         np.split(trained.weights, WEIGHT_SHARDS)[shard] += changes * np.float32(WEIGHT_UNIT)
     return trained
 
 
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Changes travel as whole numbers, which add up alike in any order."""
+    total, weighted = 0, 0
+    for shard, visits, changes in _read_shards(batches):
+        total, weighted = total + visits, weighted + visits[:, None] * changes
+    yield pa.record_batch(_as_shards([shard], total, weighted / np.maximum(total, 1)[:, None]))
+
+
 def _as_shards(shards: Sequence[int], visits: np.ndarray, changes: np.ndarray) -> Columns:
     return {
         "shard": list(shards),
         "visits": [part.tobytes() for part in np.split(visits, len(shards))],
-        "changes": [part.tobytes() for part in np.split(changes.astype(np.int16), len(shards))],
+        "changes": [part.tobytes() for part in np.split(np.rint(changes).astype(np.int16), len(shards))],
     }
 
 

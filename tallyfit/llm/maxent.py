@@ -5,6 +5,7 @@ its probability is the product of one small softmax for each digit. Every featur
 slots, adds one row of a hashed weight table to each softmax.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,12 +17,15 @@ from tallyfit.llm.words import GOLDEN, MIX_FIRST
 WIDTH = 16
 N_LEVELS = 3
 N_SLOTS = WIDTH**N_LEVELS
-BATCH_TOKENS = 4096
+BATCH_TOKENS = 16_384
 FIRST_STEP = 0.1
 MAX_WEIGHT = 8.0
 
 Contexts = tuple[tuple[int, ...], ...]
 
+# A product with this lays out a transposed matrix several times faster than a strided copy does.
+_IDENTITY = np.eye(WIDTH, dtype=np.float32)
+
 
 @dataclass
 class MaxEnt:
@@ -45,49 +49,41 @@ class MaxEnt:
 
     def log10_probabilities(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For sequences of ``counts`` slots laid end to end, the log probability of each slot after those before."""
-        result = np.zeros(len(slots))
-        for tokens, _, odds, chosen in self._softmaxes(slots, counts):
-            result[tokens] += np.log10(odds.ravel()[chosen] / _sum_of_rows(odds))
-        return result
+        logs = (np.log10(odds.take(chosen) / _row_sums(odds)) for _, odds, chosen in self._softmaxes(slots, counts))
+        return np.concatenate([by_level.sum(axis=0, dtype=float) for by_level in logs])
 
     def learn(self, slots: np.ndarray, counts: np.ndarray) -> None:
         """One pass of mini-batch gradient ascent on the log likelihood.
 
         A row's step shrinks with its visits so far, and with those of the batch, whose gradients are added up.
         """
-        # Neighbouring weights are updated as one complex number, which halves the scattered additions.
-        pairs = self.weights.view(np.complex64).ravel()
-        within_row = np.tile(np.arange(WIDTH // 2), BATCH_TOKENS * len(self.contexts))
-        for _, rows, odds, chosen in self._softmaxes(slots, counts):
-            odds *= (-1 / _sum_of_rows(odds))[:, None]
-            odds.ravel()[chosen] += 1
-            earlier = self.visits[rows]
-            np.add.at(self.visits, rows.ravel(), 1)
-            damping = 1 / FIRST_STEP + earlier / WIDTH + (self.visits[rows] - earlier) * (len(rows) / 4)
-            updates = np.repeat((1 / damping).astype(np.float32), WIDTH, axis=1)
-            updates *= odds.ravel()
-            targets = np.repeat(rows.ravel() * (WIDTH // 2), WIDTH // 2)
-            targets += within_row[: len(targets)]
-            np.add.at(pairs, targets, updates.view(np.complex64).ravel())
+        sums = np.empty((WIDTH, len(self.weights)), dtype=np.float32)
+        for rows, odds, chosen in self._softmaxes(slots, counts):
+            totals, terms = _row_sums(odds), np.empty(rows.shape)
+            odds.ravel()[chosen] -= totals
+            # One column at a time, the scattered additions stay in the processor's cache.
+            for of_column, surplus in zip(sums, _IDENTITY @ odds.reshape(-1, WIDTH).T):
+                terms[:] = surplus.reshape(totals.shape) / totals
+                of_column[:] = np.bincount(rows.ravel(), terms.ravel(), len(of_column))
+            n_visits = np.bincount(rows.ravel(), minlength=len(self.visits))
+            sums /= np.float32(1 / FIRST_STEP + self.visits / WIDTH + n_visits * (len(rows) / 4))
+            self.weights -= sums.T @ _IDENTITY
+            self.visits += n_visits
         np.clip(self.weights, -MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
 
-    def _softmaxes(
-        self, slots: np.ndarray, counts: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and level: the tokens, their weight rows, the odds of all choices and the true one's cell."""
-        features = self._features(slots, counts)
-        for start in range(0, len(slots), BATCH_TOKENS):
-            tokens = slice(start, start + BATCH_TOKENS)
-            batch = slots[tokens].astype(np.int64)
-            node, row_start = np.zeros_like(batch), np.arange(len(batch)) * WIDTH
-            for level in range(N_LEVELS):
-                choice = batch // WIDTH ** (N_LEVELS - 1 - level) & (WIDTH - 1)
-                rows = (features[:, tokens] + node) & (len(self.weights) - 1)
-                logits = self.bias.take(node, axis=0)
-                for of_feature in rows:
-                    logits += self.weights.take(of_feature, axis=0)
-                yield tokens, rows, np.exp(logits, out=logits), row_start + choice
-                node = node * WIDTH + 1 + choice
+    def _softmaxes(self, slots: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each batch, by level and token: each feature's row of weights, the odds, and the true choice's cell."""
+        features, below = self._features(slots, counts), WIDTH ** np.arange(N_LEVELS)[::-1, None]
+        classes, choices = np.divmod(np.arange(N_SLOTS) // below, WIDTH)
+        classes += (WIDTH ** np.arange(N_LEVELS)[:, None] - 1) // (WIDTH - 1)
+        n_batches = math.ceil(len(slots) / BATCH_TOKENS)
+        for batch, hashes in zip(np.array_split(slots, n_batches), np.array_split(features, n_batches, axis=1)):
+            nodes = classes.take(batch, axis=1)
+            rows, logits = (hashes[:, None] + nodes) & (len(self.weights) - 1), self.bias.take(nodes, axis=0)
+            for of_feature in rows:
+                logits += self.weights.take(of_feature, axis=0)
+            chosen = np.arange(0, logits.size, WIDTH).reshape(nodes.shape) + choices.take(batch, axis=1)
+            yield rows, np.exp(logits, out=logits), chosen
 
     def _features(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A hash of each context of each token. Before a sequence's start stands a mark that is no slot."""
@@ -95,7 +91,7 @@ class MaxEnt:
         starts = offsets_of(counts + reach)
         padded, at = np.full(starts[-1], N_SLOTS, dtype=np.uint64), spans(starts[:-1], counts)
         padded[reach:][at] = slots
-        features = np.empty((len(self.contexts), len(slots)), dtype=np.uint32)
+        features = np.empty((len(self.contexts), len(slots)), dtype=np.int64)
         for number, distances in enumerate(self.contexts):
             hashed = np.uint64((number + 1) * MIX_FIRST % 2**64)
             for distance in distances:
@@ -104,6 +100,6 @@ class MaxEnt:
         return features
 
 
-def _sum_of_rows(matrix: np.ndarray) -> np.ndarray:
+def _row_sums(odds: np.ndarray) -> np.ndarray:
     """Far faster than a reduction over so short an axis."""
-    return matrix @ np.ones(WIDTH, dtype=np.float32)
+    return odds @ np.ones(WIDTH, dtype=np.float32)

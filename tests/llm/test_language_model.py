@@ -52,6 +52,7 @@ def test_model_beats_unigrams_on_held_out_documents(spark):
 
 def test_odd_rows_unlisted_tokens_and_skip_features(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LEXICON_CELLS", 256)
+    monkeypatch.setattr(language_model, "TASKS_PER_MERGE", 2)
     rng = random.Random(3)
 
     def phrases(*pairs):
