@@ -137,7 +137,7 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> Columns:
     graph[having] = rows
     start = medoid(points[nodes])
     seeds = np.insert(np.where(graph[seekers] == seekers[:, None], start, graph[seekers]), 0, start, axis=1)
-    linked = range_search(points[nodes], graph[nodes], points[seekers], seeds, min_cosine, beam)
+    linked = range_search(points, graph[nodes], seekers, seeds, min_cosine, beam)
     if low[0] == high[0]:
         linked = np.triu(linked | linked.T, 1)
 

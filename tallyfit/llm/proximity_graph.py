@@ -10,7 +10,7 @@ import numpy as np
 
 from tallyfit.functions.ragged import equal_runs, spans
 
-VALUES_AT_ONCE = 1 << 20
+VALUES_AT_ONCE = 1 << 18
 LARGEST_BATCH_SHARE = 8
 
 
@@ -66,7 +66,7 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     kept = np.repeat(nodes[:, None], settings.degree, axis=1)
     for part in _slices(len(nodes), candidates.shape[1] * points.shape[1]):
         offered, rows = candidates[part], np.arange(len(nodes[part]))
-        vectors = points[offered]
+        vectors = points.take(offered, axis=0)
         distances = np.maximum(1 - (vectors @ points[nodes[part], :, None])[..., 0], 0)
         distances[offered == nodes[part, None]] = np.inf
         between = settings.alpha**2 * (1 - vectors @ vectors.transpose(0, 2, 1).copy())
@@ -109,19 +109,21 @@ def greedy_search(
 
 
 def range_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, seeds: np.ndarray, min_cosine: float, beam: int
+    points: np.ndarray, graph: np.ndarray, seekers: np.ndarray, seeds: np.ndarray, min_cosine: float, beam: int
 ) -> np.ndarray:
-    """A matrix that says which points each query was found to reach ``min_cosine`` with, in double precision.
+    """A matrix that says which nodes each seeker was found to reach ``min_cosine`` with, in double precision.
 
-    After the greedy search, the beam no longer limits anything: every node within the range or a little beyond is
+    The graph's nodes are the first of the points, and ``seekers`` are any of them. If the greedy search comes near
+    enough to another point, the beam no longer limits anything: every node within the range or a little beyond is
     expanded, along edges in both directions, until no new one turns up.
     """
-    visited = greedy_search(points.astype(np.float32), graph, queries.astype(np.float32), seeds, beam)
-    near_enough, linked = 2 * min_cosine - 1 - 1e-9, np.zeros((len(queries), len(points)), dtype=bool)
-    nearest = np.empty(len(queries))
+    rough, queries, points = points.astype(np.float32), points[seekers], points[: len(graph)]
+    visited = greedy_search(rough[: len(graph)], graph, rough[seekers], seeds, beam)
+    near_enough, linked = 2 * min_cosine - 1 - 1e-4, np.zeros((len(queries), len(points)), dtype=bool)
+    is_near = visited != seekers[:, None]
     for part in _slices(len(queries), visited.shape[1] * points.shape[1]):
-        nearest[part] = (points[visited[part]] @ queries[part, :, None]).max(axis=(1, 2))
-    arrived = np.flatnonzero(nearest >= near_enough)
+        is_near[part] &= (rough.take(visited[part], axis=0) @ rough[seekers[part], :, None])[..., 0] >= near_enough
+    arrived = np.flatnonzero(is_near.any(axis=1))
     edges = np.zeros((len(points), len(points)), dtype=bool)
     edges[np.arange(len(points))[:, None], graph] = edges[graph, np.arange(len(points))[:, None]] = True
     packed_edges = np.packbits(edges, axis=1)
