@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyfit.llm.kernels import Columns, map_task, release_memory
+from tallyfit.llm.kernels import Columns, map_task
+from tallyfit.llm.memory import release_memory
 
 
 def broadcast_table(rows: DataFrame) -> Callable[[], pa.Table]:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyfit.functions.ragged import budget_slices
+from tallyfit.llm.memory import release_memory
 
 CHUNK_BYTES = 1 << 20
 BYTES_PER_ROW = 256
@@ -73,11 +74,6 @@ def text_function(kernel: Callable[..., Any], result_type: str) -> Callable[...,
     return F.arrow_udf(on_batch, result_type)
 
 
-def release_memory() -> None:
-    """Return what Arrow has freed to the system. Python processes outlive their tasks and would keep it."""
-    pa.default_memory_pool().release_unused()
-
-
 def parts_for(weight: Column, most_per_part: int) -> Column:
     """An aggregate: into how many parts a group must be cut for each to weigh about ``most_per_part`` at most."""
     return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / most_per_part).cast("int")
