@@ -7,12 +7,15 @@ to the sources' weights and encoded. Every stage's result is stored as Parquet a
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.llm import bpe
 from tallyfit.llm.jobs import SOURCE_WEIGHTS, default_vocabulary, with_token_digests
+from tallyfit.llm.memory import release_session_memory
 from tallyfit.llm.minhash import MinHash
 from tallyfit.llm.mixing import cycling_weights, mix_sources
 from tallyfit.llm.near_duplicates import without_near_duplicates
@@ -22,18 +25,34 @@ from tallyfit.session import build_session
 from tallyfit.sources.tables import read_table
 from tallyfit.storage import OutputFolder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _after_releasing_memory(stage: Stage) -> Stage:
+    """All stages share one session, which would otherwise keep growing from stage to stage."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_session_memory(spark)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_after_releasing_memory
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model rejects which learnt from the folder's labelled documents."""
     model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return without_toxic(docs, model)
 
 
+@_after_releasing_memory
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by sharing 80% of five-word shingles."""
     return without_near_duplicates(docs, MinHash(shingle_words=5, min_percent=80))
 
 
+@_after_releasing_memory
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 or more words that an earlier document has, and bring ``n_chars`` up to date if it is there."""
     kept = without_repeated_passages(docs, min_words=50)
@@ -42,11 +61,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("n_chars", F.coalesce(F.length("text").cast(kept.schema["n_chars"].dataType), "n_chars"))
 
 
+@_after_releasing_memory
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the number of words, but share it by weight. A document is left out or appears up to three times."""
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS), max_copies=3)
 
 
+@_after_releasing_memory
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ``ids``, with their number and digests of the ids and of the text that they decode to."""
     vocabulary = default_vocabulary()
