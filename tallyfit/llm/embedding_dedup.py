@@ -3,7 +3,9 @@
 Equal vectors are merged into weighted points first. Each point joins the shards of its few nearest cells, and each
 shard gets a graph. A point's edges from all its shards are then united, and every point searches the united graph in
 each of its shards, from the medoid and from its own neighbours. A crowded shard is cut into parts of bounded size that
-search each other. Tasks report how many links a point has and a spanning forest of them, never the pairs.
+search each other. A walk can be trapped in a crowd of near copies, so each such tile is then checked exactly: two
+points that share a cell never lose their link. Tasks report how many links a point has and a spanning forest of them,
+never the pairs.
 """
 
 import math
@@ -33,6 +35,7 @@ MAX_PART_POINTS = 2048
 POINTS_PER_TASK = 16_384
 AUDITED_POINTS = 2048
 AUDIT_BLOCK_ROWS = 1024
+TILE_BLOCK_ROWS = 256
 MAX_ATTEMPTS = 3
 
 _SHARD = ["label", "cell"]
@@ -58,8 +61,9 @@ def embedding_duplicates(
     Vectors are linked if their cosine, in double precision, reaches ``min_cosine`` and their values in the column
     ``within``, if one is named, are equal and not null. Null ids, and vectors that are null, zero, of an uncommon
     width or hold null or non-finite components, link with nothing and are kept. Rows that share an id count once and
-    get the same result. The links of a bounded sample are checked against brute force. If their recall is below
-    ``min_recall`` the search is repeated with a denser graph, and after three attempts the job fails.
+    get the same result. The links of a bounded sample are checked against brute force, apart for points with few
+    links and with many. If the lowest of these recalls is below ``min_recall`` the search is repeated with more
+    overlap and a denser graph, and after three attempts the job fails.
     """
     label = F.col(within).cast("string") if within else F.lit("")
     labelled = embeddings.select(F.col("vec_id").cast("long"), "embedding", label.alias("label"))
@@ -123,7 +127,10 @@ def _shard_edges(shard: pa.Table, settings: GraphSettings) -> Columns:
 
 
 def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> Columns:
-    """The points of the higher part search the graph of the lower one. A pair counts in its lowest common cell."""
+    """The points of the higher part search the graph of the lower one, and a matrix product adds what they missed.
+
+    Every common cell of a pair thus finds it, and it counts in the lowest.
+    """
     tile = tile.sort_by([("part", "ascending"), ("vec_id", "ascending")])
     ids, weights, part, low, high = (tile[name].to_numpy() for name in ("vec_id", "weight", "part", "low", "high"))
     nodes, seekers = np.flatnonzero(part == low), np.flatnonzero(part == high)
@@ -138,6 +145,9 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> Columns:
     start = medoid(points[nodes])
     seeds = np.insert(np.where(graph[seekers] == seekers[:, None], start, graph[seekers]), 0, start, axis=1)
     linked = range_search(points, graph[nodes], seekers, seeds, min_cosine, beam)
+    for at in range(0, len(seekers), TILE_BLOCK_ROWS):
+        block = slice(at, at + TILE_BLOCK_ROWS)
+        linked[block] |= points[seekers[block]] @ points[: len(nodes)].T >= min_cosine
     if low[0] == high[0]:
         linked = np.triu(linked | linked.T, 1)
 
@@ -179,7 +189,12 @@ def _true_link_counts(points: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _recall(found: DataFrame, due: DataFrame) -> float:
-    """The mean share of an audited point's links that were found. Every found link is true, so counts suffice."""
-    share = found.join(F.broadcast(due), "vec_id").agg(F.expr("sum(n_links / n_due)")).first()[0]
-    n_audited = due.count()
-    return round((share or 0) / n_audited, 9) if n_audited else 1.0
+    """The mean share of an audited point's links that were found, in the stratum where it is lowest.
+
+    Points with 1, 2 to 3, 4 to 7 links and so on are judged apart, so that a crowd cannot outweigh lost pairs. Every
+    found link is true, so counts suffice.
+    """
+    counted = found.join(F.broadcast(due), "vec_id").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    strata = due.join(counted, "vec_id", "left").groupBy(F.length(F.bin("n_due")))
+    lowest = strata.agg(F.expr("avg(coalesce(n_links, 0) / n_due) AS share")).agg(F.min("share")).first()[0]
+    return 1.0 if lowest is None else round(lowest, 9)

@@ -69,8 +69,39 @@ def test_duplicates_equal_brute_force(spark, monkeypatch, shard_points):
     assert found.recall == 1
 
 
-def test_audit_refuses_a_graph_that_stays_too_sparse(spark, monkeypatch):
+def assert_every_link_is_found(spark, matrix, **options):
+    linked = (unit(matrix) @ unit(matrix).T >= 0.93) & ~np.eye(len(matrix), dtype=bool)
+    lowest = lowest_reachable(range(len(matrix)), np.argwhere(np.triu(linked)).tolist())
+    rows = [(at, vector, 0) for at, vector in enumerate(matrix.tolist())]
+    found = embedding_duplicates(documents(spark, rows, SCHEMA), **options)
+    expected = [(at, int(linked[at].sum()), lowest[at], lowest[at] == at) for at in range(len(matrix))]
+    assert sum(row != due for row, due in zip(sorted(found.rows.collect()), expected, strict=True)) == 0
+    assert found.recall == 1
+
+
+@pytest.mark.parametrize("n_rows", [1950, 3000], ids=["one_shard", "overlapping_shards"])
+def test_pairs_are_found_beside_a_crowd_of_a_third_of_the_rows(spark, n_rows):
+    rng = np.random.default_rng(3)
+    scattered = rng.normal(size=(2 * n_rows // 3 - 100, 64))
+    partners = scattered[:100] + 0.2 * rng.normal(size=(100, 64))
+    crowd = rng.normal(size=64) + 0.1 * rng.normal(size=(n_rows // 3, 64))
+    assert_every_link_is_found(spark, rng.permutation(np.vstack([scattered, partners, crowd])))
+
+
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark):
+    crowd, pairs = [(at, 989) for at in range(990)], [(at, 1) for at in range(990, 1000)]
+    found = spark.createDataFrame(crowd + pairs[:4], "vec_id long, n_links long")
+    assert embedding_dedup._recall(found, spark.createDataFrame(crowd + pairs, "vec_id long, n_due long")) == 0.4
+
+
+def test_a_graph_that_is_too_sparse_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
+    assert_every_link_is_found(spark, made_up_vectors(), settings=GraphSettings(overlap=1, degree=1, beam=1))
+
+
+def test_audit_refuses_shards_that_keep_linked_points_apart(spark, monkeypatch):
+    for name, value in {"MAX_ATTEMPTS": 1, "SHARD_POINTS": 60, "MAX_PART_POINTS": 60}.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
     rows = [(at, vector, 0) for at, vector in enumerate(made_up_vectors().tolist())]
     with pytest.raises(RuntimeError, match="audited links"):
         embedding_duplicates(documents(spark, rows, SCHEMA), settings=GraphSettings(overlap=1, degree=1, beam=1))
