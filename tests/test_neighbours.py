@@ -61,6 +61,30 @@ def test_approximate_neighbours_when_crowded_buckets_are_split(spark, crowded_di
     assert_mostly_the_true_neighbours(spark, crowded_dir)
 
 
+@pytest.fixture(scope="module")
+def outweighed_dir(tmp_path_factory):
+    """Users whose eight favourites nobody shares, and whose four shared movies each have 100 raters of nothing else."""
+    rows = [(user, user % 4, 5) for user in range(400)]
+    rows += [(user, movie, 4) for user in range(1000, 1300) for movie in range(4)]
+    rows += [(user, 8 * user + at, 4.5) for user in range(1000, 1300) for at in range(8)]
+    return write(tmp_path_factory.mktemp("outweighed"), movie_ratings=made_up.rating_log(rows))
+
+
+def test_quotas_widen_when_they_leave_out_the_true_neighbours(spark, outweighed_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "_postings", lambda cells: pytest.fail("The exact search is not needed"))
+    assert_mostly_the_true_neighbours(spark, outweighed_dir)
+
+
+def test_exact_search_takes_over_when_the_widest_quotas_fall_short(spark, outweighed_dir, monkeypatch):
+    monkeypatch.setattr(neighbour_buckets, "WIDENINGS", (1,))
+    assert_matches_sql(ratings.nearest_users_approx(spark, outweighed_dir), outweighed_dir, ratings_sql.NEAREST_USERS)
+
+
+@pytest.mark.parametrize("rows", [[(1, 1, 9)], [(1, 1, 5), (2, 2, 5)]], ids=["no_valid_rating", "no_shared_movie"])
+def test_approximate_neighbours_with_nothing_to_audit(spark, tmp_path, rows):
+    assert ratings.nearest_users_approx(spark, write(tmp_path, movie_ratings=made_up.rating_log(rows))).collect() == []
+
+
 def test_candidates_per_user_stop_growing_with_the_number_of_users(spark):
     def candidates_per_user(n_users):
         random = np.random.default_rng(n_users)
