@@ -8,6 +8,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
@@ -79,3 +80,20 @@ def _close(got, wanted, tolerance) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (got != got and wanted != wanted)
     return got == wanted
+
+
+def task_totals(spark, action) -> dict[str, int]:
+    """The bytes that the tasks of an action ``shuffled`` and ``returned``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect())
+
+    first = next_stage()
+    action()
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in range(first + 1, next_stage())]
+    return {
+        "shuffled": sum(stage.shuffleWriteBytes() for stage in stages),
+        "returned": sum(stage.resultSize() for stage in stages),
+    }

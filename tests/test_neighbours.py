@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from tallyfit.operators import joins
-from tallyfit.operators.recommend import meetings, neighbour_buckets, neighbours
+from tallyfit.operators.recommend import meetings, neighbour_buckets, neighbours, sweeps
 from tallyfit.operators.recommend.ratings import RatingMatrix
 from tallyfit.plans import ratings, ratings_sql
 from tests import made_up
-from tests.support import assert_matches_sql, run_sql, write
+from tests.support import assert_matches_sql, run_sql, task_totals, write
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,21 @@ def test_candidates_per_user_stop_growing_with_the_number_of_users(spark):
         return seats.join(neighbour_buckets.bucket_offers(seats, 10), "bucket").count() / n_users
 
     assert candidates_per_user(10_000) < 1.1 * candidates_per_user(1_000)
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """Users who each rated about thirty of sixty movies."""
+    random = np.random.default_rng(8)
+    rows = [(user, movie, random.integers(1, 6)) for user in range(600) for movie in random.integers(60, size=40)]
+    return write(tmp_path_factory.mktemp("busy"), movie_ratings=made_up.rating_log(rows))
+
+
+def test_more_tiles_do_not_shuffle_more_copies_of_each_user(spark, busy_dir, monkeypatch):
+    def search():
+        assert_matches_sql(ratings.nearest_users(spark, busy_dir), busy_dir, ratings_sql.NEAREST_USERS)
+
+    in_one_tile = task_totals(spark, search)["shuffled"]
+    monkeypatch.setattr(neighbours, "CELLS_PER_TILE", 4_000)
+    monkeypatch.setattr(sweeps, "PASSES_PER_CHECKPOINT", 2)
+    assert task_totals(spark, search)["shuffled"] < 1.2 * in_one_tile
