@@ -111,3 +111,15 @@ def test_more_tiles_do_not_shuffle_more_copies_of_each_user(spark, busy_dir, mon
     monkeypatch.setattr(neighbours, "CELLS_PER_TILE", 4_000)
     monkeypatch.setattr(sweeps, "PASSES_PER_CHECKPOINT", 2)
     assert task_totals(spark, search)["shuffled"] < 1.2 * in_one_tile
+
+
+def test_finer_cuts_change_neither_the_approximate_lists_nor_what_is_shuffled(spark, busy_dir, monkeypatch):
+    def search():
+        lists.append(sorted(ratings.nearest_users_approx(spark, busy_dir).collect()))
+
+    lists = []
+    in_one_tile = task_totals(spark, search)["shuffled"]
+    monkeypatch.setattr(neighbour_buckets, "USERS_PER_TILE", 40)
+    monkeypatch.setattr(neighbour_buckets, "ENTRIES_PER_TILE", 20_000)
+    assert task_totals(spark, search)["shuffled"] < 1.2 * in_one_tile
+    assert lists[0] == lists[1]
