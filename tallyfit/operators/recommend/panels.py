@@ -10,10 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyfit.functions.numbers import RANK_SCALE
 from tallyfit.functions.ragged import (
     as_matrix,
+    budget_slices,
     equal_runs,
     flat_values,
     list_lengths,
@@ -25,6 +27,7 @@ from tallyfit.functions.ragged import (
 
 VALUES_PER_STEP = 200_000
 DENSE_FROM_SHARE = 1 / 16
+MAX_DENSE_VALUES = 20_000_000
 SHORTLIST_SHARE = 1 / 7
 MAX_SHORTLIST_VALUES = 8_000_000
 
@@ -57,7 +60,10 @@ class Scorer(NamedTuple):
 
 
 class LinkPanel:
-    """Columns of a sparse movie-by-movie matrix. Well-filled rows are made dense once enough use has been seen."""
+    """Columns of a sparse movie-by-movie matrix, ready for scoring. Each row is held once, either dense or sparse.
+
+    It is filled a few rows at a time, so that no further copy of the entries is ever needed.
+    """
 
     def __init__(self, panel: pa.Table):
         ids = panel["movie_id"].to_numpy()
@@ -66,10 +72,24 @@ class LinkPanel:
         # One more, empty row stands for every movie that the matrix does not know.
         self.left_total = np.append(panel["left_total"].to_numpy(), 0.0)
         self.diagonal = np.append(panel["diagonal"].to_numpy(), 1.0)
-        self._sparse_lengths = np.append(list_lengths(panel["partners"]), 0)
-        self._starts, self._values = offsets_of(self._sparse_lengths), flat_values(panel["products"])
-        self.candidates, self._columns = numbered(flat_values(panel["partners"]))
-        self._dense, self._dense_slot, self._n_entries_used = None, np.zeros_like(self._sparse_lengths), 0
+        lengths = np.append(list_lengths(panel["partners"]), 0)
+        steps = list(budget_slices(lengths[:-1], VALUES_PER_STEP))
+        self.candidates = np.sort(pc.unique(pc.list_flatten(panel["partners"])).to_numpy())
+
+        fullest = np.argsort(-lengths, kind="stable")[: MAX_DENSE_VALUES // max(1, len(self.candidates))]
+        dense_rows = np.sort(fullest[lengths[fullest] > DENSE_FROM_SHARE * len(self.candidates)])
+        self._dense, self._dense_slot = np.zeros((len(dense_rows) + 1, len(self.candidates))), np.zeros_like(lengths)
+        self._dense_slot[dense_rows] = np.arange(1, len(dense_rows) + 1)
+        self._sparse_lengths = np.where(self._dense_slot > 0, 0, lengths)
+        self._starts = offsets_of(self._sparse_lengths)
+        self._columns, self._values = np.empty(self._starts[-1], dtype=np.int32), np.empty(self._starts[-1])
+        for rows in steps:
+            partners, positions = numbered(flat_values(panel["partners"][rows]))
+            columns = np.searchsorted(self.candidates, partners)[positions]
+            values, slots = flat_values(panel["products"][rows]), np.repeat(self._dense_slot[rows], lengths[rows])
+            is_dense, sparse = slots > 0, slice(self._starts[rows.start], self._starts[rows.stop])
+            self._dense[slots[is_dense], columns[is_dense]] = values[is_dense]
+            self._columns[sparse], self._values[sparse] = columns[~is_dense], values[~is_dense]
 
     def rows_of(self, movies: np.ndarray) -> np.ndarray:
         """The matrix row of each movie id."""
@@ -78,9 +98,7 @@ class LinkPanel:
 
     def mix(self, rows: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
         """For each set of weights, every viewer's weighted sum of their matrix rows."""
-        if self._dense is None and self._n_entries_used > len(self._values):
-            self._make_dense()
-        if self._dense is None:
+        if len(self._dense) == 1:
             mixed = np.zeros((len(rows), len(weights), len(self.candidates)))
         else:
             mixed = np.stack(weights, axis=1) @ self._dense[self._dense_slot[rows]]
@@ -90,12 +108,11 @@ class LinkPanel:
         for at, weight in enumerate(weights):
             terms = np.repeat(weight.ravel(), lengths.ravel()) * self._values[entries]
             np.add.at(mixed.reshape(-1), slots + at * len(self.candidates), terms)
-        self._n_entries_used += len(entries)
         return list(mixed.swapaxes(0, 1))
 
     def leading_columns(self) -> tuple[np.ndarray, np.ndarray]:
         """The candidates with the greatest entries, and their dense columns followed by one that tops all others."""
-        peaks = np.zeros(len(self.candidates))
+        peaks = self._dense.max(axis=0)
         np.maximum.at(peaks, self._columns, self._values)
         n_rows = len(self._dense_slot)
         leading = _shortlisted(peaks, n_rows)
@@ -106,24 +123,19 @@ class LinkPanel:
         columns.reshape(-1)[cells] = self._values
         columns[:, -1] = 0
         np.maximum.at(columns.reshape(-1), cells, self._values)
+        others = np.flatnonzero(places == len(leading))
+        for row in np.flatnonzero(self._dense_slot):
+            values = self._dense[self._dense_slot[row]]
+            columns[row, :-1], columns[row, -1] = values[leading], values[others].max(initial=0)
         return self.candidates[leading], columns
 
-    def _make_dense(self) -> None:
-        dense_rows = np.flatnonzero(self._sparse_lengths > DENSE_FROM_SHARE * len(self.candidates))
-        self._dense = np.zeros((len(dense_rows) + 1, len(self.candidates)))
-        for slot, row in enumerate(dense_rows, start=1):
-            entries = slice(self._starts[row], self._starts[row + 1])
-            self._dense[slot, self._columns[entries]] = self._values[entries]
-            self._dense_slot[row], self._sparse_lengths[row] = slot, 0
-
 
-def user_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
+def user_based_scorer(links: LinkPanel, joins_log: bool) -> Scorer:
     """The viewer's mean, plus other users' centred ratings weighted by their cosine to the viewer.
 
     The cosine is a dot product of unit vectors, so the sum over all other users can be taken first, movie by
     movie. No two users are ever compared. A viewer who joins the log adds their own similarity of 1.
     """
-    links = LinkPanel(panel)
     shortlisted, columns = links.leading_columns()
 
     def score(viewers: Viewers, only_shortlisted: bool = False) -> np.ndarray:
@@ -138,12 +150,11 @@ def user_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
     return Scorer(links.candidates, score, Scorer(shortlisted, partial(score, only_shortlisted=True)))
 
 
-def item_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
+def item_based_scorer(links: LinkPanel, joins_log: bool) -> Scorer:
     """The viewer's own ratings, weighted by each rated movie's cosine to the candidate.
 
     The candidate's norm cancels. A viewer who joins the log only lengthens the vectors of the movies they rated.
     """
-    links = LinkPanel(panel)
 
     def score(viewers: Viewers) -> np.ndarray:
         rows = links.rows_of(viewers.movies)
@@ -155,9 +166,13 @@ def item_based_scorer(panel: pa.Table, joins_log: bool) -> Scorer:
     return Scorer(links.candidates, score)
 
 
+def latent_panel(rows: pa.Table) -> pa.Table:
+    """Movie factors in the order of their ids."""
+    return rows.select(["movie_id", "factors"]).sort_by("movie_id")
+
+
 def latent_scorer(panel: pa.Table, n_components: int) -> Scorer:
     """The dot product of the viewer's and the candidate's latent vectors."""
-    panel = panel.sort_by("movie_id")
     candidates = panel["movie_id"].to_numpy()
     factors = np.ascontiguousarray(as_matrix(panel["factors"], n_components).T)
     leading = _shortlisted(np.linalg.norm(factors, axis=0), n_components)

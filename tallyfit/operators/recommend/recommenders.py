@@ -22,9 +22,11 @@ from tallyfit.operators.ranking import top_k_per_group
 from tallyfit.operators.recommend.factorization import DEFAULT_COMPONENTS, MovieFactors, factorize
 from tallyfit.operators.recommend.panels import (
     MAX_PANEL_CANDIDATES,
+    LinkPanel,
     Scorer,
     best_unseen,
     item_based_scorer,
+    latent_panel,
     latent_scorer,
     user_based_scorer,
     wanted_scores,
@@ -43,16 +45,20 @@ PANEL_BYTES = 128 << 20
 # Viewers of several times a panel's size pass each copy of it, so the copies stay a small part of the shuffle.
 CELLS_PER_PANEL_COPY = 50_000_000
 
-BuildScorer = Callable[[pa.Table], Scorer]
+Panel = LinkPanel | pa.Table
+BuildPanel = Callable[[pa.Table], Panel]
+BuildScorer = Callable[[Panel], Scorer]
 Selection = Callable[[Scorer, pa.RecordBatch], dict[str, np.ndarray]]
 
 
 class Recommender(ABC):
     """Brings viewers and a model together. Subclasses say how their model is cut into panels."""
 
-    def __init__(self, model: DataFrame, n_movies: int, n_bytes: int, build_scorer: BuildScorer):
+    def __init__(
+        self, model: DataFrame, n_movies: int, n_bytes: int, build_panel: BuildPanel, build_scorer: BuildScorer
+    ):
         self._model = model
-        self._build_scorer = build_scorer
+        self._build_panel, self._build_scorer = build_panel, build_scorer
         self._fits_broadcast = n_bytes <= MAX_BROADCAST_MODEL_BYTES and n_movies <= MAX_PANEL_CANDIDATES
         self._n_panels = math.ceil(max(n_bytes / PANEL_BYTES, 2 * n_movies / MAX_PANEL_CANDIDATES))
 
@@ -78,7 +84,9 @@ class Recommender(ABC):
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self._model.sparkSession.sparkContext.broadcast(self._model.toArrow().combine_chunks())
+        """The whole model as one finished panel, so that no worker holds the rows that it was made from."""
+        rows = self._model.toArrow()
+        return self._model.sparkSession.sparkContext.broadcast(self._build_panel(rows) if len(rows) else None)
 
     def _best(self, vectors: DataFrame, keys: Sequence[str], n_cells: int, k: int) -> DataFrame:
         if k < 1:
@@ -91,7 +99,7 @@ class Recommender(ABC):
         self, vectors: DataFrame, keys: Sequence[str], n_cells: int, select: Selection, columns: str
     ) -> DataFrame:
         schema = StructType([*vectors.select(*keys).schema, *StructType.fromDDL(columns)])
-        task = _ScoringTask(self._build_scorer, select, list(keys))
+        task = _ScoringTask(self._build_panel, self._build_scorer, select, list(keys))
         if self._fits_broadcast:
             shared = self._shared
             return vectors.mapInArrow(lambda batches: task.score(batches, shared.value), schema)
@@ -113,7 +121,7 @@ class NeighbourhoodRecommender(Recommender):
 
     def __init__(self, products: MovieProducts, build_scorer: BuildScorer):
         model = products.rows.select("movie_id", "left_total", "diagonal", "partners", "products")
-        super().__init__(model, products.n_movies, products.n_bytes, build_scorer)
+        super().__init__(model, products.n_movies, products.n_bytes, LinkPanel, build_scorer)
 
     def _panels(self) -> DataFrame:
         pieces = (
@@ -131,7 +139,7 @@ class LatentRecommender(Recommender):
 
     def __init__(self, factors: MovieFactors):
         build_scorer = partial(latent_scorer, n_components=factors.width)
-        super().__init__(factors.rows, factors.n_movies, factors.n_bytes, build_scorer)
+        super().__init__(factors.rows, factors.n_movies, factors.n_bytes, latent_panel, build_scorer)
         self._factors = factors
 
     def recommend_by_rank(self, viewers: RatingMatrix, ranks: Sequence[int], k: int = LIST_LENGTH) -> DataFrame:
@@ -174,14 +182,15 @@ def item_based_recommender(links: MovieProducts, joins_log: bool = False) -> Rec
 class _ScoringTask(NamedTuple):
     """What a task needs, besides a panel, to turn batches of viewers into result rows."""
 
+    build_panel: BuildPanel
     build_scorer: BuildScorer
     select: Selection
     keys: list[str]
 
-    def score(self, batches: Iterable[pa.RecordBatch], panel: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Score batches of viewers against a panel."""
+    def score(self, batches: Iterable[pa.RecordBatch], panel: Panel | None) -> Iterator[pa.RecordBatch]:
+        """Score batches of viewers against a panel, if there is one."""
         scorer = None
-        for batch in filter(len, batches) if len(panel) else ():
+        for batch in filter(len, batches) if panel is not None else ():
             scorer = scorer or self.build_scorer(panel)
             if len(scorer.candidates):
                 found = self.select(scorer, batch)
@@ -192,9 +201,11 @@ class _ScoringTask(NamedTuple):
 
     def score_after_panel(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take the leading rows, which have a ``movie_id``, as the panel, and score the rest as they come."""
-        panel = []
+        rows = []
         for batch in batches:
             n_panel_rows = len(batch) - batch["movie_id"].null_count
-            panel.append(batch[:n_panel_rows])
+            rows.append(batch[:n_panel_rows])
             if n_panel_rows < len(batch):
-                yield from self.score(itertools.chain([batch[n_panel_rows:]], batches), pa.Table.from_batches(panel))
+                panel = self.build_panel(pa.Table.from_batches(rows)) if any(map(len, rows)) else None
+                rows.clear()
+                yield from self.score(itertools.chain([batch[n_panel_rows:]], batches), panel)

@@ -1,10 +1,15 @@
 """Recommenders against dense NumPy versions, on the paths for both small and large catalogues."""
 
+import pickle
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tallyfit.operators.recommend import factorization, products, recommenders
+from tallyfit.functions.ragged import matrix_rows
+from tallyfit.operators.recommend import factorization, panels, products, recommenders
 from tallyfit.operators.recommend.factorization import factorize
 from tallyfit.operators.recommend.products import MovieProducts
 from tallyfit.operators.recommend.ratings import RatingMatrix, average_cells
@@ -248,3 +253,22 @@ def test_sampled_movie_similarities_keep_to_their_standard_error(spark):
     both = estimated_movie_cosines(cells, standard_error=0.05).join(exact, ["movie_a", "movie_b"]).toPandas()
     assert len(both) == 28
     assert 1e-4 < np.sqrt(((both.similarity - both.exact) ** 2).mean()) < 0.05
+
+
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_panel_holds_each_entry_once():
+    ids, entries = np.arange(1500), np.random.default_rng(2).random((1500, 1500))
+    totals = {"movie_id": ids, "left_total": entries.sum(axis=1), "diagonal": entries.diagonal()}
+    rows = pa.table({**totals, "partners": matrix_rows(np.tile(ids, (1500, 1))), "products": matrix_rows(entries)})
+    sent = pickle.dumps(panels.LinkPanel(rows), pickle.HIGHEST_PROTOCOL)
+    assert peak_bytes(lambda: pickle.loads(sent).leading_columns()) < 1.5 * entries.nbytes
+    mixed = pickle.loads(sent).mix(np.array([[3, 7]]), np.array([[1.0, 2.0]]))
+    np.testing.assert_allclose(mixed[0][0], entries[3] + 2 * entries[7])
