@@ -8,7 +8,7 @@ the catalogue, however many users rate one movie, and a heavy rater's work is sp
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,8 @@ PRODUCT_ROW_SCHEMA = (
 
 # Gives every cell its value in L and in R, from the flat ratings and the row number of each.
 Weighting = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Slots in ascending order, with the sum and the number of the products in each.
+SlotSums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def plain_ratings(ratings: np.ndarray, row_of_cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,23 +144,31 @@ def _add_shards(rows: DataFrame) -> DataFrame:
 def _multiply_tile(tile: pa.Table, weighting: Weighting) -> Iterator[pa.RecordBatch]:
     """Multiply each cell of the tile's own movies with its user's whole row, a few movies at a time."""
     lengths = list_lengths(tile["movies"])
-    row_starts, row_of_cell = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
+    row_starts, row_of_cell = offsets_of(lengths), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     movie_ids, movie_of_cell = numbered(flat_values(tile["movies"]))
+    movie_of_cell = movie_of_cell.astype(np.min_scalar_type(len(movie_ids)))
     left, right = weighting(flat_values(tile["ratings"]), row_of_cell)
 
-    own_cells = np.arange(len(row_of_cell))
     if "stripe" in tile.column_names:
         own_cells = np.flatnonzero(flat_values(tile["stripe_of_cell"]) == tile["stripe"][0].as_py())
-    own_cells = own_cells[np.argsort(movie_of_cell[own_cells], kind="stable")]
+        own_cells = own_cells[np.argsort(movie_of_cell[own_cells], kind="stable")]
+    else:
+        own_cells = np.argsort(movie_of_cell, kind="stable")
+
+    def sums_of(cells: np.ndarray, out_row: np.ndarray, n_slots: int) -> SlotSums:
+        users = row_of_cell[cells]
+        partner_cells = spans(row_starts[users], lengths[users])
+        slots = np.repeat(out_row * len(movie_ids), lengths[users]) + movie_of_cell[partner_cells]
+        return _sum_by_slot(slots, np.repeat(left[cells], lengths[users]) * right[partner_cells], n_slots)
+
     starts, n_raters = equal_runs(movie_of_cell[own_cells])
     for step in budget_slices(np.add.reduceat(lengths[row_of_cell[own_cells]], starts), PRODUCTS_PER_STEP):
-        cells = own_cells[spans(starts[step], n_raters[step])]
-        n_out, users = step.stop - step.start, row_of_cell[cells]
+        cells, n_out = own_cells[spans(starts[step], n_raters[step])], step.stop - step.start
         out_row = np.repeat(np.arange(n_out), n_raters[step])
-        partner_cells = spans(row_starts[users], lengths[users])
-        slots = np.repeat(out_row * len(movie_ids), lengths[users]) + movie_of_cell[partner_cells]
-        values = np.repeat(left[cells], lengths[users]) * right[partner_cells]
-        slots, products, n_common = _sum_by_slot(slots, values, n_out * len(movie_ids))
+        # A blockbuster alone meets nearly every cell of the tile, so its raters are taken in several parts.
+        parts = budget_slices(lengths[row_of_cell[cells]], PRODUCTS_PER_STEP)
+        sums = (sums_of(cells[part], out_row[part], n_out * len(movie_ids)) for part in parts)
+        slots, products, n_common = reduce(_add_sums, sums)
         entry_row, partner = np.divmod(slots, len(movie_ids))
         n_partners = np.bincount(entry_row)
         yield pa.record_batch(
@@ -173,7 +183,13 @@ def _multiply_tile(tile: pa.Table, weighting: Weighting) -> Iterator[pa.RecordBa
         )
 
 
-def _sum_by_slot(slots: np.ndarray, values: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _add_sums(first: SlotSums, second: SlotSums) -> SlotSums:
+    slots, values, counts = map(np.concatenate, zip(first, second))
+    used, group = numbered(slots)
+    return used, np.bincount(group, values), np.bincount(group, counts).astype(np.int64)
+
+
+def _sum_by_slot(slots: np.ndarray, values: np.ndarray, n_slots: int) -> SlotSums:
     """The slots that occur, with the sum and count of each: by counting if they are dense enough, else by sorting."""
     if n_slots > 16 * len(slots):
         used, group, counts = np.unique(slots, return_inverse=True, return_counts=True)

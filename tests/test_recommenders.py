@@ -272,3 +272,13 @@ def test_a_full_panel_holds_each_entry_once():
     assert peak_bytes(lambda: pickle.loads(sent).leading_columns()) < 1.5 * entries.nbytes
     mixed = pickle.loads(sent).mix(np.array([[3, 7]]), np.array([[1.0, 2.0]]))
     np.testing.assert_allclose(mixed[0][0], entries[3] + 2 * entries[7])
+
+
+def test_a_blockbuster_is_multiplied_in_bounded_steps(monkeypatch):
+    monkeypatch.setattr(products, "PRODUCTS_PER_STEP", 20_000)
+    movies = np.arange(10) * 100 + np.random.default_rng(3).integers(100, size=(50_000, 10)) * (np.arange(10) > 0)
+    tile, rows = pa.table({"movies": matrix_rows(movies), "ratings": matrix_rows(np.full(movies.shape, 2.0))}), []
+    assert peak_bytes(lambda: rows.append(next(products._multiply_tile(tile, products.plain_ratings)))) < 40 * 500_000
+    counts = np.bincount(movies.ravel())
+    assert rows[0]["n_common"][0].as_py() == list(counts[counts > 0])
+    assert rows[0]["products"][0].as_py() == list(4.0 * counts[counts > 0])
