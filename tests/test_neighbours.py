@@ -123,3 +123,16 @@ def test_finer_cuts_change_neither_the_approximate_lists_nor_what_is_shuffled(sp
     monkeypatch.setattr(neighbour_buckets, "ENTRIES_PER_TILE", 20_000)
     assert task_totals(spark, search)["shuffled"] < 1.2 * in_one_tile
     assert lists[0] == lists[1]
+
+
+def test_a_task_that_seeks_pairs_holds_one_bounded_block_and_tile(spark, busy_dir, monkeypatch):
+    def bounded(seekers, tile, threshold):
+        if max(len(seekers.weights), len(tile.weights)) > 1.3 * 4_000:
+            raise MemoryError("More cells than a task may hold")
+        return meetings.pairs_in_tile(seekers, tile, threshold)
+
+    monkeypatch.setattr(neighbours, "CELLS_PER_TILE", 4_000)
+    monkeypatch.setattr(neighbours, "pairs_in_tile", bounded)
+    monkeypatch.setattr(ratings, "STRONG_USER_SIMILARITY", 0.6)
+    sql = ratings_sql.SIMILAR_USER_PAIRS.replace("0.8", "0.6")
+    assert_matches_sql(ratings.similar_user_pairs(spark, busy_dir), busy_dir, sql)
