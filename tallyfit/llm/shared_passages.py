@@ -6,19 +6,21 @@ stretch of the first document with that anchor. Equal windows thus share a home,
 which lets them travel as one passage.
 
 An anchor with too many holders would make its home unbounded. Its windows are anchored again by their whole text,
-and then the first holder alone stands for all.
+and then the first holder alone stands for all. Where the commonest of those windows follow each other, they are fused
+before homes are handed out, so a copy of a widespread passage asks for its home once instead of once per word.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.ragged import as_lists, flat_fields, list_lengths, spans
-from tallyfit.llm.kernels import Columns, map_chunks
+from tallyfit.functions.ragged import as_lists, flat_fields, flat_values, list_lengths, locate, spans
+from tallyfit.llm.kernels import Columns, map_chunks, map_task
 from tallyfit.llm.words import Words, ngram_hashes, row_sums
 from tallyfit.operators.joins import salted_join
 from tallyfit.session import across_cores
@@ -27,9 +29,12 @@ from tallyfit.storage import checkpoint, checkpoint_measured
 ANCHOR_WORDS = 16
 MAX_WORDS_PER_ANCHOR = 4096
 HOME_WORDS = 512
+COMMON_FROM_COPIES = 8
+MAX_COMMON_WINDOWS = 200_000
 
 _TEXT_KEY = ["doc_id", "variant", "start"]
 _TEXT_SCHEMA = "doc_id long, variant int, start int"
+_RUNS_SCHEMA = f"{_TEXT_SCHEMA}, anchor array<long>, at array<int>, n_windows array<int>"
 
 
 class Passages(NamedTuple):
@@ -58,11 +63,12 @@ def shared_passages(texts: DataFrame, min_words: int) -> list[Passages]:
 
 def _passages(texts: DataFrame, min_words: int, anchor_words: int) -> Passages:
     find = partial(_anchor_runs, min_words=min_words, anchor_words=anchor_words)
-    schema = f"{_TEXT_SCHEMA}, anchor array<long>, at array<int>, n_windows array<int>"
-    anchored = checkpoint(map_chunks(across_cores(texts), find, schema))
-    runs = anchored.select(*_TEXT_KEY, F.inline(F.arrays_zip("anchor", "at", "n_windows")))
+    anchored = checkpoint(map_chunks(across_cores(texts), find, _RUNS_SCHEMA))
+    holders = _shared_anchors(_single_runs(anchored), min_words)
+    if anchor_words == min_words:
+        anchored = _with_common_windows_fused(anchored, holders, min_words)
     run = F.struct("at", "n_windows", "home", "is_reference", "is_suspect")
-    by_text = _with_homes(runs, min_words, anchor_words).groupBy(*_TEXT_KEY)
+    by_text = _with_homes(_single_runs(anchored), holders, min_words, anchor_words).groupBy(*_TEXT_KEY)
     marked = texts.join(by_text.agg(F.sort_array(F.collect_set(run)).alias("runs")), _TEXT_KEY)
     schema = f"{_TEXT_SCHEMA}, n_words int, text string, home long, is_reference boolean, is_suspect boolean"
     rows, sizes = checkpoint_measured(
@@ -73,8 +79,16 @@ def _passages(texts: DataFrame, min_words: int, anchor_words: int) -> Passages:
     return Passages(rows, **sizes)
 
 
-def _with_homes(runs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """The runs whose anchor is in several documents, with their home and roles. Crowded ones get no role."""
+def _single_runs(anchored: DataFrame) -> DataFrame:
+    return anchored.select(*_TEXT_KEY, F.inline(F.arrays_zip("anchor", "at", "n_windows")))
+
+
+def _home() -> Column:
+    return F.expr(f"xxhash64(first_doc, first_at DIV {HOME_WORDS})")
+
+
+def _shared_anchors(runs: DataFrame, min_words: int) -> DataFrame:
+    """One row for each anchor that is in several documents."""
     holders = runs.groupBy("anchor").agg(
         F.min("doc_id").alias("first_doc"),
         F.max("doc_id").alias("last_doc"),
@@ -82,8 +96,46 @@ def _with_homes(runs: DataFrame, min_words: int, anchor_words: int) -> DataFrame
         F.sum(F.col("n_windows") + min_words - 1).alias("anchored_words"),
     )
     # Stored, so that a retried task cannot break a tie for `first_at` in another way.
-    shared = salted_join(runs, checkpoint(holders.where("first_doc < last_doc")), ["anchor"])
-    home, is_later = F.expr(f"xxhash64(first_doc, first_at DIV {HOME_WORDS})"), F.expr("doc_id > first_doc")
+    return checkpoint(holders.where("first_doc < last_doc"))
+
+
+def _with_common_windows_fused(anchored: DataFrame, holders: DataFrame, min_words: int) -> DataFrame:
+    """The passages come out the same whichever windows count as common; the others just keep a run of their own."""
+    common = holders.where(F.col("anchored_words") >= COMMON_FROM_COPIES * min_words)
+    commonest = common.orderBy(F.desc("anchored_words"), "anchor").limit(MAX_COMMON_WINDOWS)
+    windows = commonest.select("anchor", "first_doc", _home().alias("home")).toArrow().sort_by("anchor")
+    if not len(windows):
+        return anchored
+    shared = anchored.sparkSession.sparkContext.broadcast([values.to_numpy() for values in windows.columns])
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_fused_runs(batch, *shared.value) for batch in batches)
+
+    return map_task(anchored, fuse, _RUNS_SCHEMA)
+
+
+def _fused_runs(batch: pa.RecordBatch, common: np.ndarray, first_doc: np.ndarray, home: np.ndarray) -> Columns:
+    """Neighbouring runs that repeat common windows of one home become one run, under the first one's anchor."""
+    anchor, at, n_windows = (flat_values(batch[name]) for name in ("anchor", "at", "n_windows"))
+    row = np.repeat(np.arange(len(batch)), list_lengths(batch["anchor"]))
+    window, is_common = locate(common, anchor)
+    repeats = is_common & (first_doc[window] < batch["doc_id"].to_numpy()[row])
+    continues = np.zeros(len(row), dtype=bool)
+    continues[1:] = repeats[1:] & repeats[:-1] & (row[1:] == row[:-1]) & (home[window[1:]] == home[window[:-1]])
+    firsts = np.flatnonzero(~continues)
+    n_runs = np.bincount(row[firsts], minlength=len(batch))
+    return {
+        **{name: batch[name] for name in _TEXT_KEY},
+        "anchor": as_lists(n_runs, anchor[firsts]),
+        "at": as_lists(n_runs, at[firsts]),
+        "n_windows": as_lists(n_runs, np.add.reduceat(n_windows, firsts)),
+    }
+
+
+def _with_homes(runs: DataFrame, holders: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """The runs whose anchor is in several documents, with their home and roles. Crowded ones get no role."""
+    shared = salted_join(runs, holders, ["anchor"])
+    home, is_later = _home(), F.expr("doc_id > first_doc")
     if anchor_words == min_words:
         is_first, n_windows = ~is_later & F.expr("at = first_at"), F.when(is_later, F.col("n_windows")).otherwise(1)
         return shared.withColumns(

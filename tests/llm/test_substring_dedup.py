@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tallyfit.llm import shared_passages, substring_dedup
 from tallyfit.llm.substring_dedup import remove_repeated_passages, without_repeated_passages
 from tallyfit.llm.suffix_automaton import SuffixAutomaton
+from tallyfit.operators.joins import salted_join
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, unordered, words_of
 
 
@@ -71,3 +72,21 @@ def test_filter_keeps_layout_and_other_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("n_common, most_per_copy", [(1000, 2), (20, 45)])
+def test_copies_of_a_common_passage_are_not_joined_word_by_word(spark, monkeypatch, n_common, most_per_copy):
+    def counted_join(*sides):
+        joined = salted_join(*sides)
+        sizes.append(joined.count())
+        return joined
+
+    rng, sizes = random.Random(9), []
+    common = prose(rng, 100)
+    rows = [(doc_id, " ".join([f"before{doc_id}", *common, f"after{doc_id}"])) for doc_id in range(200)]
+    monkeypatch.setattr(shared_passages, "salted_join", counted_join)
+    monkeypatch.setattr(shared_passages, "MAX_COMMON_WINDOWS", n_common)
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result]
+    assert unordered(found) == unordered(brute_force(rows, 50))
+    assert len(sizes) == 2 and sizes[1] < most_per_copy * len(rows)
