@@ -108,7 +108,8 @@ def factorize(
         raise ArithmeticError(f"The SVD has not converged in {MAX_ITERATIONS} iterations: a residual is {worst:.2g}")
 
     singular_values = tuple(np.sqrt(values[:n_components]).tolist())
-    factors = MovieFactors(subspace.rotated(rotation[:, :n_components]), products.n_movies, len(singular_values))
+    rows = subspace.eigenvectors(rotation[:, :n_components], values[:n_components])
+    factors = MovieFactors(rows, products.n_movies, len(singular_values))
     return Factorization(factors, singular_values, subspace.trace)
 
 
@@ -162,9 +163,17 @@ class _Subspace:
         rows = self._times(F.concat("factors", "image"), np.vstack([-shift * rotation, rotation]))
         self._basis = MovieFactors(rows, self._basis.n_movies, rotation.shape[1])
 
-    def rotated(self, rotation: np.ndarray) -> DataFrame:
-        """The rotated basis as ``movie_id`` and ``factors``."""
-        return checkpoint(self._times(F.col("factors"), rotation))
+    def eigenvectors(self, rotation: np.ndarray, values: np.ndarray) -> DataFrame:
+        """The rotated basis as ``movie_id`` and ``factors``.
+
+        A movie that no component reaches keeps a fading trace of the random start, which would break the ties among
+        its scores. Such a row is mostly residual, and is set to 0.
+        """
+        width, to_both = len(values), np.block([[rotation, -rotation], [np.zeros_like(rotation), rotation / values]])
+        row, residual = (f"slice(factors, {first}, {width})" for first in (1, width + 1))
+        length, error = (f"sqrt(aggregate({part}, 0D, (total, x) -> total + x * x))" for part in (row, residual))
+        factors = f"if(2 * {error} > {length}, array_repeat(0D, {width}), {row}) AS factors"
+        return checkpoint(self._times(F.concat("factors", "image"), to_both).selectExpr("movie_id", factors))
 
     def _times(self, vectors: Column, matrix: np.ndarray) -> DataFrame:
         @F.arrow_udf("array<double>")
