@@ -8,14 +8,14 @@ remaining words hardly repeat, so they go through the same fold where they stand
 """
 
 import base64
-import json
 import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.llm.constants import large_constant
 from tallyfit.llm.word_table import frequent_word_lookup
 from tallyfit.session import across_cores
 
@@ -50,7 +50,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the words that ``word_split`` finds.
     """
     texts = across_cores(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
-    rank_map = _rank_map(vocabulary)
+    rank_map = _rank_map(docs.sparkSession, vocabulary)
 
     def encode_each(words: Column) -> Column:
         data = words.cast("array<binary>")
@@ -63,19 +63,18 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return found.select("doc_id", F.flatten(F.flatten(in_turn)).alias("ids"))
 
 
-def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. A null array is empty; null and unknown ids add nothing."""
+def decode(ids: Column | str, vocabulary: Vocabulary, spark: SparkSession | None = None) -> Column:
+    """The bytes that an array of ids stands for. A null array is empty; null and unknown ids add nothing.
+
+    The column serves the frames of ``spark``, by default the active session.
+    """
     pieces = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    in_order = list(map(pieces.get, range(max(pieces) + 1)))
     # Casts between binary and string leave the bytes alone, and joining strings takes linear time.
-    by_id = _literal(list(map(pieces.get, range(max(pieces) + 1))), "array<binary>").cast("array<string>")
+    by_id = large_constant(spark or SparkSession.active(), in_order, "array<binary>", "array<string>")
     return F.concat_ws("", F.transform(ids, lambda token: F.get(by_id, token))).cast("binary")
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant as one node of the plan: the optimizer parses the JSON once and keeps the result."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
@@ -86,11 +85,11 @@ def _if(condition: Column, then: Column, otherwise: Column) -> Column:
     return F.call_function("if", condition, then, otherwise)
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
         buckets[zlib.crc32(piece) % RANK_BUCKETS][piece.hex().upper()] = rank
-    return _literal(buckets, "array<map<string, int>>")
+    return large_constant(spark, buckets, "array<map<string, int>>")
 
 
 def _with_ranks(rank_map: Column, body: Callable[[RankOf], Column]) -> Column:

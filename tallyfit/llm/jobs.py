@@ -113,6 +113,6 @@ def with_token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary) -> DataFr
             columns = dict(zip(batch.column_names, batch.columns))
             yield {**columns, "n_tokens": batch["ids"].value_lengths(), "ids_sha256": digests}
 
-    decoded = encoded.withColumn("decoded_sha256", F.sha2(bpe.decode("ids", vocabulary), 256))
+    decoded = encoded.withColumn("decoded_sha256", F.sha2(bpe.decode("ids", vocabulary, encoded.sparkSession), 256))
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>"
     return map_task(decoded, add_digests, schema)

@@ -1,11 +1,16 @@
 """Handing freed memory back to the operating system, which allocators do not do by themselves."""
 
 import logging
+import threading
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+_shrinking = threading.Lock()
+
 
 def release_memory() -> None:
     """Return what Arrow has freed. Python processes outlive their tasks and would keep it."""
@@ -15,18 +20,44 @@ def release_memory() -> None:
 def release_session_memory(spark: SparkSession) -> None:
     """Return what the submitting process and its JVM have freed.
 
-    After some hundred stages, the C allocator of that JVM sits on a few hundred megabytes that count against its
-    container's limit. A JVM that has no command to trim them is left as it is.
+    After some hundred stages, the heap and the C allocator of that JVM each sit on a few hundred free megabytes that
+    count against its container's limit. A JVM that has no command to return them is left as it is.
     """
     release_memory()
-    jvm = spark._jvm
-    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
-    commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
-    try:
-        # The server's own class is not exported, so its methods have to be called through their interface.
-        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
-        arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
-        arguments[0], arguments[1] = commands, "systemTrimNativeHeap"
-        next(method for method in methods if method.getName() == "invoke").invoke(server, arguments)
-    except Py4JJavaError as unsupported:
-        logging.getLogger(__name__).debug("The JVM cannot trim its native heap: %s", unsupported)
+    for release in (_shrink_heap, _trim_native_heap):
+        try:
+            release(spark)
+        except (Py4JJavaError, PySparkException) as unsupported:
+            logging.getLogger(__name__).debug("The JVM cannot return its free memory: %s", unsupported)
+
+
+def _shrink_heap(spark: SparkSession) -> None:
+    """One collection that keeps only the least free share of the heap; an ordinary one keeps up to 70%."""
+    lang, interface = spark._jvm.java.lang, "com.sun.management.HotSpotDiagnosticMXBean"
+    options = lang.management.ManagementFactory.getPlatformMXBean(lang.Class.forName(interface))
+    with _shrinking:
+        least, most = (
+            _call(spark, options, interface, "getVMOption", name).getValue()
+            for name in ("MinHeapFreeRatio", "MaxHeapFreeRatio")
+        )
+        _call(spark, options, interface, "setVMOption", "MaxHeapFreeRatio", least)
+        try:
+            lang.System.gc()
+        finally:
+            _call(spark, options, interface, "setVMOption", "MaxHeapFreeRatio", most)
+
+
+def _trim_native_heap(spark: SparkSession) -> None:
+    server = spark._jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    commands = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    _call(spark, server, "javax.management.MBeanServer", "invoke", commands, "systemTrimNativeHeap", None, None)
+
+
+def _call(spark: SparkSession, bean: JavaObject, interface: str, name: str, *values: object) -> JavaObject:
+    """The classes of management beans are not exported, so their methods have to be called through the interface."""
+    lang = spark._jvm.java.lang
+    arguments = spark.sparkContext._gateway.new_array(lang.Object, len(values))
+    for at, value in enumerate(values):
+        arguments[at] = value
+    methods = lang.Class.forName(interface).getMethods()
+    return next(method for method in methods if method.getName() == name).invoke(bean, arguments)

@@ -88,3 +88,15 @@ def test_empty_table_and_unknown_ids(spark):
     assert [row[0] for row in ids.select(bpe.decode("col1", tiny)).collect()] == [b"ab\xff", b""]
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
+
+
+def test_plans_do_not_spell_out_the_vocabulary(spark, vocabulary):
+    encoded = bpe.encode_documents(documents(spark, [(1, "a few words")]), vocabulary)
+    assert len(physical_plan(jobs.with_token_digests(encoded, vocabulary))) < 100_000
+
+
+def test_vocabularies_of_one_session_do_not_mix(spark):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    first, second = (bpe.Vocabulary({**single_bytes, piece: 256}) for piece in (b"ab", b"bc"))
+    decoded = [bpe.decode(F.array(F.lit(256)), vocabulary) for vocabulary in (first, second, first)]
+    assert tuple(spark.range(1).select(*decoded).first()) == (b"ab", b"bc", b"ab")
